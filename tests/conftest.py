@@ -30,3 +30,9 @@ def small_dir():
 @pytest.fixture(scope="session")
 def mid_dir():
     return os.path.join(data_root(), "sf0.01")
+
+
+def scale_dirs(*names):
+    """Existing folders among ``names`` under TEST_DATA_DIR (the odd-rows copy may be absent)."""
+    root = data_root()
+    return [n for n in names if os.path.isdir(os.path.join(root, n))]

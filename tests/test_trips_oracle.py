@@ -1,8 +1,11 @@
 """Every trip job equals its DuckDB statement on the same tables."""
 
+import os
+
 import pytest
 
 from tests.compare import assert_same, duck
+from tests.conftest import scale_dirs
 from tidewater.jobs import trips as jobs
 
 CASES = [
@@ -34,6 +37,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_trip_job_matches_sql(spark, mid_dir, name, sql):
-    df = getattr(jobs, name)(spark, mid_dir)
-    assert_same(df, duck(mid_dir), sql)
+@pytest.mark.parametrize("scale", scale_dirs("sf0.01", "odd"))
+def test_trip_job_matches_sql(spark, name, sql, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    df = getattr(jobs, name)(spark, data_dir)
+    assert_same(df, duck(data_dir), sql)

@@ -40,14 +40,15 @@ def percent_label(p) -> Column:
     return F.concat(F.format_string("%.1f", _col(p) * F.lit(100.0)), F.lit("%"))
 
 
-def day_first_date(text) -> Column:
+def day_first_date(text, allow_time: bool = True) -> Column:
     """Date from text like ``7/1/2020`` or `` 31/3/2020 17:56:53``; NULL unless it is valid.
 
-    Only the text before the first space counts; it must be day/month/year with one or two
-    digits for day and month and four for the year, and name a real calendar day.
+    The trimmed text (with ``allow_time``, only its part before the first space) must be
+    day/month/year with one or two digits for day and month and four for the year, and name
+    a real calendar day.
     """
     t = strip_ws(text)
-    part = F.substring_index(t, " ", 1)
+    part = F.substring_index(t, " ", 1) if allow_time else t
     d = F.regexp_extract(part, DAY_FIRST_DATE, 1)
     m = F.regexp_extract(part, DAY_FIRST_DATE, 2)
     y = F.regexp_extract(part, DAY_FIRST_DATE, 3)
