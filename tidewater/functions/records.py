@@ -1,7 +1,9 @@
 """Decoding, checking and flattening keyed JSON user messages with built-in variant functions.
 
-A payload is parsed once into a VARIANT; every check and every output field reads from it,
-so no message is parsed twice and no Python runs per row.
+A payload is parsed once into a VARIANT. Each field the checks or the facts need is then
+extracted once, with its JSON type, into its own column (``extracted_fields``); every check,
+fact column and outgoing message reads those columns, so no row parses or searches its
+payload twice and no Python runs per row.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ ATTRIBUTE_KEYS = ["account_id", "account_status", "billing_end_date", "billing_p
 # Attribute keys given a typed column; the others are text.
 INT_ATTRIBUTES = {"billing_plan_id"}
 BOOL_ATTRIBUTES = {"is_safari", "is_windows"}
+BOOL_FIELDS = ["billing_plan_category", "is_mobile"]
 STRING_FIELDS = ["billing_plan_renewal_type", "rule_key", "user_id", "visitor_id"]
 
 REASONS = ["null_value", "malformed_json", "missing_field", "wrong_type"]
@@ -27,17 +30,14 @@ REASONS = ["null_value", "malformed_json", "missing_field", "wrong_type"]
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def field(v: str, path: str) -> Column:
-    """The VARIANT at ``$.path`` (SQL NULL when absent, a variant null for JSON null)."""
-    return F.expr(f"variant_get(`{v}`, '$.{path}')")
-
+def _x(name: str) -> str:
+    """Column holding the VARIANT of field ``name`` (``a.b`` for nested keys)."""
+    return "__x_" + name.replace(".", "__")
 
-def json_type(x: Column) -> Column:
-    return F.schema_of_variant(x)
 
-
-def _absent(x: Column) -> Column:
-    return x.isNull() | F.is_variant_null(x)
+def _t(name: str) -> str:
+    """Column holding the JSON type of field ``name``."""
+    return "__t_" + name.replace(".", "__")
 
 
 def parse_payload(value_col: str = "record_value") -> tuple[Column, Column]:
@@ -48,80 +48,102 @@ def parse_payload(value_col: str = "record_value") -> tuple[Column, Column]:
     return payload, F.when(looks_like_object, F.try_parse_json(payload))
 
 
+def _get(v: str, path: str) -> Column:
+    return F.expr(f"variant_get(`{v}`, '$.{path}')")
+
+
+def extracted_fields(v: str) -> list[Column]:
+    """Every field the checks and facts read, each extracted once, with its JSON type."""
+    cols = []
+    typed = ["accountId", "billing_plan_id", *BOOL_FIELDS, *STRING_FIELDS]
+    for name in REQUIRED_FIELDS:
+        x = _get(v, name)
+        cols.append(x.alias(_x(name)))
+        if name in typed:
+            cols.append(F.schema_of_variant(x).alias(_t(name)))
+    for key in ATTRIBUTE_KEYS:
+        x = _get(v, f"attributes.{key}")
+        cols += [x.alias(_x(f"attributes.{key}")), F.schema_of_variant(x).alias(_t(f"attributes.{key}"))]
+    pv = _get(v, "variables.plugin_variable")
+    cols += [pv.alias(_x("variables.plugin_variable")),
+             F.schema_of_variant(pv).alias(_t("variables.plugin_variable")),
+             F.expr(f"try_variant_get(`{v}`, '$.attributes', 'map<string,variant>') IS NOT NULL").alias("__attrs_ok"),
+             F.forall(F.map_values(F.expr(f"try_variant_get(`{v}`, '$.variables', 'map<string,variant>')")),
+                      lambda y: F.schema_of_variant(y) == "STRING").alias("__vars_ok")]
+    return cols
+
+
 def reject_reason(value_col: str, v: str) -> Column:
-    """The first failing check of a message, or NULL when it becomes a fact."""
+    """The first failing check of a message, or NULL when it becomes a fact.
+
+    Reads the columns of :func:`extracted_fields`.
+    """
     value = F.col(value_col)
-    vv = F.col(v)
     missing = None
     for name in REQUIRED_FIELDS:
-        cond = _absent(field(v, name))
+        x = F.col(_x(name))
+        cond = x.isNull() | F.is_variant_null(x)
         missing = cond if missing is None else (missing | cond)
-
-    acc = field(v, "accountId")
-    plan = field(v, "billing_plan_id")
-    plan_ok = (json_type(plan) == "BIGINT") & F.expr(
-        f"variant_get(`{v}`, '$.billing_plan_id', 'bigint') BETWEEN {_INT_MIN} AND {_INT_MAX}")
-    wrong = ~(json_type(acc) == "BIGINT") | ~plan_ok
-    for name in ["billing_plan_category", "is_mobile"]:
-        wrong = wrong | (json_type(field(v, name)) != "BOOLEAN")
+    plan_ok = (F.col(_t("billing_plan_id")) == "BIGINT") & F.variant_get(
+        F.col(_x("billing_plan_id")), "$", "bigint").between(_INT_MIN, _INT_MAX)
+    wrong = (F.col(_t("accountId")) != "BIGINT") | ~plan_ok
+    for name in BOOL_FIELDS:
+        wrong = wrong | (F.col(_t(name)) != "BOOLEAN")
     for name in STRING_FIELDS:
-        wrong = wrong | (json_type(field(v, name)) != "STRING")
-    attrs = F.expr(f"try_variant_get(`{v}`, '$.attributes', 'map<string,variant>')")
-    variables = F.expr(f"try_variant_get(`{v}`, '$.variables', 'map<string,variant>')")
-    vars_ok = variables.isNotNull() & F.forall(F.map_values(variables), lambda x: F.schema_of_variant(x) == "STRING")
-    wrong = wrong | attrs.isNull() | ~vars_ok
-
+        wrong = wrong | (F.col(_t(name)) != "STRING")
+    wrong = wrong | ~F.col("__attrs_ok") | ~F.coalesce(F.col("__vars_ok"), F.lit(False))
     return (F.when(value.isNull() | (F.octet_length(value) == 0), "null_value")
-            .when(vv.isNull(), "malformed_json")
+            .when(F.col(v).isNull(), "malformed_json")
             .when(missing, "missing_field")
             .when(wrong, "wrong_type"))
 
 
-def text_value(x: Column) -> Column:
+def text_value(name: str) -> Column:
     """Map value as text: absent → '', JSON null → NULL, string → itself, other → its JSON text."""
+    x, t = F.col(_x(name)), F.col(_t(name))
     return (F.when(x.isNull(), F.lit(""))
-            .when(F.is_variant_null(x), F.lit(None).cast("string"))
-            .when(json_type(x) == "STRING", F.variant_get(x, "$", "string"))
+            .when(t == "VOID", F.lit(None).cast("string"))
+            .when(t == "STRING", F.variant_get(x, "$", "string"))
             .otherwise(F.to_json(x)))
 
 
-def int_value(x: Column) -> Column:
+def int_value(name: str) -> Column:
     """A JSON integer in int range, or text holding one; otherwise NULL."""
+    x, t = F.col(_x(name)), F.col(_t(name))
     as_text = F.variant_get(x, "$", "string")
-    return (F.when(json_type(x) == "BIGINT",
-                   F.when(F.variant_get(x, "$", "bigint").between(_INT_MIN, _INT_MAX),
-                          F.variant_get(x, "$", "bigint").cast("int")))
-            .when((json_type(x) == "STRING") & as_text.rlike(r"^\s*[+-]?[0-9]+\s*$"),
-                  strip_ws(as_text).try_cast("int")))
+    as_long = F.variant_get(x, "$", "bigint")
+    return (F.when(t == "BIGINT", F.when(as_long.between(_INT_MIN, _INT_MAX), as_long.cast("int")))
+            .when((t == "STRING") & as_text.rlike(r"^\s*[+-]?[0-9]+\s*$"), strip_ws(as_text).try_cast("int")))
 
 
-def bool_value(x: Column) -> Column:
+def bool_value(name: str) -> Column:
     """A JSON boolean, or text ``true``/``false`` (any case, trimmed); otherwise NULL."""
+    x, t = F.col(_x(name)), F.col(_t(name))
     as_text = F.lower(strip_ws(F.variant_get(x, "$", "string")))
-    return (F.when(json_type(x) == "BOOLEAN", F.variant_get(x, "$", "boolean"))
-            .when((json_type(x) == "STRING") & as_text.isin("true", "false"), as_text == "true"))
+    return (F.when(t == "BOOLEAN", F.variant_get(x, "$", "boolean"))
+            .when((t == "STRING") & as_text.isin("true", "false"), as_text == "true"))
 
 
 def fact_columns(v: str) -> list[Column]:
     """The 17 fact fields of an accepted message, typed as the fact table stores them."""
-    cols = [F.expr(f"variant_get(`{v}`, '$.accountId', 'bigint')").alias("account_id")]
+    cols = [F.variant_get(F.col(_x("accountId")), "$", "bigint").alias("account_id")]
     for key in ATTRIBUTE_KEYS:
-        x = field(v, f"attributes.{key}")
+        name = f"attributes.{key}"
         if key in INT_ATTRIBUTES:
-            c = int_value(x)
+            c = int_value(name)
         elif key in BOOL_ATTRIBUTES:
-            c = bool_value(x)
+            c = bool_value(name)
         else:
-            c = text_value(x)
+            c = text_value(name)
         cols.append(c.alias(f"attributes_{key}"))
     cols += [
-        F.expr(f"variant_get(`{v}`, '$.billing_plan_category', 'boolean')").alias("billing_plan_category"),
-        F.expr(f"variant_get(`{v}`, '$.billing_plan_id', 'int')").alias("billing_plan_id"),
-        F.expr(f"variant_get(`{v}`, '$.billing_plan_renewal_type', 'string')").alias("billing_plan_renewal_type"),
-        F.expr(f"variant_get(`{v}`, '$.is_mobile', 'boolean')").alias("is_mobile"),
-        F.expr(f"variant_get(`{v}`, '$.rule_key', 'string')").alias("rule_key"),
-        text_value(field(v, "variables.plugin_variable")).alias("variables_plugin_variable"),
-        F.expr(f"variant_get(`{v}`, '$.visitor_id', 'string')").alias("visitor_id"),
+        F.variant_get(F.col(_x("billing_plan_category")), "$", "boolean").alias("billing_plan_category"),
+        F.variant_get(F.col(_x("billing_plan_id")), "$", "int").alias("billing_plan_id"),
+        F.variant_get(F.col(_x("billing_plan_renewal_type")), "$", "string").alias("billing_plan_renewal_type"),
+        F.variant_get(F.col(_x("is_mobile")), "$", "boolean").alias("is_mobile"),
+        F.variant_get(F.col(_x("rule_key")), "$", "string").alias("rule_key"),
+        text_value("variables.plugin_variable").alias("variables_plugin_variable"),
+        F.variant_get(F.col(_x("visitor_id")), "$", "string").alias("visitor_id"),
     ]
     return cols
 
@@ -138,9 +160,9 @@ def fact_message(v: str) -> Column:
     becomes the string ``""``. The others are the decoded top-level values.
     """
     empty = F.parse_json(F.lit('""'))
-    elems = [field(v, "accountId")]
-    elems += [F.coalesce(field(v, f"attributes.{k}"), empty) for k in ATTRIBUTE_KEYS]
-    elems += [field(v, n) for n in ["billing_plan_category", "billing_plan_id", "billing_plan_renewal_type",
-                                    "is_mobile", "rule_key"]]
-    elems += [F.coalesce(field(v, "variables.plugin_variable"), empty), field(v, "visitor_id")]
+    elems = [F.col(_x("accountId"))]
+    elems += [F.coalesce(F.col(_x(f"attributes.{k}")), empty) for k in ATTRIBUTE_KEYS]
+    elems += [F.col(_x(n)) for n in ["billing_plan_category", "billing_plan_id", "billing_plan_renewal_type",
+                                     "is_mobile", "rule_key"]]
+    elems += [F.coalesce(F.col(_x("variables.plugin_variable")), empty), F.col(_x("visitor_id"))]
     return F.to_json(F.array(*elems))

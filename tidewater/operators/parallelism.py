@@ -1,0 +1,21 @@
+"""Spreading CPU-heavy row work over every core when the source offers too few splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's default parallelism when it has fewer partitions.
+
+    Parquet splits at row groups, so one large row group is one task however many cores there
+    are. Per-row parsing then runs on one core; a cheap exchange of the raw rows first lets
+    all cores share it. A source with enough splits (any large input) is returned unchanged,
+    and streaming frames are left to their source's partitioning.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

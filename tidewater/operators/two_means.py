@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import work_dir
+
 _EXACT = T.DecimalType(38, 12)
 
 
@@ -29,6 +31,7 @@ def two_means(df: DataFrame, value: str, max_rounds: int = 100, checkpoint: bool
               .groupBy(F.col(value).cast("double").alias("v"))
               .agg(F.count(F.lit(1)).alias("c")))
     if checkpoint:
+        work_dir(spark)  # makes sure a shared checkpoint folder is set
         values = values.checkpoint(eager=True)
     bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     schema = "short_center double, long_center double, threshold double, n_short long, n_long long, rounds int"

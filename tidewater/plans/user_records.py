@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import account_key
-from tidewater.functions.records import FACT_NAMES, fact_columns, fact_message, parse_payload, reject_reason
+from tidewater.functions.records import (FACT_NAMES, extracted_fields, fact_columns, fact_message, parse_payload,
+                                         reject_reason)
+from tidewater.operators.parallelism import spread_for_cpu
 from tidewater.operators.ranking import top_per_group
 
 MESSAGE_ID = ["kafka_partition", "kafka_offset"]
@@ -19,17 +21,24 @@ FACT_COLUMNS = MESSAGE_ID + ["message_key"] + FACT_NAMES
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Parse every message once: adds ``payload``, the parsed ``__v`` and ``reason`` (NULL if accepted)."""
+    """Parse every message once: adds ``payload``, the parsed ``__v`` and ``reason`` (NULL if accepted).
+
+    The decoded row comes out of a one-element generator. Spark pushes filters through plain
+    projections by substituting their expressions, which would repeat the JSON parse in every
+    field a later filter or projection reads; it cannot push them below a generator, so each
+    payload is parsed exactly once.
+    """
     payload, parsed = parse_payload("record_value")
-    return (records.withColumn("payload", payload).withColumn("__v", parsed)
-            .withColumn("reason", reject_reason("record_value", "__v")))
+    base = spread_for_cpu(records).withColumn("payload", payload).withColumn("__v", parsed)
+    row = F.struct(*[F.col(c) for c in base.columns], *extracted_fields("__v"))
+    return base.select(F.inline(F.array(row))).withColumn("reason", reject_reason("record_value", "__v"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """Accepted messages flattened: message id, key, the 17 fact fields, and ``kafka_ts``."""
     ok = decoded.where(F.col("reason").isNull())
     return ok.select(*MESSAGE_ID, account_key("record_key").alias("message_key"), *fact_columns("__v"),
-                     "kafka_ts", "record_key", "record_value", "__v")
+                     "kafka_ts", "record_key", "record_value")
 
 
 def user_facts(records: DataFrame) -> DataFrame:

@@ -40,16 +40,23 @@ def local_session(cores: str | int = "*", shuffle_partitions: int = 8, app_name:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for stored tables, stream checkpoints and exports.
 
-    Stored tables, stream checkpoints and exports of the jobs live below it, so they survive
-    the loss of any executor and are visible to every node.
+    It is ``spark.checkpoint.dir`` when the cluster names one. Where that is unset (a bare
+    local session), a folder inside the session's warehouse is used and also made the
+    checkpoint folder, so ``DataFrame.checkpoint`` works; the choice is remembered in the
+    session so every job of the session uses the same folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    for key in ("spark.tidewater.work.dir", "spark.checkpoint.dir"):
+        path = spark.conf.get(key, None)
+        if path:
+            return path.rstrip("/")
+    path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_tidewater_work"
+        spark.sparkContext.setCheckpointDir(f"{path}/checkpoints")
+    spark.conf.set("spark.tidewater.work.dir", path.rstrip("/"))
     return path.rstrip("/")
 
 
