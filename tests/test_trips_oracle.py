@@ -33,6 +33,7 @@ CASES = [
     ("segment_summary", jobs.SEGMENT_SUMMARY_SQL),
     ("fare_percentiles_by_hour", jobs.FARE_PERCENTILES_BY_HOUR_SQL),
     ("taxi_questions", jobs.TAXI_QUESTIONS_SQL),
+    ("trip_validation", jobs.TRIP_VALIDATION_SQL),
 ]
 
 

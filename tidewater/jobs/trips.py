@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import trips as plan
 from tidewater.operators.two_means import two_means
-from tidewater.session import table_path
+from tidewater.session import table_path, work_dir
+from tidewater.sources.sinks import write_quarantine
 from tidewater.sources.tables import read_trips, read_zones
 
 
@@ -364,3 +365,35 @@ UNION ALL SELECT 'segment_payment_type', segment, CAST(NULL AS INTEGER), CAST(pa
 def taxi_questions(spark: SparkSession, data_dir: str, p: float = plan.DEFAULT_P) -> DataFrame:
     """The whole trip report: busiest zone, peak hour, and per segment its peak hour and payment type."""
     return plan.taxi_questions(_trips(spark, data_dir), _zones(spark, data_dir), p)
+
+
+TRIP_VALIDATION_SQL = """
+WITH g AS (SELECT *, count(*) AS copies FROM taxi_trips GROUP BY ALL),
+     f AS (SELECT g.*, g.passenger_count IS NULL AS f_pc, g.trip_distance IS NULL AS f_td,
+                  coalesce(g.dropoff_ts < g.pickup_ts, false) AS f_dp,
+                  coalesce(g.pickup_ts < TIMESTAMP '2018-01-01' OR g.pickup_ts >= TIMESTAMP '2018-02-01', false) AS f_sp,
+                  coalesce(g.total_amount < 0, false) AS f_nt,
+                  (g.pu_location_id NOT IN (SELECT location_id FROM taxi_zones)
+                   OR g.do_location_id NOT IN (SELECT location_id FROM taxi_zones)) AS f_uz
+           FROM g),
+     t AS (SELECT sum(copies - 1) AS repeated_row,
+                  sum(CASE WHEN f_pc THEN copies ELSE 0 END) AS null_passenger_count,
+                  sum(CASE WHEN f_td THEN copies ELSE 0 END) AS null_trip_distance,
+                  sum(CASE WHEN f_dp THEN copies ELSE 0 END) AS dropoff_before_pickup,
+                  sum(CASE WHEN f_sp THEN copies ELSE 0 END) AS pickup_outside_span,
+                  sum(CASE WHEN f_nt THEN copies ELSE 0 END) AS negative_total,
+                  sum(CASE WHEN coalesce(f_uz, true) THEN copies ELSE 0 END) AS unknown_zone,
+                  sum(copies) AS rows FROM f)
+SELECT "check", CAST(n_rows AS BIGINT) AS n_rows
+FROM t UNPIVOT (n_rows FOR "check" IN (repeated_row, null_passenger_count, null_trip_distance,
+                                       dropoff_before_pickup, pickup_outside_span, negative_total,
+                                       unknown_zone, rows))
+"""
+
+
+def trip_validation(spark: SparkSession, data_dir: str, span_start: str = "2018-01-01",
+                    span_end: str = "2018-02-01") -> DataFrame:
+    """Rows failing each basic check; the failing rows are quarantined with their check names."""
+    counts, quarantine = plan.trip_validation(_trips(spark, data_dir), _zones(spark, data_dir), span_start, span_end)
+    write_quarantine(quarantine, f"{work_dir(spark)}/quarantine/taxi_trips")
+    return counts

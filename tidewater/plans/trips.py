@@ -277,3 +277,63 @@ def taxi_questions(trips: DataFrame, zones: DataFrame, p: float = DEFAULT_P) ->
         F.lit("segment_payment_type").alias("question"), "segment", F.lit(None).cast("int").alias("location_id"),
         F.col("payment_type").cast("string").alias("answer"), F.col("n_trips").alias("value"))
     return zone.unionByName(hour).unionByName(seg_hour).unionByName(seg_pay).select(*schema_cols)
+
+
+# ---------------------------------------------------------------- validation
+
+CHECKS = ["repeated_row", "null_passenger_count", "null_trip_distance", "dropoff_before_pickup",
+          "pickup_outside_span", "negative_total", "unknown_zone"]
+
+
+def trip_checks(trips: DataFrame, zones: DataFrame, span_start: str = "2018-01-01",
+                span_end: str = "2018-02-01") -> DataFrame:
+    """Distinct trip rows with ``copies`` (how often each occurs) and one flag per check.
+
+    Identical rows are grouped once (the only shuffle); every other check is a property of
+    the row, so it is evaluated once per distinct row and weighted by ``copies``.
+    """
+    cols = trips.columns
+    grouped = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    ids = zones.select("location_id").distinct()
+    known_pu = ids.select(F.col("location_id").alias("pu_location_id"), F.lit(True).alias("_pu_known"))
+    known_do = ids.select(F.col("location_id").alias("do_location_id"), F.lit(True).alias("_do_known"))
+    g = grouped.join(known_pu, "pu_location_id", "left").join(known_do, "do_location_id", "left")
+    start = F.lit(span_start).cast("timestamp_ntz")
+    end = F.lit(span_end).cast("timestamp_ntz")
+    flags = {
+        "null_passenger_count": F.col("passenger_count").isNull(),
+        "null_trip_distance": F.col("trip_distance").isNull(),
+        "dropoff_before_pickup": F.coalesce(F.col("dropoff_ts") < F.col("pickup_ts"), F.lit(False)),
+        "pickup_outside_span": F.coalesce((F.col("pickup_ts") < start) | (F.col("pickup_ts") >= end), F.lit(False)),
+        "negative_total": F.coalesce(F.col("total_amount") < 0, F.lit(False)),
+        "unknown_zone": F.col("_pu_known").isNull() | F.col("_do_known").isNull(),
+    }
+    return g.select(*cols, "copies", *[c.alias(f"_f_{name}") for name, c in flags.items()])
+
+
+def trip_validation(trips: DataFrame, zones: DataFrame, span_start: str = "2018-01-01",
+                    span_end: str = "2018-02-01") -> tuple[DataFrame, DataFrame]:
+    """(rows failing each check, failing rows with the names of the checks they fail).
+
+    A row present k times adds k - 1 to ``repeated_row``; ``rows`` counts all rows. Every
+    check appears, with 0 when nothing fails.
+    """
+    checked = trip_checks(trips, zones, span_start, span_end)
+    row_checks = [c for c in CHECKS if c != "repeated_row"]
+    sums = [F.sum(F.col("copies") - 1).alias("repeated_row")]
+    sums += [F.sum(F.when(F.col(f"_f_{c}"), F.col("copies")).otherwise(0)).alias(c) for c in row_checks]
+    sums.append(F.sum("copies").alias("rows"))
+    totals = checked.agg(*sums)
+    names = CHECKS + ["rows"]
+    counts = totals.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("check"), F.coalesce(F.col(n), F.lit(0)).cast("long").alias("n_rows"))
+        for n in names])).alias("c")).select("c.*")
+
+    failed_names = F.filter(F.array(*[F.when(F.col(f"_f_{c}"), F.lit(c)) for c in row_checks]),
+                            lambda x: x.isNotNull())
+    copies = checked.where(F.exists(failed_names, lambda x: F.lit(True)) | (F.col("copies") > 1))
+    copies = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    failed = F.when(F.col("_copy") > 1, F.concat(F.array(F.lit("repeated_row")), failed_names)).otherwise(failed_names)
+    quarantine = (copies.withColumn("failed_checks", failed).where(F.size("failed_checks") > 0)
+                  .select(*trips.columns, "failed_checks"))
+    return counts, quarantine
