@@ -285,3 +285,15 @@ FROM reg LEFT JOIN ft USING (user_id) GROUP BY 1, 2, 3
 def registrations_by_first_source(spark: SparkSession, data_dir: str) -> DataFrame:
     users = read_users(spark, table_path(data_dir, "users"))
     return plan.registrations_by_first_source(users, _touches(spark, data_dir))
+
+
+def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit per source by the drop in conversion probability when it is removed from paths."""
+    from tidewater.plans.attribution_models import markov_attribution as model
+    return model(_purchases(spark, data_dir), _touches(spark, data_dir))
+
+
+def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit per source learned by logistic regression on touch paths."""
+    from tidewater.plans.attribution_models import data_driven_attribution as model
+    return model(_purchases(spark, data_dir), _touches(spark, data_dir))
