@@ -34,12 +34,15 @@ def order_bucket(v: Column) -> Column:
     e = F.floor(F.log2(a))
     m = F.floor(a / F.pow(F.lit(2.0), e) * F.lit(float(_MANTISSA_STEPS)))
     mag = (e + F.lit(_EXP_OFFSET)) * F.lit(8 * _MANTISSA_STEPS) + m
-    return (F.when(F.isnan(v), F.lit(_TOP + 1))
-            .when(v == float("inf"), F.lit(_TOP))
-            .when(v == float("-inf"), F.lit(-_TOP))
-            .when(v == 0, F.lit(0))
-            .when(v > 0, mag)
-            .otherwise(-mag)).cast("long")
+    bucket = (F.when(F.isnan(v), F.lit(_TOP + 1))
+              .when(v == float("inf"), F.lit(_TOP))
+              .when(v == float("-inf"), F.lit(-_TOP))
+              .when(v == 0, F.lit(0))
+              .when(v > 0, mag)
+              .otherwise(-mag)).cast("long")
+    # Never NULL for a non-NULL value; saying so keeps both uses of the counts identical,
+    # so Spark computes them once.
+    return F.coalesce(bucket, F.lit(0).cast("long"))
 
 
 def rank_values(df: DataFrame, value: str, fractions: Sequence[float],

@@ -110,44 +110,53 @@ def _repeat_per_touch(df: DataFrame, distinct: bool) -> DataFrame:
 
 # ---------------------------------------------------------------- credits
 
-def closing_credits(purchases: DataFrame, touches: DataFrame, share: float = DEFAULT_SHARE,
-                    distinct: bool = True, days: DataFrame | None = None) -> DataFrame:
-    """Each source the buyer visited from on the purchase day earns ``amount * share``."""
-    days = touch_days(touches) if days is None else days
-    paid = purchases.where(F.col("amount").isNotNull())
-    same_day = days.withColumnRenamed("calendar_date", "purchase_date")
-    joined = paid.join(same_day, ["user_id", "purchase_date"], "inner")
-    joined = _repeat_per_touch(joined, distinct)
-    return joined.select("purchase_id", "user_id", "utm_source",
-                         F.col("purchase_date").alias("calendar_date"),
-                         (F.col("amount").cast("double") * F.lit(float(share))).alias("credit"))
-
-
-def assist_credits(purchases: DataFrame, touches: DataFrame, share: float = DEFAULT_SHARE,
-                   distinct: bool = True, days: DataFrame | None = None) -> DataFrame:
-    """Each earlier source-day earns ``amount * (1 - share) / n``, n = earlier touch rows."""
-    days = touch_days(touches) if days is None else days
-    paid = purchases.where(F.col("amount").isNotNull())
-    earlier = earlier_source_days(paid, days)
-    joined = paid.join(earlier, ["user_id", "purchase_date"], "inner")
-    joined = _repeat_per_touch(joined, distinct)
-    return joined.select("purchase_id", "user_id", "utm_source", "calendar_date",
-                         (F.col("amount").cast("double") * F.lit(1.0 - float(share))
-                          / F.col("n_earlier")).alias("credit"))
+def credit_pairs(paid: DataFrame, days: DataFrame) -> DataFrame:
+    """For each (user, purchase day): every source-day on or before it, with ``kind``
+    (``closing`` on the purchase day, ``assist`` before it) and ``n_earlier``, the number of
+    touch rows before the purchase day. One range join serves both kinds of credit; its size
+    is bounded by days x source-days per user, whatever the row counts."""
+    p = purchase_days(paid).alias("p")
+    d = days.alias("d")
+    pairs = p.join(d, (F.col("p.user_id") == F.col("d.user_id"))
+                   & (F.col("d.calendar_date") <= F.col("p.purchase_date")), "inner")
+    pairs = pairs.select(F.col("p.user_id").alias("user_id"), "p.purchase_date", "d.utm_source",
+                         "d.calendar_date", "d.n_touches")
+    kind = F.when(F.col("calendar_date") == F.col("purchase_date"), "closing").otherwise("assist")
+    earlier = F.sum(F.when(kind == "assist", F.col("n_touches"))).over(Window.partitionBy("user_id", "purchase_date"))
+    return pairs.withColumn("kind", kind).withColumn("n_earlier", earlier)
 
 
 def attribution_credits(purchases: DataFrame, touches: DataFrame, share: float = DEFAULT_SHARE,
                         distinct: bool = True) -> DataFrame:
     """All closing and assist credits, with ``kind``.
 
-    With ``distinct`` (the default) equal credits of one purchase, source and day appear
-    once; closing and assist credits never share a day, so this is one row per source-day.
+    A closing credit is ``amount * share`` for each source the buyer visited from on the
+    purchase day; an assist credit is ``amount * (1 - share) / n`` for each earlier source-day,
+    n being the earlier touch rows. With ``distinct`` (the default) equal credits of one
+    purchase, source and day appear once; closing and assist credits never share a day, so
+    this is one row per source-day. ``distinct=False`` keeps one row per touch row.
     """
-    days = touch_days(touches)
-    closing = closing_credits(purchases, touches, share, distinct, days).withColumn("kind", F.lit("closing"))
-    assist = assist_credits(purchases, touches, share, distinct, days).withColumn("kind", F.lit("assist"))
-    cols = ["purchase_id", "user_id", "utm_source", "calendar_date", "kind", "credit"]
-    return closing.select(*cols).unionByName(assist.select(*cols))
+    paid = purchases.where(F.col("amount").isNotNull())
+    pairs = credit_pairs(paid, touch_days(touches))
+    joined = _repeat_per_touch(paid.join(pairs, ["user_id", "purchase_date"], "inner"), distinct)
+    amount = F.col("amount").cast("double")
+    credit = F.when(F.col("kind") == "closing", amount * F.lit(float(share))).otherwise(
+        amount * F.lit(1.0 - float(share)) / F.col("n_earlier"))
+    return joined.select("purchase_id", "user_id", "utm_source", "calendar_date", "kind", credit.alias("credit"))
+
+
+def closing_credits(purchases: DataFrame, touches: DataFrame, share: float = DEFAULT_SHARE,
+                    distinct: bool = True) -> DataFrame:
+    """Each source the buyer visited from on the purchase day earns ``amount * share``."""
+    credits = attribution_credits(purchases, touches, share, distinct)
+    return credits.where(F.col("kind") == "closing").drop("kind")
+
+
+def assist_credits(purchases: DataFrame, touches: DataFrame, share: float = DEFAULT_SHARE,
+                   distinct: bool = True) -> DataFrame:
+    """Each earlier source-day earns ``amount * (1 - share) / n``, n = earlier touch rows."""
+    credits = attribution_credits(purchases, touches, share, distinct)
+    return credits.where(F.col("kind") == "assist").drop("kind")
 
 
 def earlier_touch_lists(purchases: DataFrame, touches: DataFrame) -> DataFrame:
