@@ -95,6 +95,17 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType, **options) ->
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
+def load_csv_table(spark: SparkSession, path: str, name: str, schema: T.StructType, **options) -> DataFrame:
+    """Load a padded CSV export with an explicit schema and make it queryable as ``name``.
+
+    The view lives in the session (``spark.table(name)``, ``spark.sql("... FROM name")``);
+    padding is trimmed by the reader, so values do not carry the exporter's spaces.
+    """
+    df = scan_csv(spark, path, schema, **options)
+    df.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if path.lower().endswith(".csv"):
         return scan_csv(spark, path, schema)
