@@ -141,3 +141,18 @@ def test_purchases_csv_with_padding_and_bom(spark):
     good = plan.purchases_clean(read_purchases(spark, path)).orderBy("purchase_id").collect()
     assert [(r.purchase_id, str(r.purchase_date), r.user_id, float(r.amount)) for r in good] == [
         (1, "2020-01-07", 5, 100.0), (2, "2020-01-08", 6, 12.5)]
+
+
+def test_attribution_job_rerun_gives_the_same_tables(spark, small_dir):
+    from tidewater.jobs.attribution import run_attribution
+    out = tempfile.mkdtemp(prefix="attribution-")
+    args = (spark, os.path.join(small_dir, "users_utm.parquet"), os.path.join(small_dir, "purchases.parquet"), out)
+    first = sorted(tuple(r) for r in run_attribution(*args).collect())
+    second = sorted(tuple(r) for r in run_attribution(*args).collect())
+    assert first == second and len(first) > 0
+    for table in ["credits", "billing_by_source_day", "registrations_by_source_day", "attribution_report"]:
+        assert spark.read.parquet(os.path.join(out, table)).count() > 0
+    exported = spark.read.option("header", "true").csv(os.path.join(out, "exports", "attribution_report_csv"))
+    assert exported.columns == ["utm_source", "calendar_date", "number_of_registrations", "number_of_purchases",
+                                "total_billing"]
+    assert exported.count() == len(first)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans import attribution as plan
-from tidewater.session import table_path, work_dir
+from tidewater.session import job_dir, table_path
 from tidewater.sources.sinks import export_csv, replace_table, write_quarantine
 from tidewater.sources.tables import read_purchases, read_touches, read_users
 
@@ -62,7 +62,7 @@ TOUCHES_WITH_DATE_SQL = _INPUTS_CTE + "SELECT user_id, utm_source, calendar_date
 def touches_with_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded touch log; rows whose date does not parse go to a quarantine table."""
     good, bad = plan.split_touches(read_touches(spark, table_path(data_dir, "users_utm")))
-    write_quarantine(bad, f"{work_dir(spark)}/quarantine/users_utm")
+    write_quarantine(bad, job_dir(spark, "quarantine/users_utm", data_dir))
     return good
 
 
@@ -72,7 +72,7 @@ PURCHASES_CLEAN_SQL = _INPUTS_CTE + "SELECT purchase_id, user_id, purchase_date,
 def purchases_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per purchase id with a parsed date; bad dates go to a quarantine table."""
     good, bad = plan.split_purchases(read_purchases(spark, table_path(data_dir, "purchases")))
-    write_quarantine(bad, f"{work_dir(spark)}/quarantine/purchases")
+    write_quarantine(bad, job_dir(spark, "quarantine/purchases", data_dir))
     return good
 
 
@@ -175,7 +175,7 @@ def run_attribution(spark: SparkSession, touches_path: str, purchases_path: str,
 def attribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the attribution job into the shared work folder and return the stored report."""
     return run_attribution(spark, table_path(data_dir, "users_utm"), table_path(data_dir, "purchases"),
-                           f"{work_dir(spark)}/attribution")
+                           job_dir(spark, "attribution", data_dir))
 
 
 UNASSIGNED_BILLING_SQL = _INPUTS_CTE + """

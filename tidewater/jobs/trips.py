@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import trips as plan
 from tidewater.operators.two_means import two_means
-from tidewater.session import table_path, work_dir
+from tidewater.session import job_dir, table_path
 from tidewater.sources.sinks import write_quarantine
 from tidewater.sources.tables import read_trips, read_zones
 
@@ -395,5 +395,5 @@ def trip_validation(spark: SparkSession, data_dir: str, span_start: str = "2018-
                     span_end: str = "2018-02-01") -> DataFrame:
     """Rows failing each basic check; the failing rows are quarantined with their check names."""
     counts, quarantine = plan.trip_validation(_trips(spark, data_dir), _zones(spark, data_dir), span_start, span_end)
-    write_quarantine(quarantine, f"{work_dir(spark)}/quarantine/taxi_trips")
+    write_quarantine(quarantine, job_dir(spark, "quarantine/taxi_trips", data_dir))
     return counts

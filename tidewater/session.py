@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -60,6 +61,17 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Folder of one job's outputs for one input folder, under :func:`work_dir`.
+
+    Keyed by a digest of the input path, so the same job over two inputs never replaces the
+    files behind a DataFrame returned earlier, and a rerun over the same input resumes or
+    replaces its own outputs.
+    """
+    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/{name}-{digest}"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a Parquet table named ``name`` in a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
