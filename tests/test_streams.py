@@ -12,7 +12,6 @@ from tidewater.jobs import user_records as batch_jobs
 from tidewater.plans import user_records as plan
 from tidewater.sources.stream import file_user_records, kafka_source_options
 from tidewater.streaming import user_stream as job
-from tidewater.streaming.tables import read_latest_version
 
 
 def _split_dump(src: str, dst: str, parts: int) -> list[str]:
@@ -75,8 +74,10 @@ def test_fact_stream_resumes_without_loss_or_repeat(spark, small_dir):
     assert _rows(messages, ["kafka_partition", "kafka_offset", "fact_value"]) == _rows(
         plan.fact_messages(records), ["kafka_partition", "kafka_offset", "fact_value"])
 
-    latest = read_latest_version(spark, os.path.join(out, "latest"))
+    latest = job.stored_latest(spark, out)
     assert _rows(latest, latest.columns) == _rows(plan.fact_users_latest(records), latest.columns)
+    deduped = job.stored_first_copy_facts(spark, out)
+    assert _rows(deduped, plan.FACT_COLUMNS) == _rows(plan.dedup_user_facts(records), plan.FACT_COLUMNS)
 
 
 @pytest.mark.parametrize("name,sql", [
