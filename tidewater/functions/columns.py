@@ -79,18 +79,6 @@ def fraction_parts(p: float) -> tuple[int, int]:
     return frac.numerator, frac.denominator
 
 
-def rank_for(p: float, n) -> Column:
-    """1-based rank ``ceil(p * n)`` computed exactly in integers, so 0.9 * 10 is 9, not 10."""
-    num, den = fraction_parts(p)
-    return F.expr(f"({_sql(n)} * {num} + {den - 1}) div {den}")
-
-
-def _sql(c) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("rank_for needs a column name")
-
-
 def account_key(key) -> Column:
     """A Kafka ``Long`` key (8 bytes, big-endian, signed) as a bigint; NULL when not 8 bytes."""
     k = _col(key)
@@ -99,10 +87,5 @@ def account_key(key) -> Column:
 
 def key_bytes(account_id) -> Column:
     """The inverse of :func:`account_key`: a bigint as its 8-byte big-endian form."""
-    a = _col(account_id)
-    # conv renders negatives as their 64-bit two's complement when the target base is positive.
-    return F.unhex(F.lpad(F.conv(a.cast("string"), 10, 16), 16, "0"))
-
-
-def money_to_double(amount) -> Column:
-    return _col(amount).cast("double")
+    # hex() of a bigint gives its 64-bit two's complement digits.
+    return F.unhex(F.lpad(F.hex(_col(account_id).cast("long")), 16, "0"))
