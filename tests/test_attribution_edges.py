@@ -156,3 +156,12 @@ def test_attribution_job_rerun_gives_the_same_tables(spark, small_dir):
     assert exported.columns == ["utm_source", "calendar_date", "number_of_registrations", "number_of_purchases",
                                 "total_billing"]
     assert exported.count() == len(first)
+
+
+def test_time_decay_halves_weight_per_half_life(spark):
+    t = plan.touches_with_date(touches(spark, ("1/1/2020 10:00:00", 1, "A"), ("8/1/2020 10:00:00", 1, "B"),
+                                       ("8/1/2020 11:00:00", 1, "B")))
+    p = plan.purchases_clean(purchases(spark, (1, "8/1/2020", 1, 50), (2, "9/1/2020", 2, 10)))
+    got = {r.utm_source: r.credit for r in plan.time_decay_attribution(p, t).collect()}
+    # A is a week old (weight 0.5); B has two same-day touches (weight 2): 50 splits 10 / 40.
+    assert abs(got["A"] - 10.0) < 1e-9 and abs(got["B"] - 40.0) < 1e-9

@@ -25,6 +25,7 @@ CASES = [
     ("conversion_by_source", jobs.CONVERSION_BY_SOURCE_SQL),
     ("days_to_first_purchase", jobs.DAYS_TO_FIRST_PURCHASE_SQL),
     ("registrations_by_first_source", jobs.REGISTRATIONS_BY_FIRST_SOURCE_SQL),
+    ("time_decay_attribution", jobs.TIME_DECAY_ATTRIBUTION_SQL),
 ]
 
 

@@ -42,3 +42,14 @@ def test_replace_table_and_export_round_trip(spark):
     export_csv(again, os.path.join(out, "zones_csv"), single_file=True)
     back = scan_csv(spark, os.path.join(out, "zones_csv"), ZONE_SCHEMA)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in again.collect())
+
+
+def test_replace_table_registers_a_name_again_and_again(spark):
+    out = tempfile.mkdtemp(prefix="tables-")
+    df = spark.range(4).withColumnRenamed("id", "n")
+    replace_table(df, os.path.join(out, "t1"), name="tidewater_numbers")
+    again = replace_table(df.where("n > 1"), os.path.join(out, "t2"), name="tidewater_numbers")
+    assert again.count() == 2
+    assert spark.sql("SELECT count(*) AS c FROM tidewater_numbers").first().c == 2
+    # The first table's files stay where they were: unregistering never deletes data.
+    assert spark.read.parquet(os.path.join(out, "t1")).count() == 4

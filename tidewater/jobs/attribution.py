@@ -151,22 +151,33 @@ FROM bill b LEFT JOIN reg r ON r.utm_source IS NOT DISTINCT FROM b.utm_source AN
 
 
 def run_attribution(spark: SparkSession, touches_path: str, purchases_path: str, out_dir: str,
-                    share: float = plan.DEFAULT_SHARE, export: bool = True) -> DataFrame:
+                    share: float = plan.DEFAULT_SHARE, export: bool = True,
+                    table_prefix: str | None = None) -> DataFrame:
     """The whole attribution job, with stored intermediate tables.
 
     Loads both inputs with explicit schemas, quarantines rows whose date does not parse,
     stores the credit table and, from it, the billing, registration and report tables under
     ``out_dir`` (each replacing its earlier version, so a rerun gives the same tables),
-    exports the report as CSV with a header, and returns the stored report.
+    exports the report as CSV with a header, and returns the stored report. With
+    ``table_prefix`` the stored tables are also registered in the catalog under
+    ``<prefix>credits``, ``<prefix>billing_by_source_day``, ``<prefix>registrations_by_source_day``
+    and ``<prefix>attribution_report``.
     """
+    def named(table: str) -> str | None:
+        return f"{table_prefix}{table}" if table_prefix else None
+
     touches, bad_touches = plan.split_touches(read_touches(spark, touches_path))
     purchases, bad_purchases = plan.split_purchases(read_purchases(spark, purchases_path))
     write_quarantine(bad_touches, f"{out_dir}/quarantine/users_utm")
     write_quarantine(bad_purchases, f"{out_dir}/quarantine/purchases")
-    credits = replace_table(plan.attribution_credits(purchases, touches, share), f"{out_dir}/credits")
-    billing = replace_table(plan.billing_by_source_day(credits), f"{out_dir}/billing_by_source_day")
-    registrations = replace_table(plan.registrations_by_source_day(credits), f"{out_dir}/registrations_by_source_day")
-    report = replace_table(plan.merge_report(billing, registrations), f"{out_dir}/attribution_report")
+    credits = replace_table(plan.attribution_credits(purchases, touches, share), f"{out_dir}/credits",
+                            name=named("credits"))
+    billing = replace_table(plan.billing_by_source_day(credits), f"{out_dir}/billing_by_source_day",
+                            name=named("billing_by_source_day"))
+    registrations = replace_table(plan.registrations_by_source_day(credits), f"{out_dir}/registrations_by_source_day",
+                                  name=named("registrations_by_source_day"))
+    report = replace_table(plan.merge_report(billing, registrations), f"{out_dir}/attribution_report",
+                           name=named("attribution_report"))
     if export:
         export_csv(report, f"{out_dir}/exports/attribution_report_csv", single_file=True)
     return report
@@ -297,3 +308,18 @@ def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit per source learned by logistic regression on touch paths."""
     from tidewater.plans.attribution_models import data_driven_attribution as model
     return model(_purchases(spark, data_dir), _touches(spark, data_dir))
+
+
+TIME_DECAY_ATTRIBUTION_SQL = _INPUTS_CTE + """
+, w AS (SELECT p.purchase_id, p.user_id, p.amount, td.utm_source, td.calendar_date,
+               td.n * pow(0.5, (p.purchase_date - td.calendar_date) / 7.0) AS w
+        FROM paid p JOIN td ON td.user_id = p.user_id AND td.calendar_date <= p.purchase_date)
+SELECT purchase_id, user_id, utm_source, calendar_date,
+       CAST(amount AS DOUBLE) * w / sum(w) OVER (PARTITION BY purchase_id) AS credit
+FROM w
+"""
+
+
+def time_decay_attribution(spark: SparkSession, data_dir: str, half_life_days: float = 7.0) -> DataFrame:
+    """Each purchase split among earlier and same-day touches, recent touches weighing more."""
+    return plan.time_decay_attribution(_purchases(spark, data_dir), _touches(spark, data_dir), half_life_days)

@@ -335,3 +335,22 @@ def registrations_by_first_source(users: DataFrame, touches: DataFrame) -> DataF
     return (j.groupBy("registration_date", "first_source",
                       F.coalesce(F.col("touched"), F.lit(False)).alias("touched"))
             .agg(F.count(F.lit(1)).alias("n_users")))
+
+
+def time_decay_attribution(purchases: DataFrame, touches: DataFrame, half_life_days: float = 7.0) -> DataFrame:
+    """Split each purchase among the buyer's touches on or before the purchase day, each touch
+    row weighted by 2^(-days before the purchase / half_life_days).
+
+    One row per purchase and source-day; the credits of a purchase sum to its amount. It is
+    computed from the same bounded (user, purchase day) x source-day pairs as the other
+    credits, so a scripted visitor's touches never meet its purchases row by row.
+    """
+    paid = purchases.where(F.col("amount").isNotNull())
+    pairs = credit_pairs(paid, touch_days(touches))
+    age = F.datediff("purchase_date", "calendar_date").cast("double")
+    weight = F.col("n_touches") * F.pow(F.lit(0.5), age / F.lit(float(half_life_days)))
+    pairs = pairs.withColumn("w", weight).withColumn(
+        "w_sum", F.sum("w").over(Window.partitionBy("user_id", "purchase_date")))
+    return (paid.join(pairs, ["user_id", "purchase_date"], "inner")
+            .select("purchase_id", "user_id", "utm_source", "calendar_date",
+                    (F.col("amount").cast("double") * F.col("w") / F.col("w_sum")).alias("credit")))
