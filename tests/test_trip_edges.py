@@ -129,3 +129,15 @@ def test_percent_labels(spark):
         trips(spark, *[{"trip_distance": float(i)} for i in range(50)])).orderBy("position").collect()]
     assert got[:3] == ["82.0%", "82.7%", "83.4%"] and got[-1] == "99.5%"
     assert len(got) == 26
+
+
+def test_hours_ignore_the_session_time_zone(spark):
+    import datetime as dt
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:30 on the spring-forward day does not exist in New York; the trip still counts at 02.
+        df = trips(spark, {"pickup_ts": dt.datetime(2018, 3, 11, 2, 30)})
+        assert [r.hour for r in plan.hourly_metrics(df).collect()] == ["02"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -26,8 +26,12 @@ def strip_ws(c) -> Column:
 
 
 def hour_of_day(ts) -> Column:
-    """Pickup hour as two digits, ``00`` to ``23``, read from the wall-clock value."""
-    return F.date_format(_col(ts), "HH")
+    """Pickup hour as two digits, ``00`` to ``23``, read from the wall-clock value.
+
+    ``hour`` reads a timestamp without time zone directly; formatting would pass it through
+    the session time zone, which shifts wall-clock times that fall in a daylight-saving gap.
+    """
+    return F.lpad(F.hour(_col(ts)).cast("string"), 2, "0")
 
 
 def hour_label(hour) -> Column:
