@@ -258,22 +258,31 @@ def fare_percentiles_by_hour(trips: DataFrame) -> DataFrame:
 def taxi_questions(trips: DataFrame, zones: DataFrame, p: float = DEFAULT_P) -> DataFrame:
     """All answers of the trip report in one table: question, segment, location_id, answer, value.
 
-    The distance threshold is one scalar subquery shared by both segment questions.
+    The distance threshold is computed once. Every hour and payment question then comes from
+    one small aggregate per (segment, hour, payment type), so the trips are scanned once for
+    the zone totals, once for the threshold and once for everything else.
     """
     schema_cols = ["question", "segment", "location_id", "answer", "value"]
     zone = busiest_zone(trips, zones).select(
         F.lit("busiest_zone").alias("question"), F.lit(None).cast("string").alias("segment"),
         F.col("location_id").cast("int"), F.col("zone").alias("answer"),
         F.col("total_passengers").cast("long").alias("value"))
-    hour = peak_hour(trips).select(
+    cells = (with_hour(distance_segments(trips, p)).groupBy("segment", "hour", "payment_type")
+             .agg(F.count("passenger_count").alias("rides"), F.count(F.lit(1)).alias("trips")))
+    hours = (cells.groupBy("hour").agg(F.sum("rides").alias("count_rides"))
+             .where(F.col("count_rides") > 0))
+    hour = top_rows(hours, _peak_order(), 1).select(
         F.lit("peak_hour").alias("question"), F.lit(None).cast("string").alias("segment"),
-        F.lit(None).cast("int").alias("location_id"), F.col("hour_label").alias("answer"),
+        F.lit(None).cast("int").alias("location_id"), hour_label("hour").alias("answer"),
         F.col("count_rides").alias("value"))
-    seg = distance_segments(trips, p)
-    seg_hour = peak_hour_by_segment(trips, p, seg).select(
+    seg_hours = (cells.groupBy("segment", "hour").agg(F.sum("rides").alias("count_rides"))
+                 .where(F.col("count_rides") > 0))
+    seg_hour = top_per_group(seg_hours, ["segment"], _peak_order()).select(
         F.lit("segment_peak_hour").alias("question"), "segment", F.lit(None).cast("int").alias("location_id"),
         hour_label("hour").alias("answer"), F.col("count_rides").alias("value"))
-    seg_pay = top_payment_by_segment(trips, p, seg).select(
+    seg_pays = (cells.where(F.col("payment_type").isNotNull()).groupBy("segment", "payment_type")
+                .agg(F.sum("trips").alias("n_trips")))
+    seg_pay = top_per_group(seg_pays, ["segment"], [F.col("n_trips").desc(), F.col("payment_type").asc()]).select(
         F.lit("segment_payment_type").alias("question"), "segment", F.lit(None).cast("int").alias("location_id"),
         F.col("payment_type").cast("string").alias("answer"), F.col("n_trips").alias("value"))
     return zone.unionByName(hour).unionByName(seg_hour).unionByName(seg_pay).select(*schema_cols)
