@@ -38,15 +38,17 @@ def _variant(**changes):
 
 
 def test_reject_reasons_in_check_order(spark):
+    two_objects = json.dumps(GOOD) + " " + json.dumps(GOOD)
     payloads = [None, b"", '{"accountId": 1', "[1, 2]", _variant(rule_key=...), _variant(rule_key=None),
                 _variant(accountId="42"), _variant(accountId=1.5), _variant(billing_plan_id=2 ** 31),
                 _variant(billing_plan_id=True), _variant(is_mobile="false"), _variant(attributes=[]),
                 _variant(variables={"plugin_variable": 1}), _variant(variables={"x": None}), GOOD,
-                _variant(extra_field={"a": 1})]
+                _variant(extra_field={"a": 1}), two_objects, json.dumps(GOOD) + "x"]
     got = {r.kafka_offset: r.reason for r in plan.rejected_user_records(_records(spark, payloads)).collect()}
     assert got == {0: "null_value", 1: "null_value", 2: "malformed_json", 3: "malformed_json",
                    4: "missing_field", 5: "missing_field", 6: "wrong_type", 7: "wrong_type", 8: "wrong_type",
-                   9: "wrong_type", 10: "wrong_type", 11: "wrong_type", 12: "wrong_type", 13: "wrong_type"}
+                   9: "wrong_type", 10: "wrong_type", 11: "wrong_type", 12: "wrong_type", 13: "wrong_type",
+                   16: "malformed_json", 17: "malformed_json"}
     facts = plan.user_facts(_records(spark, payloads)).collect()
     assert sorted(r.kafka_offset for r in facts) == [14, 15]
 

@@ -41,10 +41,15 @@ def _t(name: str) -> str:
 
 
 def parse_payload(value_col: str = "record_value") -> tuple[Column, Column]:
-    """(payload text, parsed VARIANT or NULL when the text is not one JSON object)."""
+    """(payload text, parsed VARIANT or NULL when the text is not one JSON object).
+
+    The variant parser stops after the first value, so ``{..} {..}`` would pass as its first
+    object; wrapped in brackets, only a single complete value makes a valid one-element array.
+    """
     payload = F.col(value_col).cast("string")
     text = strip_ws(payload)
-    looks_like_object = text.startswith("{") & text.endswith("}")
+    one_value = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    looks_like_object = text.startswith("{") & text.endswith("}") & F.coalesce(one_value, F.lit(False))
     return payload, F.when(looks_like_object, F.try_parse_json(payload))
 
 
