@@ -53,3 +53,12 @@ def test_replace_table_registers_a_name_again_and_again(spark):
     assert spark.sql("SELECT count(*) AS c FROM tidewater_numbers").first().c == 2
     # The first table's files stay where they were: unregistering never deletes data.
     assert spark.read.parquet(os.path.join(out, "t1")).count() == 4
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
+    from tidewater.__main__ import available_jobs, main
+    jobs = available_jobs()
+    assert {"taxi_questions", "attribution_report", "user_fact_stream", "user_facts"} <= set(jobs)
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["hourly_metrics", small_dir, "--out", os.path.join(out, "h")]) == 0
+    assert spark.read.parquet(os.path.join(out, "h")).count() > 0
