@@ -170,8 +170,9 @@ def run_attribution(spark: SparkSession, touches_path: str, purchases_path: str,
     purchases, bad_purchases = plan.split_purchases(read_purchases(spark, purchases_path))
     write_quarantine(bad_touches, f"{out_dir}/quarantine/users_utm")
     write_quarantine(bad_purchases, f"{out_dir}/quarantine/purchases")
+    # Partitioned by day: later reports over a date range read only those days.
     credits = replace_table(plan.attribution_credits(purchases, touches, share), f"{out_dir}/credits",
-                            name=named("credits"))
+                            partition_by=["calendar_date"], name=named("credits"))
     billing = replace_table(plan.billing_by_source_day(credits), f"{out_dir}/billing_by_source_day",
                             name=named("billing_by_source_day"))
     registrations = replace_table(plan.registrations_by_source_day(credits), f"{out_dir}/registrations_by_source_day",
