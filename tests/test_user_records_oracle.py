@@ -13,6 +13,7 @@ from tidewater.plans import user_records as plan
 CASES = [
     ("user_facts", jobs.USER_FACTS_SQL),
     ("rejected_user_records", jobs.REJECTED_USER_RECORDS_SQL),
+    ("fact_messages", jobs.FACT_MESSAGES_SQL),
     ("dedup_user_facts", jobs.DEDUP_USER_FACTS_SQL),
     ("key_mismatches", jobs.KEY_MISMATCHES_SQL),
     ("plan_mix_by_day", jobs.PLAN_MIX_BY_DAY_SQL),

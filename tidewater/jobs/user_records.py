@@ -120,6 +120,26 @@ def rejected_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.rejected_user_records(_records(spark, data_dir))
 
 
+def _raw(path: str) -> str:
+    """A map value's JSON as found, or the string "" when the key is absent."""
+    return f"coalesce(json_extract(j, '{path}'), '\"\"'::JSON)"
+
+
+FACT_MESSAGES_SQL = _CHECKED_CTE + f"""
+SELECT kafka_partition, kafka_offset, record_key AS fact_key,
+       CAST(json_array(json_extract(j, '$.accountId'),
+                       {_raw('$.attributes.account_id')}, {_raw('$.attributes.account_status')},
+                       {_raw('$.attributes.billing_end_date')}, {_raw('$.attributes.billing_plan_id')},
+                       {_raw('$.attributes.is_safari')}, {_raw('$.attributes.is_windows')},
+                       {_raw('$.attributes.last_name')}, {_raw('$.attributes.os')}, {_raw('$.attributes.user_id')},
+                       json_extract(j, '$.billing_plan_category'), json_extract(j, '$.billing_plan_id'),
+                       json_extract(j, '$.billing_plan_renewal_type'), json_extract(j, '$.is_mobile'),
+                       json_extract(j, '$.rule_key'), {_raw('$.variables.plugin_variable')},
+                       json_extract(j, '$.visitor_id')) AS VARCHAR) AS fact_value
+FROM c WHERE reason IS NULL
+"""
+
+
 def fact_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.fact_messages(_records(spark, data_dir))
 
