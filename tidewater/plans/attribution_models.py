@@ -121,14 +121,15 @@ def _source_of(state: str):
 
 
 def data_driven_attribution(purchases: DataFrame, touches: DataFrame, reg_param: float = 0.01,
-                            max_iter: int = 50) -> DataFrame:
+                            max_iter: int = 100) -> DataFrame:
     """Learn each source's effect on purchase likelihood and credit purchases by it.
 
-    A logistic regression (Spark ML, distributed) predicts whether a visitor buys from the
-    log-count of their path touches per source. A purchase is then split among the sources
-    the buyer visited from on or before the purchase day, in proportion to
-    max(coefficient, 0) * log(1 + touches); when no source has a positive weight, it is split
-    evenly. Returns per source: coefficient, credited purchases and credited revenue.
+    A logistic regression (Spark ML, distributed) predicts whether a visitor buys from which
+    sources their path visited (one indicator per source), with the log of the path length
+    as a control, since paths of non-buyers run longer. Each purchase is then split among
+    the distinct sources the buyer visited from on or before the purchase day, in proportion
+    to exp(coefficient), the odds factor the model gives each source. Returns per source:
+    coefficient, credited purchases and credited revenue.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
@@ -146,11 +147,13 @@ def data_driven_attribution(purchases: DataFrame, touches: DataFrame, reg_param:
     position = F.array_position(F.array(*[F.lit(x) for x in states]), F.col("state")).cast("int") - 1
     per_user = (paths.withColumn("pos", position).groupBy("user_id", "converted")
                 .pivot("pos", list(range(len(states)))).agg(F.count(F.lit(1))).na.fill(0))
-    feats = [F.log1p(F.col(f"`{i}`")).alias(f"f{i}") for i in range(len(states))]
-    data = per_user.select(F.col("converted").cast("double").alias("label"), *feats)
-    assembled = VectorAssembler(inputCols=[f"f{i}" for i in range(len(states))], outputCol="features").transform(data)
+    visited = [(F.col(f"`{i}`") > 0).cast("double").alias(f"f{i}") for i in range(len(states))]
+    length = F.log1p(sum((F.col(f"`{i}`") for i in range(len(states))), F.lit(0))).alias("path_length")
+    data = per_user.select(F.col("converted").cast("double").alias("label"), *visited, length)
+    inputs = [f"f{i}" for i in range(len(states))] + ["path_length"]
+    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(data)
     model = LogisticRegression(regParam=reg_param, maxIter=max_iter).fit(assembled)
-    coef = [float(c) for c in model.coefficients.toArray()]
+    coef = [float(c) for c in model.coefficients.toArray()[:len(states)]]
     betas = spark.createDataFrame(list(zip(states, coef)), "state string, coefficient double")
 
     days = touch_days(touches).withColumn("state", F.coalesce(F.col("utm_source"), F.lit(NO_SOURCE)))
@@ -159,19 +162,16 @@ def data_driven_attribution(purchases: DataFrame, touches: DataFrame, reg_param:
     d = days.alias("d")
     upto = (pdays.join(d, (F.col("p.user_id") == F.col("d.user_id"))
                        & (F.col("d.calendar_date") <= F.col("p.purchase_date")))
-            .groupBy(F.col("p.user_id").alias("user_id"), F.col("p.purchase_date").alias("purchase_date"), "d.state")
-            .agg(F.sum("d.n_touches").alias("n")))
-    weighted = (upto.join(F.broadcast(betas), "state", "left")
-                .withColumn("w", F.greatest(F.coalesce("coefficient", F.lit(0.0)), F.lit(0.0)) * F.log1p("n")))
+            .select(F.col("p.user_id").alias("user_id"), F.col("p.purchase_date").alias("purchase_date"), "d.state")
+            .distinct())
     per_day = Window.partitionBy("user_id", "purchase_date")
-    weighted = (weighted.withColumn("w_sum", F.sum("w").over(per_day))
-                .withColumn("k", F.count(F.lit(1)).over(per_day))
-                .withColumn("share", F.when(F.col("w_sum") > 0, F.col("w") / F.col("w_sum"))
-                            .otherwise(F.lit(1.0) / F.col("k"))))
+    weighted = (upto.join(F.broadcast(betas), "state", "left")
+                .withColumn("w", F.exp(F.coalesce("coefficient", F.lit(0.0))))
+                .withColumn("share", F.col("w") / F.sum("w").over(per_day)))
     credits = paid.join(weighted, ["user_id", "purchase_date"]).withColumn(
         "credit", F.col("amount").cast("double") * F.col("share"))
     per_source = credits.groupBy("state").agg(
-        F.count_if(F.col("credit") != 0).alias("credited_purchases"),
+        F.countDistinct("purchase_id").alias("credited_purchases"),
         F.sum(F.col("credit").cast("decimal(38,12)")).cast("double").alias("credited_revenue"))
     return (betas.join(per_source, "state", "left")
             .select(_source_of("state").alias("utm_source"), "coefficient",
