@@ -4,7 +4,7 @@ Both learn from every user's path of tagged visits. A buyer's path holds the tou
 their first purchase day and ends in ``conversion``; any other visitor's path holds all
 touches and ends in ``null``. The heavy work — ordering touches, counting transitions,
 building per-user features, fitting — runs on Spark; only the transition matrix, whose size
-is bounded by the number of sources, is solved on the driver.
+is bounded by the number of sources, is solved on the Spark driver.
 """
 
 from __future__ import annotations
@@ -138,7 +138,7 @@ def data_driven_attribution(purchases: DataFrame, touches: DataFrame, reg_param:
 
     spark = purchases.sparkSession
     paths = path_touches(purchases, touches)
-    # The source catalogue is small (marketing channels), so it may be listed on the driver.
+    # The source catalogue is small (marketing channels), so it may be listed on the Spark driver.
     states = sorted(r.state for r in paths.select("state").distinct().collect())
     schema = "utm_source string, coefficient double, credited_purchases long, credited_revenue double"
     if not states:
