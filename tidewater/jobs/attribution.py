@@ -80,6 +80,7 @@ CLOSING_CREDITS_SQL = _INPUTS_CTE + "SELECT purchase_id, user_id, utm_source, ca
 
 
 def closing_credits(spark: SparkSession, data_dir: str, share: float = plan.DEFAULT_SHARE) -> DataFrame:
+    """Closing credits: a share of each purchase for every source the buyer came from that day."""
     return plan.closing_credits(_purchases(spark, data_dir), _touches(spark, data_dir), share)
 
 
@@ -87,6 +88,7 @@ ASSIST_CREDITS_SQL = _INPUTS_CTE + "SELECT purchase_id, user_id, utm_source, cal
 
 
 def assist_credits(spark: SparkSession, data_dir: str, share: float = plan.DEFAULT_SHARE) -> DataFrame:
+    """Assist credits: the other share of each purchase split evenly over the buyer's earlier touch rows."""
     return plan.assist_credits(_purchases(spark, data_dir), _touches(spark, data_dir), share)
 
 
@@ -94,6 +96,7 @@ ATTRIBUTION_CREDITS_SQL = _INPUTS_CTE + "SELECT * FROM credits"
 
 
 def attribution_credits(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    """Every closing and assist credit of every purchase, with its kind."""
     return _credits(spark, data_dir, distinct=distinct)
 
 
@@ -109,6 +112,7 @@ FROM pairs GROUP BY purchase_id, user_id, amount
 
 
 def earlier_touch_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase, the ordered list and count of the buyer's touches before the purchase day."""
     return plan.earlier_touch_lists(_purchases(spark, data_dir), _touches(spark, data_dir))
 
 
@@ -119,6 +123,7 @@ FROM credits GROUP BY ALL
 
 
 def billing_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited billing and credit rows per marketing source and day."""
     return plan.billing_by_source_day(_credits(spark, data_dir))
 
 
@@ -128,6 +133,7 @@ SELECT user_id, min(calendar_date) AS first_date, count(*) AS n_sources FROM fir
 
 
 def first_credited_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per credited user: the earliest credited day and how many sources share it."""
     return plan.first_credited_day(_credits(spark, data_dir))
 
 
@@ -137,6 +143,7 @@ SELECT utm_source, calendar_date, count(*) AS number_of_registrations FROM first
 
 
 def registrations_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per source and day whose first credited day it is."""
     return plan.registrations_by_source_day(_credits(spark, data_dir))
 
 
@@ -200,6 +207,7 @@ FROM paid p LEFT JOIN per USING (purchase_id)
 
 
 def unassigned_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase: closing and assist credit and the part of the amount left unassigned."""
     purchases = _purchases(spark, data_dir)
     return plan.unassigned_billing(purchases, plan.attribution_credits(purchases, _touches(spark, data_dir)))
 
@@ -213,6 +221,7 @@ FROM credits GROUP BY 1
 
 
 def credited_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing, assist and total credit and credited purchases per source, all days together."""
     return plan.credited_revenue_by_source(_credits(spark, data_dir))
 
 
@@ -222,10 +231,12 @@ SELECT utm_source, calendar_date, count(*) AS n_touches, count(DISTINCT user_id)
 
 
 def touches_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits and distinct visitors per marketing source and day."""
     return plan.touches_by_source_day(_touches(spark, data_dir))
 
 
 def distinct_visitors_by_source_day_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits and approximate distinct visitors per source and day, for huge touch logs."""
     return plan.distinct_visitors_by_source_day_approx(_touches(spark, data_dir))
 
 
@@ -242,6 +253,7 @@ FROM paid p JOIN ft ON ft.user_id = p.user_id AND ft.calendar_date <= p.purchase
 
 
 def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase wholly to the buyer's earliest touch on or before the purchase day."""
     return plan.first_touch_attribution(_purchases(spark, data_dir), _touches(spark, data_dir))
 
 
@@ -256,6 +268,7 @@ SELECT purchase_id, user_id, utm_source, calendar_date, credit FROM c WHERE rn =
 
 
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase wholly to the buyer's latest touch on or before the purchase day."""
     return plan.last_touch_attribution(_purchases(spark, data_dir), _touches(spark, data_dir))
 
 
@@ -270,6 +283,7 @@ FROM fv LEFT JOIN lp USING (user_id) GROUP BY 1
 
 
 def conversion_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: visitors, those who buy on or after their first visit from it, and the rate."""
     return plan.conversion_by_source(_purchases(spark, data_dir), _touches(spark, data_dir))
 
 
@@ -282,6 +296,7 @@ FROM fp JOIN ftd USING (user_id) WHERE first_touch <= first_purchase GROUP BY 1
 
 
 def days_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users took each number of days from first tagged visit to first purchase."""
     return plan.days_to_first_purchase(_purchases(spark, data_dir), _touches(spark, data_dir))
 
 
@@ -295,6 +310,7 @@ FROM reg LEFT JOIN ft USING (user_id) GROUP BY 1, 2, 3
 
 
 def registrations_by_first_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered users per registration day and the source of their first tagged visit."""
     users = read_users(spark, table_path(data_dir, "users"))
     return plan.registrations_by_first_source(users, _touches(spark, data_dir))
 

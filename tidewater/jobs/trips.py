@@ -33,6 +33,7 @@ FROM taxi_trips GROUP BY do_location_id
 
 
 def passengers_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger sums and trip counts per pickup location and per drop-off location."""
     return plan.passengers_by_location(_trips(spark, data_dir))
 
 
@@ -54,6 +55,7 @@ SELECT location_id, pickup_passengers, dropoff_passengers, total_passengers, pos
 
 
 def zone_passenger_totals(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
+    """Pickup plus drop-off passengers per zone, numbered from the largest."""
     return plan.zone_passenger_totals(_trips(spark, data_dir), how)
 
 
@@ -65,6 +67,7 @@ WHERE r.position = 1
 
 
 def busiest_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone with most passengers picked up plus dropped off, with its stored name."""
     return plan.busiest_zone(_trips(spark, data_dir), _zones(spark, data_dir))
 
 
@@ -76,6 +79,7 @@ WHERE r.position <= 10
 
 
 def top_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k zones (default 10) with most passengers picked up plus dropped off, with names."""
     return plan.top_zones(_trips(spark, data_dir), _zones(spark, data_dir), k)
 
 
@@ -88,6 +92,7 @@ SELECT borough, location_id, zone, total_passengers FROM named WHERE rn = 1
 
 
 def busiest_zone_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough, its zone with most passengers picked up plus dropped off."""
     return plan.busiest_zone_by_borough(_trips(spark, data_dir), _zones(spark, data_dir))
 
 
@@ -101,6 +106,7 @@ LEFT JOIN taxi_zones d ON d.location_id = t.do_location_id
 
 
 def trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip with the names and boroughs of its pickup and drop-off zones."""
     return plan.trips_with_zones(_trips(spark, data_dir), _zones(spark, data_dir))
 
 
@@ -137,6 +143,7 @@ FROM taxi_trips GROUP BY 1
 
 
 def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, passengers and rides per pickup hour of day, all dates pooled."""
     return plan.hourly_metrics(_trips(spark, data_dir))
 
 
@@ -149,6 +156,7 @@ WHERE count_rides > 0 ORDER BY count_rides DESC, hour LIMIT 1
 
 
 def peak_hour(spark: SparkSession, data_dir: str, ties: str = "first") -> DataFrame:
+    """The pickup hour of day with most rides."""
     return plan.peak_hour(_trips(spark, data_dir), ties)
 
 
@@ -159,6 +167,7 @@ FROM taxi_trips GROUP BY 1, 2
 
 
 def hourly_metrics_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, passengers and rides per pickup date and hour."""
     return plan.hourly_metrics_by_day(_trips(spark, data_dir))
 
 
@@ -172,6 +181,7 @@ SELECT pu_location_id, hour, count_rides FROM r WHERE rn = 1
 
 
 def peak_hour_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone, the hour of day with most rides."""
     return plan.peak_hour_by_zone(_trips(spark, data_dir))
 
 
@@ -184,6 +194,7 @@ FROM taxi_trips GROUP BY 1, 2
 
 
 def od_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, passengers and revenue per pickup/drop-off zone pair."""
     return plan.od_flows(_trips(spark, data_dir))
 
 
@@ -205,6 +216,7 @@ SELECT CAST(0.9 AS DOUBLE) AS p,
 
 
 def distance_percentile(spark: SparkSession, data_dir: str, p: float = plan.DEFAULT_P) -> DataFrame:
+    """The observed trip distance at a percentile (default the 90th), the long/short threshold."""
     return plan.distance_percentile(_trips(spark, data_dir), p)
 
 
@@ -217,6 +229,7 @@ FROM grid g JOIN v ON v.r = (v.n * g.permille + 999) // 1000
 
 
 def distance_percentile_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip distance at the 26 upper percentiles from 82% to 99.5%, with labels."""
     return plan.distance_percentile_curve(_trips(spark, data_dir))
 
 
@@ -230,6 +243,7 @@ FROM taxi_trips
 
 
 def distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, NULL count, mean and median of trip distance."""
     return plan.distance_summary(_trips(spark, data_dir))
 
 
@@ -246,6 +260,7 @@ SELECT * EXCLUDE (hour) FROM seg
 
 
 def distance_segments(spark: SparkSession, data_dir: str, p: float = plan.DEFAULT_P) -> DataFrame:
+    """Every trip labelled long or short against the table's own distance percentile."""
     return plan.distance_segments(_trips(spark, data_dir), p)
 
 
@@ -258,6 +273,7 @@ FROM agg
 
 
 def segment_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, passengers and rides per distance segment and hour, numbered in ranking order."""
     return plan.segment_hourly_metrics(_trips(spark, data_dir))
 
 
@@ -270,6 +286,7 @@ SELECT segment, hour, count_rides FROM r WHERE rn = 1
 
 
 def peak_hour_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickup hour with most rides for long trips and for short trips."""
     return plan.peak_hour_by_segment(_trips(spark, data_dir))
 
 
@@ -279,6 +296,7 @@ SELECT segment, payment_type, count(*) AS n_trips FROM seg WHERE payment_type IS
 
 
 def payment_counts_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per payment type within each distance segment."""
     return plan.payment_counts_by_segment(_trips(spark, data_dir))
 
 
@@ -290,6 +308,7 @@ SELECT segment, payment_type, n_trips FROM r WHERE rn = 1
 
 
 def top_payment_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent payment type for long trips and for short trips."""
     return plan.top_payment_by_segment(_trips(spark, data_dir))
 
 
@@ -300,6 +319,7 @@ SELECT segment, payment_type, n_trips, n_trips / sum(n_trips) OVER (PARTITION BY
 
 
 def payment_share_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment type's share of its distance segment's trips."""
     return plan.payment_share_by_segment(_trips(spark, data_dir))
 
 
@@ -313,6 +333,7 @@ FROM seg GROUP BY 1
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, rides, passengers, revenue and distance range of each distance segment."""
     return plan.segment_summary(_trips(spark, data_dir))
 
 
@@ -329,6 +350,7 @@ FROM v GROUP BY hour
 
 
 def fare_percentiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of the trip total per pickup hour."""
     return plan.fare_percentiles_by_hour(_trips(spark, data_dir))
 
 

@@ -108,6 +108,7 @@ USER_FACTS_SQL = _FACTS_CTE + f"SELECT {_FACT_COLS} FROM facts"
 
 
 def user_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted user message flattened to its 17-field fact."""
     return plan.user_facts(_records(spark, data_dir))
 
 
@@ -117,6 +118,7 @@ SELECT kafka_partition, kafka_offset, record_key, payload, reason FROM c WHERE r
 
 
 def rejected_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that cannot become a fact, with its payload and the first failed check."""
     return plan.rejected_user_records(_records(spark, data_dir))
 
 
@@ -141,6 +143,7 @@ FROM c WHERE reason IS NULL
 
 
 def fact_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outgoing message of each accepted record: its key and a 17-element JSON array."""
     return plan.fact_messages(_records(spark, data_dir))
 
 
@@ -153,6 +156,7 @@ SELECT {_FACT_COLS} FROM facts JOIN firsts USING (kafka_partition, kafka_offset)
 
 
 def dedup_user_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User facts with producer resends removed, keeping each message's first copy."""
     return plan.dedup_user_facts(_records(spark, data_dir))
 
 
@@ -163,6 +167,7 @@ WHERE message_key IS NULL OR message_key <> account_id
 
 
 def key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted messages whose key is missing or names another account than the payload."""
     return plan.key_mismatches(_records(spark, data_dir))
 
 
@@ -174,6 +179,7 @@ FROM facts GROUP BY ALL
 
 
 def plan_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and distinct accounts per producer day, renewal type and billing plan."""
     return plan.plan_mix_by_day(_records(spark, data_dir))
 
 
@@ -189,6 +195,7 @@ FROM m WHERE kafka_ts < max_earlier_ts - INTERVAL 1 HOUR
 
 
 def late_user_records(spark: SparkSession, data_dir: str, lag_seconds: int = 3600) -> DataFrame:
+    """Messages whose producer time lags more than an hour behind earlier ones of their partition."""
     return plan.late_user_records(_records(spark, data_dir), lag_seconds)
 
 
