@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tests.rows import purchases, touches
 from tidewater.plans import attribution as plan

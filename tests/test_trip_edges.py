@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from tests.rows import trips, zones
 from tidewater.operators.quantiles import rank_values
