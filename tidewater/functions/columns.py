@@ -73,7 +73,8 @@ def day_first_timestamp(text) -> Column:
     hh = F.regexp_extract(rest, CLOCK_TIME, 1).cast("int")
     mm = F.regexp_extract(rest, CLOCK_TIME, 2).cast("int")
     ss = F.regexp_extract(rest, CLOCK_TIME, 3).cast("int")
-    ok = part.rlike(DAY_FIRST_DATE) & rest.rlike(CLOCK_TIME)
+    # make_timestamp reads 60 seconds as the next minute; a written time stops at :59.
+    ok = part.rlike(DAY_FIRST_DATE) & rest.rlike(CLOCK_TIME) & (ss < 60)
     return F.when(ok, F.try_make_timestamp_ntz(y, m, d, hh, mm, ss))
 
 

@@ -31,7 +31,7 @@ WITH t0 AS (SELECT user_id, utm_source AS raw_source, regexp_replace(utm_date, '
             FROM t0),
      touches AS (SELECT user_id, regexp_replace(raw_source, '^\s+|\s+$', '', 'g') AS utm_source,
                         CAST(try_strptime(dp, '%d/%m/%Y') AS DATE) AS calendar_date,
-                        CASE WHEN regexp_full_match(rest, '[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                        CASE WHEN regexp_full_match(rest, '[0-9]{2}:[0-9]{2}:[0-5][0-9]')
                              THEN try_strptime(dp || ' ' || rest, '%d/%m/%Y %H:%M:%S') END AS touch_ts
                  FROM t1
                  WHERE regexp_full_match(dp, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
