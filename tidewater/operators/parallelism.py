@@ -15,7 +15,11 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients): keep the source's splits
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
