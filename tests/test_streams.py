@@ -111,3 +111,33 @@ def test_kafka_options_batch_fetches():
     assert opts["kafka.fetch.max.wait.ms"] == "120000"
     assert opts["maxTriggerDelay"] == "120s"
     assert opts["subscribe"] == "users"
+
+
+def test_running_counts_continue_after_a_restart(spark, small_dir):
+    src = os.path.join(small_dir, "user_records.parquet")
+    staging = tempfile.mkdtemp(prefix="counts-staging-")
+    landing = tempfile.mkdtemp(prefix="counts-landing-")
+    root = tempfile.mkdtemp(prefix="counts-out-")
+    files = _split_dump(src, staging, 4)
+    runners = {"rejects": job.run_reject_counts, "windows": job.run_message_counts_by_window,
+               "pairs": job.run_account_visitor_counts}
+
+    def run_all():
+        for name, runner in runners.items():
+            q = runner(file_user_records(spark, landing, max_files_per_trigger=1), os.path.join(root, name))
+            q.awaitTermination()
+            assert q.exception() is None
+
+    for f in files[:2]:
+        os.link(f, os.path.join(landing, os.path.basename(f)))
+    run_all()
+    for f in files[2:]:
+        os.link(f, os.path.join(landing, os.path.basename(f)))
+    run_all()
+
+    con = duck(small_dir)
+    assert_same(spark.read.parquet(os.path.join(root, "rejects", "result")), con, batch_jobs.REJECT_COUNTS_SQL)
+    assert_same(spark.read.parquet(os.path.join(root, "windows", "result")), con,
+                batch_jobs.MESSAGE_COUNTS_BY_WINDOW_SQL)
+    pairs = job.stored_pairs(spark, os.path.join(root, "pairs"))
+    assert_same(job.account_counts_from_pairs(pairs), con, batch_jobs.ACCOUNT_MESSAGE_COUNTS_SQL)
