@@ -34,6 +34,7 @@ CASES = [
     ("fare_percentiles_by_hour", jobs.FARE_PERCENTILES_BY_HOUR_SQL),
     ("taxi_questions", jobs.TAXI_QUESTIONS_SQL),
     ("trip_validation", jobs.TRIP_VALIDATION_SQL),
+    ("distance_two_means", jobs.DISTANCE_TWO_MEANS_SQL),
 ]
 
 

@@ -354,6 +354,33 @@ def fare_percentiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.fare_percentiles_by_hour(_trips(spark, data_dir))
 
 
+# Each recursion step is one round: assign with the current centers, compare with the
+# assignment of the round before, move the centers to their groups' means.
+DISTANCE_TWO_MEANS_SQL = """
+WITH RECURSIVE v AS (SELECT trip_distance AS x FROM taxi_trips WHERE trip_distance IS NOT NULL),
+it AS (
+  SELECT 0 AS r, min(x) AS cs, max(x) AS cl, CAST(NULL AS DOUBLE) AS us, CAST(NULL AS DOUBLE) AS ul,
+         CAST(0 AS BIGINT) AS ns, CAST(0 AS BIGINT) AS nl, false AS done
+  FROM v
+  UNION ALL
+  SELECT it.r + 1,
+         coalesce(avg(v.x) FILTER (WHERE abs(v.x - it.cs) <= abs(v.x - it.cl)), it.cs),
+         coalesce(avg(v.x) FILTER (WHERE abs(v.x - it.cs) > abs(v.x - it.cl)), it.cl),
+         it.cs, it.cl,
+         count(*) FILTER (WHERE abs(v.x - it.cs) <= abs(v.x - it.cl)),
+         count(*) FILTER (WHERE abs(v.x - it.cs) > abs(v.x - it.cl)),
+         count(*) FILTER (WHERE (abs(v.x - it.cs) <= abs(v.x - it.cl))
+                                IS DISTINCT FROM (abs(v.x - it.us) <= abs(v.x - it.ul))) = 0
+           OR it.r + 1 >= 100
+  FROM it, v WHERE NOT it.done
+  GROUP BY it.r, it.cs, it.cl, it.us, it.ul
+)
+SELECT cs AS short_center, cl AS long_center, (cs + cl) / 2 AS threshold, ns AS n_short, nl AS n_long,
+       CAST(r AS INTEGER) AS rounds
+FROM it WHERE done
+"""
+
+
 def distance_two_means(spark: SparkSession, data_dir: str, max_rounds: int = 100) -> DataFrame:
     """Two groups of trip distance found by iterated two-means, a data-driven threshold."""
     return two_means(_trips(spark, data_dir), "trip_distance", max_rounds)
