@@ -164,3 +164,11 @@ def test_time_decay_halves_weight_per_half_life(spark):
     got = {r.utm_source: r.credit for r in plan.time_decay_attribution(p, t).collect()}
     # A is a week old (weight 0.5); B has two same-day touches (weight 2): 50 splits 10 / 40.
     assert abs(got["A"] - 10.0) < 1e-9 and abs(got["B"] - 40.0) < 1e-9
+
+
+def test_sessions_continue_across_midnight(spark):
+    t = plan.touches_with_date(touches(spark, ("1/1/2020 23:50:00", 1, "A"), ("2/1/2020 00:10:00", 1, "B"),
+                                       ("2/1/2020 01:00:00", 1, "C"), ("2/1/2020 01:20:00", 1, "D"),
+                                       ("2/1/2020", 1, "E")))
+    got = sorted((r.utm_source, str(r.calendar_date)) for r in plan.session_starts(t).collect())
+    assert got == [("A", "2020-01-01"), ("C", "2020-01-02")]

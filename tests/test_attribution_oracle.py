@@ -26,6 +26,7 @@ CASES = [
     ("days_to_first_purchase", jobs.DAYS_TO_FIRST_PURCHASE_SQL),
     ("registrations_by_first_source", jobs.REGISTRATIONS_BY_FIRST_SOURCE_SQL),
     ("time_decay_attribution", jobs.TIME_DECAY_ATTRIBUTION_SQL),
+    ("sessions_by_source_day", jobs.SESSIONS_BY_SOURCE_DAY_SQL),
 ]
 
 

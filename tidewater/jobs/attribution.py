@@ -340,3 +340,18 @@ FROM w
 def time_decay_attribution(spark: SparkSession, data_dir: str, half_life_days: float = 7.0) -> DataFrame:
     """Each purchase split among earlier and same-day touches, recent touches weighing more."""
     return plan.time_decay_attribution(_purchases(spark, data_dir), _touches(spark, data_dir), half_life_days)
+
+
+SESSIONS_BY_SOURCE_DAY_SQL = _INPUTS_CTE + """
+, ordered AS (SELECT user_id, utm_source, calendar_date, touch_ts,
+                     lag(touch_ts) OVER (PARTITION BY user_id ORDER BY touch_ts, utm_source NULLS FIRST) AS prev_ts
+              FROM touches WHERE touch_ts IS NOT NULL)
+SELECT utm_source, calendar_date, count(*) AS n_sessions, count(DISTINCT user_id) AS n_users
+FROM ordered WHERE prev_ts IS NULL OR touch_ts > prev_ts + INTERVAL 30 MINUTE
+GROUP BY ALL
+"""
+
+
+def sessions_by_source_day(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visit sessions (30 minutes of inactivity end one) per source and day of their first touch."""
+    return plan.sessions_by_source_day(_touches(spark, data_dir), gap_minutes)

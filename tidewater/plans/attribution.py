@@ -354,3 +354,31 @@ def time_decay_attribution(purchases: DataFrame, touches: DataFrame, half_life_d
     return (paid.join(pairs, ["user_id", "purchase_date"], "inner")
             .select("purchase_id", "user_id", "utm_source", "calendar_date",
                     (F.col("amount").cast("double") * F.col("w") / F.col("w_sum")).alias("credit")))
+
+
+def session_starts(touches: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Touches (with a time) that open a session: the user's previous touch is more than
+    ``gap_minutes`` earlier, or there is none.
+
+    Touches are ordered only within each (user, day); a day's first touch looks back to the
+    last touch time of the user's previous touched day (one row per day), so a scripted
+    visitor is split by day instead of being ordered in one task.
+    """
+    timed = touches.where(F.col("touch_ts").isNotNull()).select("user_id", "utm_source", "calendar_date", "touch_ts")
+    in_day = Window.partitionBy("user_id", "calendar_date").orderBy(
+        F.col("touch_ts").asc(), F.col("utm_source").asc_nulls_first())
+    timed = timed.withColumn("prev_ts", F.lag("touch_ts").over(in_day))
+    days = timed.groupBy("user_id", "calendar_date").agg(F.max("touch_ts").alias("day_last"))
+    days = days.withColumn("prev_day_last", F.lag("day_last").over(
+        Window.partitionBy("user_id").orderBy("calendar_date"))).drop("day_last")
+    timed = timed.join(days, ["user_id", "calendar_date"], "left")
+    previous = F.coalesce(F.col("prev_ts"), F.col("prev_day_last"))
+    gap = F.make_dt_interval(mins=F.lit(int(gap_minutes)))
+    return (timed.where(previous.isNull() | (F.col("touch_ts") > previous + gap))
+            .select("user_id", "utm_source", "calendar_date", "touch_ts"))
+
+
+def sessions_by_source_day(touches: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions and distinct users per source and day of the session's first touch."""
+    return (session_starts(touches, gap_minutes).groupBy("utm_source", "calendar_date")
+            .agg(F.count(F.lit(1)).alias("n_sessions"), F.countDistinct("user_id").alias("n_users")))
