@@ -17,6 +17,7 @@ CASES = [
     ("trips_with_zones", jobs.TRIPS_WITH_ZONES_SQL),
     ("trips_from_zone", jobs.TRIPS_FROM_ZONE_SQL),
     ("hourly_metrics", jobs.HOURLY_METRICS_SQL),
+    ("borough_hourly_metrics", jobs.BOROUGH_HOURLY_METRICS_SQL),
     ("peak_hour", jobs.PEAK_HOUR_SQL),
     ("hourly_metrics_by_day", jobs.HOURLY_METRICS_BY_DAY_SQL),
     ("peak_hour_by_zone", jobs.PEAK_HOUR_BY_ZONE_SQL),

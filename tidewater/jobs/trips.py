@@ -147,6 +147,21 @@ def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.hourly_metrics(_trips(spark, data_dir))
 
 
+BOROUGH_HOURLY_METRICS_SQL = f"""
+SELECT z.borough AS pickup_borough, strftime(t.pickup_ts, '%H') AS hour, count(*) AS n_trips,
+       CAST(sum(t.total_amount) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum(t.passenger_count) AS BIGINT) AS sum_passengers,
+       count(t.passenger_count) AS count_rides
+FROM taxi_trips t LEFT JOIN taxi_zones z ON z.location_id = t.pu_location_id
+GROUP BY 1, 2
+"""
+
+
+def borough_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, passengers and rides per pickup borough and hour of day."""
+    return plan.borough_hourly_metrics(_trips(spark, data_dir), _zones(spark, data_dir))
+
+
 PEAK_HOUR_SQL = f"""
 WITH h AS (SELECT strftime(pickup_ts, '%H') AS hour, count(passenger_count) AS count_rides
            FROM taxi_trips GROUP BY 1)

@@ -114,6 +114,15 @@ def trips_from_zone(trips: DataFrame, location_id) -> DataFrame:
 
 # ---------------------------------------------------------------- hours
 
+def borough_hourly_metrics(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, revenue, passengers and rides per pickup borough and hour (NULL borough for
+    unknown zone ids). The zone table is joined by id; the planner broadcasts it when its
+    size allows."""
+    boroughs = zones.select(F.col("location_id").alias("pu_location_id"), F.col("borough").alias("pickup_borough"))
+    return (with_hour(trips.join(boroughs, "pu_location_id", "left"))
+            .groupBy("pickup_borough", "hour").agg(F.count(F.lit(1)).alias("n_trips"), *_metrics()))
+
+
 def hourly_metrics(trips: DataFrame) -> DataFrame:
     """Revenue, passengers and rides per pickup hour of day, pooled over all dates."""
     return with_hour(trips).groupBy("hour").agg(*_metrics())
