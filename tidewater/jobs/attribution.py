@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans import attribution as plan
+from tidewater.plans import attribution_models as models
 from tidewater.session import job_dir, table_path
 from tidewater.sources.sinks import export_csv, replace_table, write_quarantine
 from tidewater.sources.tables import read_purchases, read_touches, read_users
@@ -317,14 +318,12 @@ def registrations_by_first_source(spark: SparkSession, data_dir: str) -> DataFra
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit per source by the drop in conversion probability when it is removed from paths."""
-    from tidewater.plans.attribution_models import markov_attribution as model
-    return model(_purchases(spark, data_dir), _touches(spark, data_dir))
+    return models.markov_attribution(_purchases(spark, data_dir), _touches(spark, data_dir))
 
 
 def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit per source learned by logistic regression on touch paths."""
-    from tidewater.plans.attribution_models import data_driven_attribution as model
-    return model(_purchases(spark, data_dir), _touches(spark, data_dir))
+    return models.data_driven_attribution(_purchases(spark, data_dir), _touches(spark, data_dir))
 
 
 TIME_DECAY_ATTRIBUTION_SQL = _INPUTS_CTE + """
