@@ -141,3 +141,20 @@ def test_running_counts_continue_after_a_restart(spark, small_dir):
                 batch_jobs.MESSAGE_COUNTS_BY_WINDOW_SQL)
     pairs = job.stored_pairs(spark, os.path.join(root, "pairs"))
     assert_same(job.account_counts_from_pairs(pairs), con, batch_jobs.ACCOUNT_MESSAGE_COUNTS_SQL)
+
+
+def test_running_counts_on_the_rocksdb_state_store(spark, small_dir):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        root = tempfile.mkdtemp(prefix="rocksdb-")
+        records = file_user_records(spark, small_dir, "user_records.parquet")
+        for name, runner in [("pairs", job.run_account_visitor_counts), ("days", job.run_distinct_accounts_by_day)]:
+            q = runner(records, os.path.join(root, name))
+            q.awaitTermination()
+            assert q.exception() is None
+    finally:
+        spark.conf.set(key, before)
+    pairs = job.stored_pairs(spark, os.path.join(root, "pairs"))
+    assert_same(job.account_counts_from_pairs(pairs), duck(small_dir), batch_jobs.ACCOUNT_MESSAGE_COUNTS_SQL)
