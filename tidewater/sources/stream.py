@@ -59,6 +59,23 @@ def file_user_records(spark: SparkSession, folder: str, file_glob: str = "*.parq
     return reader.parquet(folder)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the path's own file system (HDFS, S3, local)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, **limits) -> DataFrame:
+    """Stream the dump table ``name`` of a folder of tables, whether it is stored as one file
+    (``name.parquet``) or as a folder of part files; new files are picked up as they land."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return file_user_records(spark, path, **limits)
+    return file_user_records(spark, data_dir, f"{name}.parquet", **limits)
+
+
 def publish_kafka(df: DataFrame, bootstrap_servers: str, topic: str = "fact_users") -> None:
     """Write (key, value) rows to a Kafka topic from a batch (at-least-once on replay)."""
     (df.selectExpr("fact_key AS key", "fact_value AS value").write.format("kafka")
