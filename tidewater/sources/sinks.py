@@ -14,6 +14,10 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     With ``name``, the table is also (re)registered in the session catalog under that name,
     dropping an earlier definition, so SQL can query it.
     """
+    if partition_by:
+        # Gather each partition value's rows before writing, so a task does not write a small
+        # file for every value; adaptive execution splits a value that holds too many rows.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
