@@ -20,9 +20,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white-space characters trimmed from text fields: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def hour_of_day(ts) -> Column:
@@ -44,6 +49,13 @@ def percent_label(p) -> Column:
     return F.concat(F.format_string("%.1f", _col(p) * F.lit(100.0)), F.lit("%"))
 
 
+def _date_parts(part: Column) -> tuple[Column, Column, Column, Column]:
+    """(valid shape, day, month, year) of a day/month/year text; one pattern test, then a split."""
+    pieces = F.split(part, "/")
+    # get and try_cast give NULL instead of failing on texts of another shape.
+    return (part.rlike(DAY_FIRST_DATE), *[F.get(pieces, i).try_cast("int") for i in range(3)])
+
+
 def day_first_date(text, allow_time: bool = True) -> Column:
     """Date from text like ``7/1/2020`` or `` 31/3/2020 17:56:53``; NULL unless it is valid.
 
@@ -53,12 +65,8 @@ def day_first_date(text, allow_time: bool = True) -> Column:
     """
     t = strip_ws(text)
     part = F.substring_index(t, " ", 1) if allow_time else t
-    d = F.regexp_extract(part, DAY_FIRST_DATE, 1)
-    m = F.regexp_extract(part, DAY_FIRST_DATE, 2)
-    y = F.regexp_extract(part, DAY_FIRST_DATE, 3)
-    ok = part.rlike(DAY_FIRST_DATE)
-    ts = F.try_make_timestamp_ntz(y.cast("int"), m.cast("int"), d.cast("int"),
-                                  F.lit(0), F.lit(0), F.lit(0))
+    ok, d, m, y = _date_parts(part)
+    ts = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))
     return F.when(ok, ts.cast("date"))
 
 
@@ -67,14 +75,11 @@ def day_first_timestamp(text) -> Column:
     t = strip_ws(text)
     part = F.substring_index(t, " ", 1)
     rest = strip_ws(F.substring(t, F.length(part) + 2, 1 << 30))
-    d = F.regexp_extract(part, DAY_FIRST_DATE, 1).cast("int")
-    m = F.regexp_extract(part, DAY_FIRST_DATE, 2).cast("int")
-    y = F.regexp_extract(part, DAY_FIRST_DATE, 3).cast("int")
-    hh = F.regexp_extract(rest, CLOCK_TIME, 1).cast("int")
-    mm = F.regexp_extract(rest, CLOCK_TIME, 2).cast("int")
-    ss = F.regexp_extract(rest, CLOCK_TIME, 3).cast("int")
+    ok_date, d, m, y = _date_parts(part)
+    clock = F.split(rest, ":")
+    hh, mm, ss = [F.get(clock, i).try_cast("int") for i in range(3)]
     # make_timestamp reads 60 seconds as the next minute; a written time stops at :59.
-    ok = part.rlike(DAY_FIRST_DATE) & rest.rlike(CLOCK_TIME) & (ss < 60)
+    ok = ok_date & rest.rlike(CLOCK_TIME) & (ss < 60)
     return F.when(ok, F.try_make_timestamp_ntz(y, m, d, hh, mm, ss))
 
 
