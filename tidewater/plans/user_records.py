@@ -21,17 +21,20 @@ FACT_COLUMNS = MESSAGE_ID + ["message_key"] + FACT_NAMES
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Parse every message once: adds ``payload``, the parsed ``__v`` and ``reason`` (NULL if accepted).
+    """Parse every message once: adds ``payload``, the parsed ``__v``, each field the checks
+    and facts read (see ``extracted_fields``), and ``reason`` (NULL if accepted).
 
-    The decoded row comes out of a one-element generator. Spark pushes filters through plain
+    The parsed row comes out of a one-element generator. Spark pushes filters through plain
     projections by substituting their expressions, which would repeat the JSON parse in every
     field a later filter or projection reads; it cannot push them below a generator, so each
-    payload is parsed exactly once.
+    payload is parsed exactly once. Field extraction stays an ordinary projection above it.
     """
     payload, parsed = parse_payload("record_value")
     base = spread_for_cpu(records).withColumn("payload", payload).withColumn("__v", parsed)
-    row = F.struct(*[F.col(c) for c in base.columns], *extracted_fields("__v"))
-    return base.select(F.inline(F.array(row))).withColumn("reason", reject_reason("record_value", "__v"))
+    row = F.struct(*[F.col(c) for c in base.columns])
+    parsed_once = base.select(F.inline(F.array(row)))
+    return (parsed_once.select("*", *extracted_fields("__v"))
+            .withColumn("reason", reject_reason("record_value", "__v")))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
