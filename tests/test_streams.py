@@ -65,12 +65,12 @@ def test_fact_stream_resumes_without_loss_or_repeat(spark, small_dir):
     assert got.count() == want.count()
     assert _rows(got, plan.FACT_COLUMNS) == _rows(want, plan.FACT_COLUMNS)
 
-    rejects = spark.read.parquet(os.path.join(out, "quarantine")).drop("batch_id")
+    rejects = job.stored_rejects(spark, out)
     assert _rows(rejects, ["kafka_partition", "kafka_offset", "reason"]) == _rows(
         plan.rejected_user_records(records), ["kafka_partition", "kafka_offset", "reason"])
     assert got.count() + rejects.count() == records.count()
 
-    messages = spark.read.parquet(os.path.join(out, "messages")).drop("batch_id")
+    messages = job.stored_messages(spark, out)
     assert _rows(messages, ["kafka_partition", "kafka_offset", "fact_value"]) == _rows(
         plan.fact_messages(records), ["kafka_partition", "kafka_offset", "fact_value"])
 

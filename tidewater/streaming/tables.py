@@ -24,19 +24,12 @@ from tidewater.operators.ranking import top_per_group
 COMPACT_EVERY = 20
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Store one micro-batch's rows at ``root/batch_id=N``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-
-
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """All stored micro-batches of ``root`` as one table (empty when nothing was written)."""
-    try:
-        return spark.read.parquet(root).drop("batch_id")
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/batch_id={batch_id}")
 
 
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
