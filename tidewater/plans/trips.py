@@ -14,6 +14,7 @@ from tidewater.functions.columns import hour_label, hour_of_day, percent_label
 from tidewater.operators.quantiles import rank_value, rank_values
 from tidewater.operators.ranking import positions, top_per_group, top_rows
 
+# The location column each role of a trip reads.
 ROLE_COLUMNS = {"pickup": "pu_location_id", "dropoff": "do_location_id"}
 DEFAULT_P = 0.9
 # The 26 upper percentiles, 82% to 99.5% in steps of 0.7%, that justify the threshold.
@@ -35,8 +36,8 @@ def _metrics() -> list[Column]:
 
 def role_rows(trips: DataFrame) -> DataFrame:
     """Each trip once per role: (role, location_id, passenger_count), from one scan."""
-    pairs = F.array(F.struct(F.lit("pickup").alias("role"), F.col("pu_location_id").alias("location_id")),
-                    F.struct(F.lit("dropoff").alias("role"), F.col("do_location_id").alias("location_id")))
+    pairs = F.array(*[F.struct(F.lit(role).alias("role"), F.col(column).alias("location_id"))
+                      for role, column in ROLE_COLUMNS.items()])
     return (trips.select(F.explode(pairs).alias("r"), "passenger_count")
             .select("r.role", "r.location_id", "passenger_count"))
 
