@@ -7,7 +7,7 @@ import random
 import re
 import struct
 
-from tidewater.functions.records import ATTRIBUTE_KEYS, REQUIRED_FIELDS
+from tidewater.functions.records import ATTRIBUTE_KEYS, REASONS, REQUIRED_FIELDS
 from tidewater.plans import user_records as plan
 from tidewater.sources.tables import USER_RECORD_SCHEMA
 
@@ -118,6 +118,7 @@ def test_generated_messages(spark):
     reasons = {r.kafka_offset: r.reason for r in plan.rejected_user_records(records).collect()}
     facts = {r.kafka_offset: r for r in plan.user_facts(records).collect()}
     assert len(reasons) + len(facts) == len(payloads)
+    assert set(reasons.values()) == set(REASONS)
     for i, raw in enumerate(payloads):
         want = expected_reason(raw)
         assert reasons.get(i) == want, (raw, reasons.get(i), want)

@@ -25,6 +25,7 @@ BOOL_ATTRIBUTES = {"is_safari", "is_windows"}
 BOOL_FIELDS = ["billing_plan_category", "is_mobile"]
 STRING_FIELDS = ["billing_plan_renewal_type", "rule_key", "user_id", "visitor_id"]
 
+# Reject reasons, in the order the checks run.
 REASONS = ["null_value", "malformed_json", "missing_field", "wrong_type"]
 
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
