@@ -158,3 +158,17 @@ def test_running_counts_on_the_rocksdb_state_store(spark, small_dir):
         spark.conf.set(key, before)
     pairs = job.stored_pairs(spark, os.path.join(root, "pairs"))
     assert_same(job.account_counts_from_pairs(pairs), duck(small_dir), batch_jobs.ACCOUNT_MESSAGE_COUNTS_SQL)
+
+
+def test_kafka_columns_become_user_records(spark):
+    import datetime as dt
+
+    from tidewater.sources.stream import from_kafka_columns
+    from tidewater.sources.tables import USER_RECORD_SCHEMA
+    raw = spark.createDataFrame(
+        [(b"\x00" * 7 + b"\x07", b'{"a":1}', "users", 3, 42, dt.datetime(2021, 6, 1, 12, 0), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    out = from_kafka_columns(raw)
+    assert out.schema == USER_RECORD_SCHEMA
+    row = out.collect()[0]
+    assert (row.kafka_partition, row.kafka_offset, row.kafka_ts) == (3, 42, dt.datetime(2021, 6, 1, 12, 0))

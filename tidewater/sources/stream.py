@@ -37,8 +37,13 @@ def kafka_source_options(bootstrap_servers: str, topic: str = "users", min_fetch
 
 
 def kafka_user_records(spark: SparkSession, options: dict) -> DataFrame:
-    """Subscribe to the user topic; rename Kafka's columns to the user-record schema."""
-    raw = spark.readStream.format("kafka").options(**options).load()
+    """Subscribe to the user topic, with Kafka's columns renamed to the user-record schema."""
+    return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
+
+
+def from_kafka_columns(raw: DataFrame) -> DataFrame:
+    """Kafka's record columns (key, value, topic, partition, offset, timestamp, timestampType)
+    as the user-record schema; the producer time is kept as wall-clock time."""
     return raw.select(F.col("key").alias("record_key"), F.col("value").alias("record_value"), "topic",
                       F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
                       F.col("timestamp").cast("timestamp_ntz").alias("kafka_ts"),
