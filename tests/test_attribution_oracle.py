@@ -27,6 +27,7 @@ CASES = [
     ("registrations_by_first_source", jobs.REGISTRATIONS_BY_FIRST_SOURCE_SQL),
     ("time_decay_attribution", jobs.TIME_DECAY_ATTRIBUTION_SQL),
     ("sessions_by_source_day", jobs.SESSIONS_BY_SOURCE_DAY_SQL),
+    ("campaign_credits", jobs.CAMPAIGN_CREDITS_SQL),
 ]
 
 

@@ -354,3 +354,16 @@ GROUP BY ALL
 def sessions_by_source_day(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Visit sessions (30 minutes of inactivity end one) per source and day of their first touch."""
     return plan.sessions_by_source_day(_touches(spark, data_dir), gap_minutes)
+
+
+CAMPAIGN_CREDITS_SQL = _INPUTS_CTE + """
+SELECT CASE WHEN instr(utm_source, '?cmp=') > 0 THEN split_part(utm_source, '?cmp=', 1) ELSE utm_source END AS source,
+       CASE WHEN instr(utm_source, '?cmp=') > 0 THEN substr(utm_source, instr(utm_source, '?cmp=') + 5) END AS campaign,
+       sum(credit) AS total_credit, count(DISTINCT purchase_id) AS n_purchases
+FROM credits GROUP BY 1, 2
+"""
+
+
+def campaign_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited revenue and purchases per source, with campaign tags reported apart."""
+    return plan.campaign_credits(_credits(spark, data_dir))

@@ -382,3 +382,20 @@ def sessions_by_source_day(touches: DataFrame, gap_minutes: int = 30) -> DataFra
     """Sessions and distinct users per source and day of the session's first touch."""
     return (session_starts(touches, gap_minutes).groupBy("utm_source", "calendar_date")
             .agg(F.count(F.lit(1)).alias("n_sessions"), F.countDistinct("user_id").alias("n_users")))
+
+
+def campaign_credits(credits: DataFrame) -> DataFrame:
+    """Credited revenue and purchases per source and campaign.
+
+    A source written ``Name?cmp=campaign`` is reported as source ``Name`` with that campaign;
+    other sources have a NULL campaign. Case is kept, as everywhere else.
+    """
+    source = F.col("utm_source")
+    has_campaign = F.instr(source, "?cmp=") > 0
+    split = credits.select(
+        F.when(has_campaign, F.substring_index(source, "?cmp=", 1)).otherwise(source).alias("source"),
+        F.when(has_campaign, F.expr("substr(utm_source, instr(utm_source, '?cmp=') + 5)")).alias("campaign"),
+        "purchase_id", "credit")
+    return split.groupBy("source", "campaign").agg(
+        _exact_sum("credit").cast("double").alias("total_credit"),
+        F.countDistinct("purchase_id").alias("n_purchases"))
