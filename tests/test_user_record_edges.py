@@ -111,3 +111,13 @@ def test_late_messages_use_blocks_across_boundaries(spark):
     recs = spark.createDataFrame(rows, USER_RECORD_SCHEMA)
     got = {r.kafka_offset: r.lag_seconds for r in plan.late_user_records(recs, 3600, block=2).collect()}
     assert got == {3: 4980, 6: 7271}
+
+
+def test_status_changes_stitch_blocks(spark):
+    statuses = ["active", "active", "past_due", None, None, "active", "active"]
+    docs = [json.loads(json.dumps(GOOD)) for _ in statuses]
+    for d, st in zip(docs, statuses):
+        d["attributes"]["account_status"] = st
+    got = sorted(((r.old_status, r.new_status, r.n_changes)
+                  for r in plan.account_status_changes(_records(spark, docs), block=2).collect()), key=repr)
+    assert got == sorted([("active", "past_due", 1), ("past_due", None, 1), (None, "active", 1)], key=repr)

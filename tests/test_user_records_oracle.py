@@ -17,6 +17,7 @@ CASES = [
     ("dedup_user_facts", jobs.DEDUP_USER_FACTS_SQL),
     ("key_mismatches", jobs.KEY_MISMATCHES_SQL),
     ("plan_mix_by_day", jobs.PLAN_MIX_BY_DAY_SQL),
+    ("account_status_changes", jobs.ACCOUNT_STATUS_CHANGES_SQL),
     ("late_user_records", jobs.LATE_USER_RECORDS_SQL),
 ]
 
@@ -55,3 +56,10 @@ def test_fact_messages_are_17_element_arrays(spark, small_dir):
         assert arr[10] == f.billing_plan_category and arr[11] == f.billing_plan_id
         assert arr[16] == f.visitor_id
         assert arr[15] == ("" if f.variables_plugin_variable == "" else f.variables_plugin_variable)
+
+
+@pytest.mark.parametrize("scale", scale_dirs("sf0.01", "odd"))
+def test_status_changes_across_small_blocks(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    df = plan.account_status_changes(jobs._records(spark, data_dir), block=7)
+    assert_same(df, duck(data_dir), jobs.ACCOUNT_STATUS_CHANGES_SQL)

@@ -241,3 +241,20 @@ def facts_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejects_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.decode(_records(spark, data_dir)).where(F.col("reason").isNotNull()).select(
         *plan.MESSAGE_ID, "reason", "kafka_ts")
+
+
+ACCOUNT_STATUS_CHANGES_SQL = _FACTS_CTE + """
+, seq AS (SELECT account_id, kafka_ts, attributes_account_status AS status,
+                 lag(attributes_account_status) OVER w AS old_status,
+                 row_number() OVER w AS n
+          FROM facts WINDOW w AS (PARTITION BY account_id ORDER BY kafka_offset, kafka_partition))
+SELECT CAST(kafka_ts AS DATE) AS day, old_status, status AS new_status,
+       count(*) AS n_changes, count(DISTINCT account_id) AS n_accounts
+FROM seq WHERE n > 1 AND old_status IS DISTINCT FROM status
+GROUP BY 1, 2, 3
+"""
+
+
+def account_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and (old, new) status: messages that changed an account's status, and accounts."""
+    return plan.account_status_changes(_records(spark, data_dir))

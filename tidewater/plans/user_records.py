@@ -150,3 +150,33 @@ def late_user_records(records: DataFrame, lag_seconds: int = 3600, block: int =
     late = with_max.where(F.col("kafka_ts") < F.col("max_earlier_ts") - F.make_dt_interval(secs=F.lit(lag_seconds)))
     return late.select("kafka_partition", "kafka_offset", "kafka_ts", "max_earlier_ts",
                        F.timestamp_diff("SECOND", "kafka_ts", "max_earlier_ts").cast("long").alias("lag_seconds"))
+
+
+def account_status_changes(records: DataFrame, block: int = 100_000) -> DataFrame:
+    """Per producer day and (old, new) account status: how many accepted messages changed an
+    account's status from its previous message, and for how many accounts.
+
+    Messages are ordered by offset, then partition. They are compared inside blocks of
+    ``block`` offsets per account; a block's first message looks back to the last status of
+    the account's previous block (one small row per block), so an account that sends a large
+    share of all messages is split into blocks instead of being ordered in one task.
+    """
+    facts = accepted(decode(records)).select(
+        "account_id", *MESSAGE_ID, "kafka_ts", F.col("attributes_account_status").alias("status"),
+        F.floor(F.col("kafka_offset") / F.lit(block)).alias("__blk"))
+    order = [F.col("kafka_offset").asc(), F.col("kafka_partition").asc()]
+    inside = Window.partitionBy("account_id", "__blk").orderBy(*order)
+    facts = (facts.withColumn("__prev_in", F.lag("status").over(inside))
+             .withColumn("__first", F.row_number().over(inside) == 1))
+    last = facts.groupBy("account_id", "__blk").agg(
+        F.max(F.struct("kafka_offset", "kafka_partition", "status")).alias("__last"))
+    last = last.withColumn("__prev_blk", F.lag(F.col("__last.status")).over(
+        Window.partitionBy("account_id").orderBy("__blk"))).withColumn(
+        "__has_prev_blk", F.lag(F.lit(True)).over(Window.partitionBy("account_id").orderBy("__blk")))
+    joined = facts.join(last.select("account_id", "__blk", "__prev_blk", "__has_prev_blk"), ["account_id", "__blk"])
+    previous = F.when(F.col("__first"), F.col("__prev_blk")).otherwise(F.col("__prev_in"))
+    has_previous = ~F.col("__first") | F.coalesce(F.col("__has_prev_blk"), F.lit(False))
+    changes = joined.where(has_previous & ~previous.eqNullSafe(F.col("status")))
+    return (changes.groupBy(F.to_date("kafka_ts").alias("day"), previous.alias("old_status"),
+                            F.col("status").alias("new_status"))
+            .agg(F.count(F.lit(1)).alias("n_changes"), F.countDistinct("account_id").alias("n_accounts")))
