@@ -22,6 +22,8 @@ CASES = [
     ("hourly_metrics_by_day", jobs.HOURLY_METRICS_BY_DAY_SQL),
     ("peak_hour_by_zone", jobs.PEAK_HOUR_BY_ZONE_SQL),
     ("od_flows", jobs.OD_FLOWS_SQL),
+    ("revenue_components_by_hour", jobs.REVENUE_COMPONENTS_BY_HOUR_SQL),
+    ("trip_speed_outliers", jobs.TRIP_SPEED_OUTLIERS_SQL),
     ("distance_percentile", jobs.DISTANCE_PERCENTILE_SQL),
     ("distance_percentile_curve", jobs.DISTANCE_PERCENTILE_CURVE_SQL),
     ("distance_summary", jobs.DISTANCE_SUMMARY_SQL),

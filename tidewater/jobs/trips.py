@@ -213,6 +213,38 @@ def od_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.od_flows(_trips(spark, data_dir))
 
 
+REVENUE_COMPONENTS_BY_HOUR_SQL = """
+SELECT strftime(pickup_ts, '%H') AS hour, payment_type, count(*) AS n_trips,
+       CAST(sum(fare_amount) AS DECIMAL(22,2)) AS fare_amount, CAST(sum(extra) AS DECIMAL(22,2)) AS extra,
+       CAST(sum(mta_tax) AS DECIMAL(22,2)) AS mta_tax, CAST(sum(tip_amount) AS DECIMAL(22,2)) AS tip_amount,
+       CAST(sum(tolls_amount) AS DECIMAL(22,2)) AS tolls_amount,
+       CAST(sum(improvement_surcharge) AS DECIMAL(22,2)) AS improvement_surcharge,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_amount
+FROM taxi_trips GROUP BY 1, 2
+"""
+
+
+def revenue_components_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare, extra, tax, tip, tolls, surcharge and total sums per pickup hour and payment type."""
+    return plan.revenue_components_by_hour(_trips(spark, data_dir))
+
+
+TRIP_SPEED_OUTLIERS_SQL = """
+WITH t AS (SELECT pu_location_id, strftime(pickup_ts, '%H') AS hour, trip_distance,
+                  (epoch_us(dropoff_ts) - epoch_us(pickup_ts)) / 1000000.0 AS seconds
+           FROM taxi_trips)
+SELECT pu_location_id, hour, count(*) AS n_trips,
+       count(*) FILTER (WHERE seconds <= 0) AS n_non_positive_duration,
+       count(*) FILTER (WHERE seconds > 0 AND trip_distance / (seconds / 3600.0) > 100.0) AS n_too_fast
+FROM t GROUP BY 1, 2
+"""
+
+
+def trip_speed_outliers(spark: SparkSession, data_dir: str, max_mph: float = 100.0) -> DataFrame:
+    """Per pickup zone and hour: trips with a non-positive duration or an implausible speed."""
+    return plan.trip_speed_outliers(_trips(spark, data_dir), max_mph)
+
+
 # ------------------------------------------------------------------ distance
 
 # Non-NULL distances numbered in ascending order; the value at rank ceil(p * n).

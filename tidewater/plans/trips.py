@@ -166,6 +166,29 @@ def od_flows(trips: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("revenue"))
 
 
+MONEY_COLUMNS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+                 "total_amount"]
+
+
+def revenue_components_by_hour(trips: DataFrame) -> DataFrame:
+    """Trips and exact sums of every money column per pickup hour and payment type."""
+    return with_hour(trips).groupBy("hour", "payment_type").agg(
+        F.count(F.lit(1)).alias("n_trips"), *[F.sum(c).alias(c) for c in MONEY_COLUMNS])
+
+
+def trip_speed_outliers(trips: DataFrame, max_mph: float = 100.0) -> DataFrame:
+    """Per pickup zone and hour: trips, and those whose duration is zero or negative or whose
+    average speed (distance over duration) exceeds ``max_mph``."""
+    seconds = F.timestamp_diff("MICROSECOND", "pickup_ts", "dropoff_ts") / F.lit(1_000_000.0)
+    mph = F.col("trip_distance") / (seconds / F.lit(3600.0))
+    bad_time = seconds <= 0
+    too_fast = (seconds > 0) & (mph > F.lit(float(max_mph)))
+    return with_hour(trips).groupBy("pu_location_id", "hour").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.count_if(bad_time).alias("n_non_positive_duration"),
+        F.count_if(too_fast).alias("n_too_fast"))
+
+
 # ---------------------------------------------------------------- distance
 
 def distance_percentile(trips: DataFrame, p: float = DEFAULT_P) -> DataFrame:
