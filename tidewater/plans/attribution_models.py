@@ -163,7 +163,7 @@ def data_driven_attribution(purchases: DataFrame, touches: DataFrame, reg_param:
             .select(F.col("p.user_id").alias("user_id"), F.col("p.purchase_date").alias("purchase_date"), "d.state")
             .distinct())
     per_day = Window.partitionBy("user_id", "purchase_date")
-    weighted = (upto.join(F.broadcast(betas), "state", "left")
+    weighted = (upto.join(betas, "state", "left")
                 .withColumn("w", F.exp(F.coalesce("coefficient", F.lit(0.0))))
                 .withColumn("share", F.col("w") / F.sum("w").over(per_day)))
     credits = paid.join(weighted, ["user_id", "purchase_date"]).withColumn(
