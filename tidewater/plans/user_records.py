@@ -1,8 +1,9 @@
 """Keyed user messages: decode, reject, flatten to facts, encode outgoing messages, and the
 batch reports over them.
 
-Every function works the same on a batch DataFrame and on a streaming one, except where a
-window over offsets is needed (resends, lateness), which the streaming jobs handle with state.
+Decoding, checking and flattening work the same on a batch DataFrame and on a streaming one.
+The reports that order messages by offset (resends, lateness, status changes) are batch plans;
+the streaming jobs keep the equivalent state themselves.
 """
 
 from __future__ import annotations
