@@ -140,3 +140,22 @@ def test_hours_ignore_the_session_time_zone(spark):
         assert [r.hour for r in plan.hourly_metrics(df).collect()] == ["02"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_rank_values_inside_one_narrow_band(spark):
+    import math
+    rng = random.Random(13)
+    values = [1.0 + i * 1e-12 for i in range(3000)]          # one coarse and one middle bucket
+    x = 1.0
+    for _ in range(500):                                       # neighbours one unit in the last place apart
+        x = math.nextafter(x, 2.0)
+        values.append(x)
+    values += [rng.choice(values) for _ in range(1000)]      # repeats
+    rng.shuffle(values)
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    ps = [0.001, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = {r.position: r.value for r in rank_values(df, "v", ps).collect()}
+    ordered = sorted(values)
+    for i, p in enumerate(ps):
+        k = max(1, -(-len(ordered) * round(p * 1000) // 1000))
+        assert got[i] == ordered[k - 1], p
