@@ -360,19 +360,23 @@ def session_starts(touches: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Touches (with a time) that open a session: the user's previous touch is more than
     ``gap_minutes`` earlier, or there is none.
 
-    Touches are ordered only within each (user, day); a day's first touch looks back to the
-    last touch time of the user's previous touched day (one row per day), so a scripted
-    visitor is split by day instead of being ordered in one task.
+    Touches are ordered only within blocks of ``gap_minutes`` per user; a block's first touch
+    looks back to the last touch time of the user's previous touched block (one row per
+    block, so that window grows with the calendar, not with the rows). A scripted visitor
+    is thereby split into many small ordered groups instead of one.
     """
     timed = touches.where(F.col("touch_ts").isNotNull()).select("user_id", "utm_source", "calendar_date", "touch_ts")
-    in_day = Window.partitionBy("user_id", "calendar_date").orderBy(
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    timed = timed.withColumn("__blk", F.floor(F.timestamp_diff("MINUTE", epoch, F.col("touch_ts"))
+                                               / F.lit(int(gap_minutes))))
+    in_block = Window.partitionBy("user_id", "__blk").orderBy(
         F.col("touch_ts").asc(), F.col("utm_source").asc_nulls_first())
-    timed = timed.withColumn("prev_ts", F.lag("touch_ts").over(in_day))
-    days = timed.groupBy("user_id", "calendar_date").agg(F.max("touch_ts").alias("day_last"))
-    days = days.withColumn("prev_day_last", F.lag("day_last").over(
-        Window.partitionBy("user_id").orderBy("calendar_date"))).drop("day_last")
-    timed = timed.join(days, ["user_id", "calendar_date"], "left")
-    previous = F.coalesce(F.col("prev_ts"), F.col("prev_day_last"))
+    timed = timed.withColumn("prev_ts", F.lag("touch_ts").over(in_block))
+    blocks = timed.groupBy("user_id", "__blk").agg(F.max("touch_ts").alias("blk_last"))
+    blocks = blocks.withColumn("prev_blk_last", F.lag("blk_last").over(
+        Window.partitionBy("user_id").orderBy("__blk"))).drop("blk_last")
+    timed = timed.join(blocks, ["user_id", "__blk"], "left")
+    previous = F.coalesce(F.col("prev_ts"), F.col("prev_blk_last"))
     gap = F.make_dt_interval(mins=F.lit(int(gap_minutes)))
     return (timed.where(previous.isNull() | (F.col("touch_ts") > previous + gap))
             .select("user_id", "utm_source", "calendar_date", "touch_ts"))

@@ -34,29 +34,33 @@ def path_touches(purchases: DataFrame, touches: DataFrame) -> DataFrame:
 def transition_counts(paths: DataFrame) -> DataFrame:
     """Counts of (from_state, to_state) over all paths, including start and end states.
 
-    Consecutive touches are paired inside each (user, day), and across days through each
-    day's first and last touch, so a scripted visitor's path is split by day rather than
-    ordered in one task.
+    Consecutive touches are paired inside blocks of one hour per user (touches without a
+    time form a block after the day's last hour, as they come last in their day), and across
+    blocks through each block's first and last touch (one row per block). A scripted
+    visitor's path is thus ordered in many small pieces, never in one task.
     """
+    hour = F.hour("touch_ts")
+    paths = paths.withColumn("__blk", F.datediff("calendar_date", F.lit("1970-01-01").cast("date")) * F.lit(100)
+                             + F.coalesce(hour, F.lit(99)))
     order = [F.col("touch_ts").asc_nulls_last(), F.col("state").asc()]
-    in_day = Window.partitionBy("user_id", "calendar_date").orderBy(*order)
-    within = (paths.withColumn("to_state", F.lead("state").over(in_day))
+    in_block = Window.partitionBy("user_id", "__blk").orderBy(*order)
+    within = (paths.withColumn("to_state", F.lead("state").over(in_block))
               .where(F.col("to_state").isNotNull())
               .select(F.col("state").alias("from_state"), "to_state"))
-    first = top_per_group(paths, ["user_id", "calendar_date"], order).select(
-        "user_id", "calendar_date", F.col("state").alias("first_state"), "converted")
-    last = top_per_group(paths, ["user_id", "calendar_date"],
+    first = top_per_group(paths, ["user_id", "__blk"], order).select(
+        "user_id", "__blk", F.col("state").alias("first_state"), "converted")
+    last = top_per_group(paths, ["user_id", "__blk"],
                          [F.col("touch_ts").desc_nulls_first(), F.col("state").desc()]).select(
-        "user_id", "calendar_date", F.col("state").alias("last_state"))
-    days = first.join(last, ["user_id", "calendar_date"])
-    by_day = Window.partitionBy("user_id").orderBy("calendar_date")
-    days = (days.withColumn("next_first", F.lead("first_state").over(by_day))
-            .withColumn("prev_day", F.lag("calendar_date").over(by_day)))
-    across = days.where(F.col("next_first").isNotNull()).select(
+        "user_id", "__blk", F.col("state").alias("last_state"))
+    blocks = first.join(last, ["user_id", "__blk"])
+    by_block = Window.partitionBy("user_id").orderBy("__blk")
+    blocks = (blocks.withColumn("next_first", F.lead("first_state").over(by_block))
+              .withColumn("prev_blk", F.lag("__blk").over(by_block)))
+    across = blocks.where(F.col("next_first").isNotNull()).select(
         F.col("last_state").alias("from_state"), F.col("next_first").alias("to_state"))
-    starts = days.where(F.col("prev_day").isNull()).select(
+    starts = blocks.where(F.col("prev_blk").isNull()).select(
         F.lit(START).alias("from_state"), F.col("first_state").alias("to_state"))
-    ends = days.where(F.col("next_first").isNull()).select(
+    ends = blocks.where(F.col("next_first").isNull()).select(
         F.col("last_state").alias("from_state"),
         F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL)).alias("to_state"))
     return (within.unionByName(across).unionByName(starts).unionByName(ends)
