@@ -82,8 +82,8 @@ def test_trip_validation_counts_and_quarantine(spark):
     assert got["unknown_zone"] == 1 and got["negative_total"] == 1 and got["null_passenger_count"] == 1
     assert got["pickup_outside_span"] == 0 and got["dropoff_before_pickup"] == 1
     q = quarantine.collect()
-    assert sum("repeated_row" in r.failed_checks for r in q) == 2
-    assert any(set(r.failed_checks) == {"unknown_zone", "negative_total"} for r in q)
+    assert sum(r.n_rows for r in q if "repeated_row" in r.failed_checks) == 2
+    assert any(set(r.failed_checks) == {"unknown_zone", "negative_total"} and r.n_rows == 1 for r in q)
 
 
 def test_rank_values_match_sorting(spark):

@@ -101,15 +101,17 @@ def earlier_source_days(purchases: DataFrame, days: DataFrame) -> DataFrame:
     return pairs.withColumn("n_earlier", F.sum("n_touches").over(Window.partitionBy("user_id", "purchase_date")))
 
 
-def _repeat_per_touch(df: DataFrame, distinct: bool) -> DataFrame:
-    """Keep one row per source-day, or (``distinct=False``) one per contributing touch row."""
-    if distinct:
-        return df
-    return df.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("n_touches").cast("int")))).drop("__copy")
+def _per_touch_row(credits: DataFrame, touches: DataFrame) -> DataFrame:
+    """One credit row per contributing touch row: join the source-day credits back to the
+    touch rows of that user, day and source (an equi-join, so a hot key is split by adaptive
+    execution instead of being expanded inside one task)."""
+    rows = touches.select(F.col("user_id").alias("__u"), F.col("calendar_date").alias("__d"),
+                          F.col("utm_source").alias("__s"))
+    cond = ((credits["user_id"] == rows["__u"]) & (credits["calendar_date"] == rows["__d"])
+            & credits["utm_source"].eqNullSafe(rows["__s"]))
+    return credits.join(rows, cond, "inner").drop("__u", "__d", "__s")
 
 
-# ---------------------------------------------------------------- credits
-
 def credit_pairs(paid: DataFrame, days: DataFrame) -> DataFrame:
     """For each (user, purchase day): every source-day on or before it, with ``kind``
     (``closing`` on the purchase day, ``assist`` before it) and ``n_earlier``, the number of
@@ -138,11 +140,12 @@ def attribution_credits(purchases: DataFrame, touches: DataFrame, share: float =
     """
     paid = purchases.where(F.col("amount").isNotNull())
     pairs = credit_pairs(paid, touch_days(touches))
-    joined = _repeat_per_touch(paid.join(pairs, ["user_id", "purchase_date"], "inner"), distinct)
+    joined = paid.join(pairs, ["user_id", "purchase_date"], "inner")
     amount = F.col("amount").cast("double")
     credit = F.when(F.col("kind") == "closing", amount * F.lit(float(share))).otherwise(
         amount * F.lit(1.0 - float(share)) / F.col("n_earlier"))
-    return joined.select("purchase_id", "user_id", "utm_source", "calendar_date", "kind", credit.alias("credit"))
+    credits = joined.select("purchase_id", "user_id", "utm_source", "calendar_date", "kind", credit.alias("credit"))
+    return credits if distinct else _per_touch_row(credits, touches)
 
 
 def closing_credits(purchases: DataFrame, touches: DataFrame, share: float = DEFAULT_SHARE,

@@ -357,7 +357,8 @@ def trip_validation(trips: DataFrame, zones: DataFrame, span_start: str = "2018-
     """(rows failing each check, failing rows with the names of the checks they fail).
 
     A row present k times adds k - 1 to ``repeated_row``; ``rows`` counts all rows. Every
-    check appears, with 0 when nothing fails.
+    check appears, with 0 when nothing fails. The quarantine holds each failing row once per
+    set of failed checks, with ``n_rows``, the number of identical rows it stands for.
     """
     checked = trip_checks(trips, zones, span_start, span_end)
     row_checks = [c for c in CHECKS if c != "repeated_row"]
@@ -370,11 +371,15 @@ def trip_validation(trips: DataFrame, zones: DataFrame, span_start: str = "2018-
         F.struct(F.lit(n).alias("check"), F.coalesce(F.col(n), F.lit(0)).cast("long").alias("n_rows"))
         for n in names])).alias("c")).select("c.*")
 
+    # Identical rows are stored once with their count, never expanded: a group of copies
+    # can be a large share of the table.
     failed_names = F.filter(F.array(*[F.when(F.col(f"_f_{c}"), F.lit(c)) for c in row_checks]),
                             lambda x: x.isNotNull())
-    copies = checked.where(F.exists(failed_names, lambda x: F.lit(True)) | (F.col("copies") > 1))
-    copies = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    failed = F.when(F.col("_copy") > 1, F.concat(F.array(F.lit("repeated_row")), failed_names)).otherwise(failed_names)
-    quarantine = (copies.withColumn("failed_checks", failed).where(F.size("failed_checks") > 0)
-                  .select(*trips.columns, "failed_checks"))
+    checked = checked.withColumn("_failed", failed_names)
+    first_copy = checked.where(F.size("_failed") > 0).select(
+        *trips.columns, F.col("_failed").alias("failed_checks"), F.lit(1).cast("long").alias("n_rows"))
+    later_copies = checked.where(F.col("copies") > 1).select(
+        *trips.columns, F.concat(F.array(F.lit("repeated_row")), F.col("_failed")).alias("failed_checks"),
+        (F.col("copies") - 1).alias("n_rows"))
+    quarantine = first_copy.unionByName(later_copies)
     return counts, quarantine
