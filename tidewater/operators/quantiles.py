@@ -4,13 +4,13 @@ A quantile sketch merged in a single reducer does not survive a billion-row scan
 error bound, and an exact sort puts every value through one ordered window. Instead:
 
 1. count each distinct value (map-side combined, shuffled by value across all reducers);
-2. give each distinct value order-preserving bucket keys at three widths: sign and binary
-   exponent plus 6, 22 and 38 mantissa bits;
+2. give each distinct value order-preserving bucket keys at two widths: sign and binary
+   exponent plus 6 and 29 mantissa bits;
 3. running totals over the coarse bucket counts locate, for each requested rank, the one
    bucket holding it and the number of values below it; the same is repeated inside that
-   bucket with the finer keys, each level having at most 2^16 children;
-4. only the distinct values of the finest bucket found (at most about 2^14 doubles) are
-   ordered to find the exact value.
+   bucket with the fine keys (at most 2^23 of them per coarse bucket);
+4. only the distinct values of the fine bucket found (at most about 2^23 doubles, since a
+   double has 52 mantissa bits) are ordered to find the exact value.
 
 The answer is exact, every step is an aggregate or a window over a bounded number of rows,
 and a value repeated a billion times is one row after step 1.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import fraction_parts
 
-_LEVEL_BITS = (6, 22, 38)     # mantissa bits of the coarse, middle and fine bucket keys
+_LEVEL_BITS = (6, 29)         # mantissa bits of the coarse and the fine bucket keys
 _EXP_OFFSET = 1100            # keeps every binary exponent of a double positive
 _TOP = 1 << 60                # beyond every finite bucket: infinities and NaN
 
