@@ -32,3 +32,25 @@ def test_one_closing_touch_and_assists_credit_the_whole_amount(spark, mid_dir):
     assert rows, "the sample should hold such purchases"
     for r in rows:
         assert abs(r.credited - float(r.amount)) < 1e-6 * max(1.0, abs(float(r.amount)))
+
+
+def test_trip_quarantine_accounts_for_every_failure(spark, mid_dir):
+    from tidewater.plans import trips as tplan
+    counts, quarantine = tplan.trip_validation(trips._trips(spark, mid_dir), trips._zones(spark, mid_dir))
+    want = {r.check: r.n_rows for r in counts.collect() if r.check != "rows"}
+    got = {r.check: r.n for r in quarantine.select(F.explode("failed_checks").alias("check"), "n_rows")
+           .groupBy("check").agg(F.sum("n_rows").alias("n")).collect()}
+    assert {k: v for k, v in want.items() if v} == got
+
+
+def test_loaders_keep_or_quarantine_every_row(spark, mid_dir):
+    from tidewater.sources.tables import read_purchases, read_touches
+    raw_t = read_touches(spark, f"{mid_dir}/users_utm.parquet")
+    good, bad = aplan.split_touches(raw_t)
+    assert good.count() + bad.count() == raw_t.count()
+    raw_p = read_purchases(spark, f"{mid_dir}/purchases.parquet")
+    good_p, bad_p = aplan.split_purchases(raw_p)
+    distinct_ok = raw_p.where(F.col("purchase_id").isin([r.purchase_id for r in good_p.collect()])).select(
+        "purchase_id").distinct().count()
+    assert good_p.count() == distinct_ok
+    assert bad_p.count() == raw_p.count() - raw_p.join(good_p.select("purchase_id"), "purchase_id", "left_semi").count()
