@@ -1,8 +1,10 @@
 """Attribution semantics on small hand-made purchases and touches."""
 
 import os
+import random
 import tempfile
 
+from pyspark.sql import functions as F
 
 from tests.rows import purchases, touches
 from tidewater.plans import attribution as plan
@@ -219,3 +221,27 @@ def test_markov_matches_whole_path_computation(spark, mid_dir):
     assert got.keys() == want.keys()
     for state, effect in want.items():
         assert abs(got[state] - effect) < 1e-9, state
+
+
+def test_learned_model_predicts_held_out_buyers(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from tidewater.plans.attribution_models import fit_purchase_model, purchase_model_data
+    # Made-up visitors: those who came from "Strong" buy four times as often as the others.
+    rng = random.Random(8)
+    t_rows, p_rows = [], []
+    for u in range(1, 1201):
+        sources = rng.sample(["Strong", "Weak", "Other"], rng.randint(1, 2))
+        for s in sources:
+            t_rows.append((f"{rng.randint(1, 20)}/1/2020 10:00:00", u, s))
+        if rng.random() < (0.8 if "Strong" in sources else 0.2):
+            p_rows.append((u, "25/1/2020", u, 10))
+    t = plan.touches_with_date(touches(spark, *t_rows))
+    p = plan.purchases_clean(purchases(spark, *p_rows))
+    states, data = purchase_model_data(p, t)
+    train = data.where(F.col("user_id") % 10 < 7)
+    held_out = data.where(F.col("user_id") % 10 >= 7)
+    model = fit_purchase_model(train)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
+    assert auc > 0.75, auc
+    assert model.coefficients[states.index("Strong")] > 0

@@ -127,6 +127,33 @@ def _source_of(state: str):
     return F.when(F.col(state) == NO_SOURCE, F.lit(None).cast("string")).otherwise(F.col(state))
 
 
+def purchase_model_data(purchases: DataFrame, touches: DataFrame) -> tuple[list[str], DataFrame]:
+    """(source catalogue, one row per visitor with ``label`` = bought and ``features``).
+
+    Features are one indicator per source the visitor's path visited, then the log of the
+    path length.
+    """
+    paths = path_touches(purchases, touches)
+    # The source catalogue is small (marketing channels), so it may be listed on the Spark driver.
+    states = sorted(r.state for r in paths.select("state").distinct().collect())
+    if not states:
+        return states, None
+    # Pivot on each source's position in the catalogue: names may differ only in case.
+    position = F.array_position(F.array(*[F.lit(x) for x in states]), F.col("state")).cast("int") - 1
+    per_user = (paths.withColumn("pos", position).groupBy("user_id", "converted")
+                .pivot("pos", list(range(len(states)))).agg(F.count(F.lit(1))).na.fill(0))
+    visited = [(F.col(f"`{i}`") > 0).cast("double").alias(f"f{i}") for i in range(len(states))]
+    length = F.log1p(sum((F.col(f"`{i}`") for i in range(len(states))), F.lit(0))).alias("path_length")
+    data = per_user.select("user_id", F.col("converted").cast("double").alias("label"), *visited, length)
+    inputs = [f"f{i}" for i in range(len(states))] + ["path_length"]
+    return states, VectorAssembler(inputCols=inputs, outputCol="features").transform(data)
+
+
+def fit_purchase_model(data: DataFrame, reg_param: float = 0.01, max_iter: int = 100):
+    """Fit the logistic regression of purchase on path features (Spark ML, distributed)."""
+    return LogisticRegression(regParam=reg_param, maxIter=max_iter).fit(data)
+
+
 def data_driven_attribution(purchases: DataFrame, touches: DataFrame, reg_param: float = 0.01,
                             max_iter: int = 100) -> DataFrame:
     """Learn each source's effect on purchase likelihood and credit purchases by it.
@@ -139,22 +166,11 @@ def data_driven_attribution(purchases: DataFrame, touches: DataFrame, reg_param:
     coefficient, credited purchases and credited revenue.
     """
     spark = purchases.sparkSession
-    paths = path_touches(purchases, touches)
-    # The source catalogue is small (marketing channels), so it may be listed on the Spark driver.
-    states = sorted(r.state for r in paths.select("state").distinct().collect())
+    states, data = purchase_model_data(purchases, touches)
     schema = "utm_source string, coefficient double, credited_purchases long, credited_revenue double"
     if not states:
         return spark.createDataFrame([], schema)
-    # Pivot on each source's position in the catalogue: names may differ only in case.
-    position = F.array_position(F.array(*[F.lit(x) for x in states]), F.col("state")).cast("int") - 1
-    per_user = (paths.withColumn("pos", position).groupBy("user_id", "converted")
-                .pivot("pos", list(range(len(states)))).agg(F.count(F.lit(1))).na.fill(0))
-    visited = [(F.col(f"`{i}`") > 0).cast("double").alias(f"f{i}") for i in range(len(states))]
-    length = F.log1p(sum((F.col(f"`{i}`") for i in range(len(states))), F.lit(0))).alias("path_length")
-    data = per_user.select(F.col("converted").cast("double").alias("label"), *visited, length)
-    inputs = [f"f{i}" for i in range(len(states))] + ["path_length"]
-    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(data)
-    model = LogisticRegression(regParam=reg_param, maxIter=max_iter).fit(assembled)
+    model = fit_purchase_model(data, reg_param, max_iter)
     coef = [float(c) for c in model.coefficients.toArray()[:len(states)]]
     betas = spark.createDataFrame(list(zip(states, coef)), "state string, coefficient double")
 
