@@ -1,7 +1,12 @@
 """Whole-table properties that must hold whatever the data."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import scale_dirs
+
 from tidewater.jobs import attribution, trips, user_records
 from tidewater.plans import attribution as aplan
 
@@ -54,3 +59,15 @@ def test_loaders_keep_or_quarantine_every_row(spark, mid_dir):
         "purchase_id").distinct().count()
     assert good_p.count() == distinct_ok
     assert bad_p.count() == raw_p.count() - raw_p.join(good_p.select("purchase_id"), "purchase_id", "left_semi").count()
+
+
+@pytest.mark.parametrize("scale", scale_dirs("sf0.01", "odd"))
+def test_approximate_visitors_within_bounds(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    exact = {(r.utm_source, r.calendar_date): r for r in attribution.touches_by_source_day(spark, data_dir).collect()}
+    approx = attribution.distinct_visitors_by_source_day_approx(spark, data_dir).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[(r.utm_source, r.calendar_date)]
+        assert r.n_touches == e.n_touches
+        assert abs(r.n_users_approx - e.n_users) <= 0.15 * e.n_users
