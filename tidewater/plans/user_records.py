@@ -108,7 +108,7 @@ def account_message_counts(facts_with_ts: DataFrame) -> DataFrame:
         F.min("kafka_ts").alias("first_ts"), F.max("kafka_ts").alias("last_ts"))
 
 
-def distinct_accounts_by_day_approx(facts_with_ts: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_accounts_by_day_approx(facts_with_ts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Messages (exact) and distinct accounts (HyperLogLog++) per producer day."""
     return facts_with_ts.groupBy(F.to_date("kafka_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_messages"),
