@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.storage import store
+from tidewater.llm.storage import sent_if_small, store
 from tidewater.llm.words import hash_windows, hash_words, mix
 
 BLOCK = 128  # sets in a block; a comparison task reads two blocks
@@ -106,14 +106,13 @@ def _full(size: int):
 
 
 def _survivors(sets: DataFrame, percent: int) -> DataFrame:
-    """One document of each set that shares enough sampled n-grams with other sets."""
-    rows = sets.select("doc_id", "text_key", "set_id", "n_shingles", F.explode("sample").alias("key"))
-    common = (rows.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-              .where("low < high").select("key"))
+    """One document of each set whose sampled n-grams are often enough found in other documents."""
+    rows = sets.select("row", F.explode("sample").alias("key"))
+    common = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     partner = f"({percent} * n_shingles + 99) div 100"  # no similar set is smaller
     need = F.expr(f"({partner} - ({percent} * ({partner}) + 99) div 100 + 2) div 2")
-    return (rows.join(common, "key").groupBy("set_id", "n_shingles", "doc_id", "text_key").count()
-            .where(F.col("count") >= need)
+    return (rows.join(common, "key").groupBy("row").agg(F.count("*").alias("common"))
+            .join(sets.drop("sample"), "row").where(F.col("common") >= need)
             .groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("d")).select("d.*"))
 
 
@@ -167,7 +166,7 @@ def _compare(percent: int):
 def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """(a, b, links) rows whose a-b links connect exactly the similar sets."""
     survivors = store(_survivors(sets, percent), "survivors")
-    keyed = docs.join(survivors.withColumnsRenamed({"doc_id": "i", "text_key": "k"}),
+    keyed = docs.join(sent_if_small(survivors.withColumnsRenamed({"doc_id": "i", "text_key": "k"})),
                       F.col("doc_id").eqNullSafe(F.col("i")) & (F.col("text_key") == F.col("k")), "left_semi")
     full = store(keyed.select("text").mapInArrow(_full(size), "set_id long, keys array<long>")
                  .groupBy("set_id").agg(F.first("keys").alias("keys")), "shingles")
@@ -219,7 +218,8 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     sets = store(docs.mapInArrow(
         _sampled(size, percent),
-        "doc_id long, text_key long, set_id long, n_shingles long, sample array<long>"), "sets")
+        "doc_id long, text_key long, set_id long, n_shingles long, sample array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "sets")
     links = store(similar_sets(docs, sets, size, percent), "links")
     classes = connected_components(links)
     members = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
