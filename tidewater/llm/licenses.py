@@ -79,7 +79,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                      .where(~F.col("paragraph").rlike(ABOUT)).orderBy("h").limit(ORDINARY).select("paragraph"), "ordinary")
     tf = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
     train = store(training_rows(spark, ordinary), "training")
-    model = LogisticRegression(regParam=0.001, maxIter=50, family="multinomial").fit(tf.transform(train))
+    model = LogisticRegression(regParam=0.001, maxIter=20, family="multinomial").fit(tf.transform(train))
 
     def classified(rows: DataFrame) -> DataFrame:
         p = model.transform(tf.transform(with_grams(rows))).withColumn("p", vector_to_array("probability"))
@@ -89,11 +89,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     limit = classified(ordinary).agg(F.percentile("best", F.lit(1 - FALSE_ALARMS))).first()[0]
     limit = max(limit or 0.0, 0.5)
     notices = spark.createDataFrame([(f, t) for f, texts in NOTICES.items() for t in texts], "family string, paragraph string")
-    overlap = F.lit(0.0)
+    shares = []
     for notice in with_grams(notices).select("family", "grams").collect():
         pairs = sorted({g for g in notice["grams"] if " " in g})
-        share = F.size(F.array_intersect("grams", F.array(*map(F.lit, pairs)))) / len(pairs)
-        overlap = F.when(F.col("family") == notice["family"], F.greatest(overlap, share)).otherwise(overlap)
+        found = F.size(F.array_intersect("grams", F.array(*map(F.lit, pairs)))) / len(pairs)
+        shares.append(F.when(F.col("family") == notice["family"], found).otherwise(0.0))
+    overlap = F.greatest(*shares)
     rows = classified(about).withColumn("overlap", overlap)
     confirmed = (F.col("best") >= limit) & (F.col("overlap") >= CONFIRMED)
     return rows.select("doc_id", "line", F.when(confirmed, F.col("family")).otherwise("unknown").alias("family"),
