@@ -34,16 +34,12 @@ RULES = (
 )
 
 
-def _per(part: str, whole: str) -> Column:
-    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
-
-
 METRICS = {
-    "mean_word_length": _per("word_chars", "n_words"),
-    "symbol_ratio": _per("n_symbols", "n_words"),
-    "stop_word_ratio": _per("n_stop_words", "n_words"),
-    "dup_line_ratio": _per("n_dup_lines", "n_lines"),
-    "stutter_ratio": _per("n_stutters", "n_words"),
+    "mean_word_length": "word_chars / greatest(n_words, 1)",
+    "symbol_ratio": "n_symbols / greatest(n_words, 1)",
+    "stop_word_ratio": "n_stop_words / greatest(n_words, 1)",
+    "dup_line_ratio": "n_dup_lines / greatest(n_lines, 1)",
+    "stutter_ratio": "n_stutters / greatest(n_words, 1)",
 }
 
 
@@ -51,7 +47,7 @@ def compile_rules(rules: tuple[Rule, ...]) -> Column:
     """One boolean expression that holds where every rule does."""
     passed = F.lit(True)
     for rule in rules:
-        passed = passed & METRICS[rule.metric].between(rule.low, rule.high)
+        passed = passed & F.expr(METRICS[rule.metric]).between(rule.low, rule.high)
     return passed
 
 
@@ -95,7 +91,7 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     return with_measures(docs.select("doc_id", "text")).select(
         "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & compile_rules(rules)).alias("kept"),
-        *[METRICS[r.metric].alias(r.metric) for r in rules])
+        *[F.expr(METRICS[r.metric]).alias(r.metric) for r in rules])
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
