@@ -56,6 +56,21 @@ class Lookup:
         return np.where(self.sorted[at] == words, self.order[at], -1)
 
 
+def _head(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent words and their counts, HEAD_WORDS at most, by falling count.
+
+    A table of how many words have each count gives the least count that fits, so no sort is needed.
+    """
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toArrow()
+    order = np.argsort(-sizes["n"].to_numpy())
+    fits = np.cumsum(sizes["words"].to_numpy()[order]) <= HEAD_WORDS
+    least = int(sizes["n"].to_numpy()[order][fits].min()) if fits.any() else np.iinfo(np.int64).max
+    head = counts.where(F.col("n") >= least).toArrow()
+    words, n = head["word"].to_numpy(), head["n"].to_numpy()
+    order = np.lexsort((words, -n))
+    return words[order], n[order].astype(np.float64)
+
+
 def _previous(numbers: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
     """The number before each token; a text's first token follows an end."""
     before = np.roll(numbers, 1)
@@ -96,9 +111,9 @@ def _neighbour_classes(classes: np.ndarray):
 def _context(pairs: DataFrame, classes: np.ndarray) -> np.ndarray:
     """[side, word, class] counts; their size is set by the model's parameters, not by the corpus."""
     rows = (pairs.mapInArrow(_neighbour_classes(classes), "cell long, n long")
-            .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
+            .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
     out = np.zeros(2 * len(classes) * (int(classes.max()) + 1))
-    out[rows["cell"].to_numpy(np.int64)] = rows["n"]
+    out[rows["cell"].to_numpy()] = rows["n"].to_numpy()
     return out.reshape(2, len(classes), -1)
 
 
@@ -171,8 +186,7 @@ def class_model_scores(docs: DataFrame, classes: int = CLASSES, rounds: int = RO
     train = texts.where("not held_out").select("text")
     counts = store(train.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "counts")
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toPandas()
-    words, head_n = head["word"].to_numpy(np.int64), head["n"].to_numpy(np.float64)
+    words, head_n = _head(counts)
     # END is as frequent as documents are; it always gets a number among the clustered words.
     at_end = np.flatnonzero(words == END)
     m = min(EXCHANGE_WORDS, len(words))
