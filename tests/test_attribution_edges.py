@@ -176,51 +176,18 @@ def test_sessions_continue_across_midnight(spark):
     assert got == [("A", "2020-01-01"), ("C", "2020-01-02")]
 
 
-def _python_removal_effects(paths):
-    """Removal effects of an absorbing chain built directly from whole paths (plain Python)."""
-    import numpy as np
-    counts = {}
-    for states, converted in paths:
-        seq = ["(start)", *states, "(conversion)" if converted else "(null)"]
-        for a, b in zip(seq, seq[1:]):
-            counts[(a, b)] = counts.get((a, b), 0) + 1
-    states = sorted({s for pair in counts for s in pair} - {"(conversion)", "(null)"})
-
-    def p_convert(removed=None):
-        live = [s for s in states if s != removed]
-        idx = {s: i for i, s in enumerate(live)}
-        out = {s: sum(n for (a, _), n in counts.items() if a == s) for s in live}
-        q, r = np.zeros((len(live), len(live))), np.zeros(len(live))
-        for (a, b), n in counts.items():
-            if a in idx:
-                if b == "(conversion)":
-                    r[idx[a]] += n / out[a]
-                elif b in idx:
-                    q[idx[a], idx[b]] += n / out[a]
-        return np.linalg.solve(np.eye(len(live)) - q, r)[idx["(start)"]]
-
-    base = p_convert()
-    return {s: max(0.0, 1 - p_convert(s) / base) for s in states if s != "(start)"}
-
-
-def test_markov_matches_whole_path_computation(spark, mid_dir):
-    from tidewater.jobs import attribution as jobs
+def test_paths_end_at_each_purchase_day(spark):
     from tidewater.plans.attribution_models import path_touches
-    p, t = jobs._purchases(spark, mid_dir), jobs._touches(spark, mid_dir)
-    rows = path_touches(p, t).select("user_id", "state", "calendar_date", "touch_ts", "converted").collect()
-    by_user = {}
-    for r in rows:
-        by_user.setdefault(r.user_id, []).append(r)
-    paths = []
-    for user_rows in by_user.values():
-        user_rows.sort(key=lambda r: (r.calendar_date, r.touch_ts is None, r.touch_ts or 0, r.state))
-        paths.append(([r.state for r in user_rows], user_rows[0].converted))
-    want = _python_removal_effects(paths)
-    got = {("(no source)" if r.utm_source is None else r.utm_source): r.removal_effect
-           for r in markov_attribution(p, t).collect()}
-    assert got.keys() == want.keys()
-    for state, effect in want.items():
-        assert abs(got[state] - effect) < 1e-9, state
+    t = plan.touches_with_date(touches(
+        spark, ("1/1/2020 10:00:00", 1, "A"), ("3/1/2020 10:00:00", 1, "B"), ("4/1/2020 10:00:00", 1, "C"),
+        ("9/1/2020 10:00:00", 1, "D"), ("2/1/2020 10:00:00", 2, "A"), ("5/1/2020 10:00:00", 3, "B")))
+    # User 1 buys on the 3rd and the 6th; user 3 buys before the first visit.
+    p = plan.purchases_clean(purchases(spark, (1, "3/1/2020", 1, 10), (2, "6/1/2020", 1, 20), (3, "1/1/2020", 3, 5)))
+    got = {(r.user_id, r.path, r.state, r.converted) for r in path_touches(p, t).collect()}
+    assert got == {(1, 0, "A", True), (1, 0, "B", True), (1, 1, "C", True), (1, 2, "D", False),
+                   (2, 0, "A", False), (3, 1, "B", False)}
+    credit = {r.utm_source: (r.removal_effect, r.attributed_revenue) for r in markov_attribution(p, t).collect()}
+    assert credit == {"A": (0.5, 10.0), "B": (0.5, 10.0), "C": (0.5, 10.0), "D": (0.0, 0.0)}
 
 
 def test_learned_model_predicts_held_out_buyers(spark):

@@ -107,8 +107,8 @@ def test_distinct_accounts_estimate_within_bounds(spark, mid_dir):
 
 def test_kafka_options_batch_fetches():
     opts = kafka_source_options("broker:9092", "users")
-    assert opts["kafka.fetch.min.bytes"] == "5000"
-    assert opts["kafka.fetch.max.wait.ms"] == "120000"
+    assert (opts["minOffsetsPerTrigger"], opts["maxTriggerDelay"]) == ("10", "120s")
+    assert not any(k.startswith("kafka.fetch") for k in opts)
     assert opts["maxTriggerDelay"] == "120s"
     assert opts["subscribe"] == "users"
 

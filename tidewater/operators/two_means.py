@@ -49,7 +49,7 @@ def two_means(df: DataFrame, value: str, max_rounds: int = 100, checkpoint: bool
         else:
             was_short = F.abs(F.col("v") - F.lit(prev[0])) <= F.abs(F.col("v") - F.lit(prev[1]))
             changed = F.when(near_short != was_short, F.col("c")).otherwise(F.lit(0))
-        weighted = F.col("v").cast(_EXACT) * F.col("c")
+        weighted = (F.col("v") * F.col("c")).cast(_EXACT)
         row = values.agg(
             F.sum(F.when(near_short, weighted)).alias("s_sum"),
             F.sum(F.when(near_short, F.col("c")).otherwise(0)).alias("s_n"),

@@ -267,29 +267,15 @@ def touches_by_source_day(touches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_touches"), F.countDistinct("user_id").alias("n_users"))
 
 
-def distinct_visitors_by_source_day_approx(touches: DataFrame, rsd: float = 0.02,
-                                           exact_below: int = 1000) -> DataFrame:
-    """Visits (exact) and distinct visitors per source and day, estimated for large groups.
-
-    HyperLogLog++ (relative standard error ``rsd``) estimates every group with bounded memory.
-    A register collision among a handful of visitors is already a large relative error, so
-    groups estimated below ``exact_below`` are counted exactly in a second pass over only
-    their touches; larger groups keep the estimate.
+def distinct_visitors_by_source_day_approx(touches: DataFrame, lg_registers: int = 12) -> DataFrame:
+    """Visits (exact) and distinct visitors (estimated) per source and day.
+
+    A HyperLogLog sketch of 2^``lg_registers`` registers counts small groups nearly exactly and large
+    ones to about 1.6%, in bounded memory and one pass.
     """
-    keys = ["utm_source", "calendar_date"]
-    approx = touches.groupBy(*keys).agg(
+    return touches.groupBy("utm_source", "calendar_date").agg(
         F.count(F.lit(1)).alias("n_touches"),
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("n_users_approx"))
-    small = approx.where(F.col("n_users_approx") < exact_below).select(
-        F.col("utm_source").alias("__s"), F.col("calendar_date").alias("__d"))
-    in_small = touches.join(small, touches["utm_source"].eqNullSafe(small["__s"])
-                            & (touches["calendar_date"] == small["__d"]), "left_semi")
-    exact = in_small.groupBy(*keys).agg(F.countDistinct("user_id").alias("__exact")).select(
-        F.col("utm_source").alias("__s"), F.col("calendar_date").alias("__d"), "__exact")
-    joined = approx.join(exact, approx["utm_source"].eqNullSafe(exact["__s"])
-                         & (approx["calendar_date"] == exact["__d"]), "left")
-    return joined.select(*keys, "n_touches",
-                         F.coalesce(F.col("__exact"), F.col("n_users_approx")).alias("n_users_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_registers)).alias("n_users_approx"))
 
 
 def _earliest_order() -> list[Column]:

@@ -1,152 +1,80 @@
-"""Model-based attribution over touch paths: Markov removal effects and a learned logistic model.
+"""Model-based attribution over touch paths: removal effects and a learned logistic model.
 
-Both learn from every user's path of tagged visits. A buyer's path holds the touches up to
-their first purchase day and ends in ``conversion``; any other visitor's path holds all
-touches and ends in ``null``. The heavy work — ordering touches, counting transitions,
-building per-user features, fitting — runs on Spark; only the transition matrix, whose size
-is bounded by the number of sources, is solved on the Spark driver.
+Both learn from every tagged visit and every purchase. A visitor's path ends in a conversion on each
+day with a purchase, and the next path starts after that day; visits after the last purchase, and
+those of visitors who never buy, form a path without conversion.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.ranking import top_per_group
 from tidewater.plans.attribution import touch_days
 
 NO_SOURCE = "(no source)"
-START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 
 
 def path_touches(purchases: DataFrame, touches: DataFrame) -> DataFrame:
-    """Touches on users' paths with ``converted``: up to the first purchase day for buyers."""
-    first_buy = purchases.groupBy("user_id").agg(F.min("purchase_date").alias("first_purchase"))
-    t = touches.withColumn("state", F.coalesce(F.col("utm_source"), F.lit(NO_SOURCE)))
-    t = t.join(first_buy, "user_id", "left")
-    t = t.where(F.col("first_purchase").isNull() | (F.col("calendar_date") <= F.col("first_purchase")))
-    return t.withColumn("converted", F.col("first_purchase").isNotNull())
+    """(user_id, path, converted, state, n): visits per source of each path.
 
-
-def transition_counts(paths: DataFrame) -> DataFrame:
-    """Counts of (from_state, to_state) over all paths, including start and end states.
-
-    Consecutive touches are paired inside blocks of one hour per user (touches without a
-    time form a block after the day's last hour, as they come last in their day), and across
-    blocks through each block's first and last touch (one row per block). A scripted
-    visitor's path is thus ordered in many small pieces, never in one task.
+    Touches and purchases are summed up per user and day first, so ordering a user's days costs one
+    row per day and source however often they visit.
     """
-    hour = F.hour("touch_ts")
-    paths = paths.withColumn("__blk", F.datediff("calendar_date", F.lit("1970-01-01").cast("date")) * F.lit(100)
-                             + F.coalesce(hour, F.lit(99)))
-    order = [F.col("touch_ts").asc_nulls_last(), F.col("state").asc()]
-    in_block = Window.partitionBy("user_id", "__blk").orderBy(*order)
-    within = (paths.withColumn("to_state", F.lead("state").over(in_block))
-              .where(F.col("to_state").isNotNull())
-              .select(F.col("state").alias("from_state"), "to_state"))
-    first = top_per_group(paths, ["user_id", "__blk"], order).select(
-        "user_id", "__blk", F.col("state").alias("first_state"), "converted")
-    last = top_per_group(paths, ["user_id", "__blk"],
-                         [F.col("touch_ts").desc_nulls_first(), F.col("state").desc()]).select(
-        "user_id", "__blk", F.col("state").alias("last_state"))
-    blocks = first.join(last, ["user_id", "__blk"])
-    by_block = Window.partitionBy("user_id").orderBy("__blk")
-    blocks = (blocks.withColumn("next_first", F.lead("first_state").over(by_block))
-              .withColumn("prev_blk", F.lag("__blk").over(by_block)))
-    across = blocks.where(F.col("next_first").isNotNull()).select(
-        F.col("last_state").alias("from_state"), F.col("next_first").alias("to_state"))
-    starts = blocks.where(F.col("prev_blk").isNull()).select(
-        F.lit(START).alias("from_state"), F.col("first_state").alias("to_state"))
-    ends = blocks.where(F.col("next_first").isNull()).select(
-        F.col("last_state").alias("from_state"),
-        F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL)).alias("to_state"))
-    return (within.unionByName(across).unionByName(starts).unionByName(ends)
-            .groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("n")))
-
-
-def _conversion_probability(states: list[str], counts: dict, removed: str | None = None) -> float:
-    """Probability of reaching conversion from start in the absorbing chain of ``counts``."""
-    transient = [s for s in states if s not in (CONVERSION, NULL) and s != removed]
-    index = {s: i for i, s in enumerate(transient)}
-    q = np.zeros((len(transient), len(transient)))
-    r = np.zeros(len(transient))
-    for (a, b), n in counts.items():
-        if a not in index:
-            continue
-        if b == CONVERSION:
-            r[index[a]] += n
-        elif b in index:
-            q[index[a], index[b]] += n
-    totals = np.zeros(len(transient))
-    for (a, b), n in counts.items():
-        if a in index:
-            totals[index[a]] += n
-    totals[totals == 0] = 1.0
-    q /= totals[:, None]
-    r /= totals
-    x = np.linalg.solve(np.eye(len(transient)) - q, r)
-    return float(x[index[START]])
+    bought = purchases.select("user_id", F.col("purchase_date").alias("calendar_date")).distinct()
+    visits = (touches.groupBy("user_id", "calendar_date", F.coalesce("utm_source", F.lit(NO_SOURCE)).alias("state"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    days = visits.withColumn("buys", F.lit(0)).unionByName(bought.withColumn("buys", F.lit(1)), allowMissingColumns=True)
+    user = Window.partitionBy("user_id")
+    before = user.orderBy("calendar_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # A day's own purchase ends the path that its visits belong to, so it doesn't count as earlier.
+    same_day = Window.partitionBy("user_id", "calendar_date")
+    return (days.withColumn("path", F.sum("buys").over(before) - F.sum("buys").over(same_day))
+            .withColumn("converted", F.sum("buys").over(user) > F.col("path"))
+            .where(F.col("state").isNotNull())
+            .groupBy("user_id", "path", "converted", "state").agg(F.sum("n").alias("n")))
 
 
 def markov_attribution(purchases: DataFrame, touches: DataFrame) -> DataFrame:
     """Per source: removal effect, share, and the conversions and revenue it is credited with.
 
-    The removal effect of a source is the relative drop in the probability of reaching
-    conversion from start when the source's state sends every visit to ``null``; shares
-    are removal effects normalised to sum to one.
+    Without a source, no path that visits it would convert; its removal effect is the share of
+    converting paths lost that way. Shares are removal effects normalised to sum to one. Revenue is
+    that of all buyers with a converting path.
     """
-    spark = purchases.sparkSession
     paths = path_touches(purchases, touches)
-    rows = transition_counts(paths).collect()
-    counts = {(r.from_state, r.to_state): r.n for r in rows}
-    states = sorted({s for pair in counts for s in pair})
-    schema = ("utm_source string, removal_effect double, share double, "
-              "attributed_conversions double, attributed_revenue double")
-    if START not in states or not any(b == CONVERSION for _, b in counts):
-        return spark.createDataFrame([], schema)
-    base = _conversion_probability(states, counts)
-    sources = [s for s in states if s not in (START, CONVERSION, NULL)]
-    effects = {s: max(0.0, 1.0 - _conversion_probability(states, counts, s) / base) for s in sources}
-    total_effect = sum(effects.values()) or 1.0
-    shares = [(s, effects[s], effects[s] / total_effect) for s in sources]
-    share_df = spark.createDataFrame(shares, "state string, removal_effect double, share double")
-    converters = paths.where("converted").select("user_id").distinct()
-    paid = purchases.where(F.col("amount").isNotNull()).join(converters, "user_id", "left_semi")
-    conversions = paths.where("converted").agg(F.countDistinct("user_id")).scalar()
-    revenue = paid.agg(F.sum("amount").cast("double")).scalar()
-    return share_df.select(
-        _source_of("state").alias("utm_source"), "removal_effect", "share",
-        (F.col("share") * conversions).alias("attributed_conversions"),
-        (F.col("share") * F.coalesce(revenue, F.lit(0.0))).alias("attributed_revenue"))
+    won = paths.where("converted")
+    conversions = won.select("user_id", "path").distinct().agg(F.count(F.lit(1)).alias("conversions"))
+    revenue = (purchases.join(won.select("user_id").distinct(), "user_id", "left_semi")
+               .agg(F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("revenue")))
+    lost = paths.groupBy("state").agg(F.count_if("converted").alias("lost"))
+    every = lost.agg(F.sum("lost").alias("all_lost"))
+    share = F.col("lost") / F.col("all_lost")
+    return (lost.join(every).join(conversions).join(revenue).where("conversions > 0").select(
+        _source_of("state").alias("utm_source"), (F.col("lost") / F.col("conversions")).alias("removal_effect"),
+        share.alias("share"), (share * F.col("conversions")).alias("attributed_conversions"),
+        (share * F.col("revenue")).alias("attributed_revenue")))
 
 
 def _source_of(state: str):
     return F.when(F.col(state) == NO_SOURCE, F.lit(None).cast("string")).otherwise(F.col(state))
 
 
-def purchase_model_data(purchases: DataFrame, touches: DataFrame) -> tuple[list[str], DataFrame]:
-    """(source catalogue, one row per visitor with ``label`` = bought and ``features``).
+def purchase_model_data(purchases: DataFrame, touches: DataFrame) -> tuple[list[str], DataFrame | None]:
+    """(sources, one row per path with ``label`` = ended in a purchase and ``features``).
 
-    Features are one indicator per source the visitor's path visited, then the log of the
-    path length.
+    Features are a sparse indicator of each source that the path visits, then the log of its length.
     """
-    paths = path_touches(purchases, touches)
-    # The source catalogue is small (marketing channels), so it may be listed on the Spark driver.
-    states = sorted(r.state for r in paths.select("state").distinct().collect())
-    if not states:
-        return states, None
-    # Pivot on each source's position in the catalogue: names may differ only in case.
-    position = F.array_position(F.array(*[F.lit(x) for x in states]), F.col("state")).cast("int") - 1
-    per_user = (paths.withColumn("pos", position).groupBy("user_id", "converted")
-                .pivot("pos", list(range(len(states)))).agg(F.count(F.lit(1))).na.fill(0))
-    visited = [(F.col(f"`{i}`") > 0).cast("double").alias(f"f{i}") for i in range(len(states))]
-    length = F.log1p(sum((F.col(f"`{i}`") for i in range(len(states))), F.lit(0))).alias("path_length")
-    data = per_user.select("user_id", F.col("converted").cast("double").alias("label"), *visited, length)
-    inputs = [f"f{i}" for i in range(len(states))] + ["path_length"]
-    return states, VectorAssembler(inputCols=inputs, outputCol="features").transform(data)
+    data = path_touches(purchases, touches).groupBy("user_id", "path", "converted").agg(
+        F.sort_array(F.collect_set("state")).alias("states"), F.log1p(F.sum("n")).alias("path_length"))
+    if data.isEmpty():
+        return [], None
+    index = CountVectorizer(inputCol="states", outputCol="visited", binary=True).fit(data)
+    data = index.transform(data).withColumn("label", F.col("converted").cast("double"))
+    assembler = VectorAssembler(inputCols=["visited", "path_length"], outputCol="features")
+    return index.vocabulary, assembler.transform(data)
 
 
 def fit_purchase_model(data: DataFrame, reg_param: float = 0.01, max_iter: int = 100):
@@ -158,9 +86,9 @@ def data_driven_attribution(purchases: DataFrame, touches: DataFrame, reg_param:
                             max_iter: int = 100) -> DataFrame:
     """Learn each source's effect on purchase likelihood and credit purchases by it.
 
-    A logistic regression (Spark ML, distributed) predicts whether a visitor buys from which
-    sources their path visited (one indicator per source), with the log of the path length
-    as a control, since paths of non-buyers run longer. Each purchase is then split among
+    A logistic regression (Spark ML, distributed) predicts whether a path ends in a purchase from which
+    sources it visited (one indicator per source), with the log of the path length
+    as a control, since paths without a purchase run longer. Each purchase is then split among
     the distinct sources the buyer visited from on or before the purchase day, in proportion
     to exp(coefficient), the odds factor the model gives each source. Returns per source:
     coefficient, credited purchases and credited revenue.

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import account_key
 from tidewater.functions.records import (FACT_NAMES, extracted_fields, fact_columns, fact_message, parse_payload,
                                          reject_reason)
-from tidewater.operators.parallelism import spread_for_cpu
 from tidewater.operators.ranking import top_per_group
 
 MESSAGE_ID = ["kafka_partition", "kafka_offset"]
@@ -31,7 +30,7 @@ def decode(records: DataFrame) -> DataFrame:
     payload is parsed exactly once. Field extraction stays an ordinary projection above it.
     """
     payload, parsed = parse_payload("record_value")
-    base = spread_for_cpu(records).withColumn("payload", payload).withColumn("__v", parsed)
+    base = records.withColumn("payload", payload).withColumn("__v", parsed)
     row = F.struct(*[F.col(c) for c in base.columns])
     parsed_once = base.select(F.inline(F.array(row)))
     return (parsed_once.select("*", *extracted_fields("__v"))
@@ -108,11 +107,11 @@ def account_message_counts(facts_with_ts: DataFrame) -> DataFrame:
         F.min("kafka_ts").alias("first_ts"), F.max("kafka_ts").alias("last_ts"))
 
 
-def distinct_accounts_by_day_approx(facts_with_ts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Messages (exact) and distinct accounts (HyperLogLog++) per producer day."""
+def distinct_accounts_by_day_approx(facts_with_ts: DataFrame, lg_registers: int = 12) -> DataFrame:
+    """Messages (exact) and distinct accounts (HyperLogLog sketch) per producer day."""
     return facts_with_ts.groupBy(F.to_date("kafka_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.approx_count_distinct("account_id", rsd).cast("long").alias("n_accounts_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_registers)).alias("n_accounts_approx"))
 
 
 def reject_counts(rejected_with_ts: DataFrame) -> DataFrame:

@@ -16,20 +16,20 @@ MAX_FETCH_WAIT_MS = 120_000
 
 
 def kafka_source_options(bootstrap_servers: str, topic: str = "users", min_fetch_bytes: int = MIN_FETCH_BYTES,
-                         max_fetch_wait_ms: int = MAX_FETCH_WAIT_MS, extra: dict | None = None) -> dict:
-    """Options of a Kafka subscription that batches fetches like the original consumer.
+                         max_fetch_wait_ms: int = MAX_FETCH_WAIT_MS, message_bytes: int = 500,
+                         extra: dict | None = None) -> dict:
+    """Options of a Kafka subscription that starts a batch once enough messages wait.
 
-    The consumer waits for ``min_fetch_bytes`` or ``max_fetch_wait_ms``; between triggers,
-    ``maxTriggerDelay`` bounds how long a trigger waits for enough new offsets.
+    A batch starts when about ``min_fetch_bytes`` have arrived, counted in messages of
+    ``message_bytes``, or after ``max_fetch_wait_ms``. The consumer's own fetches are left at
+    their defaults: a longer fetch wait would run into its request timeout.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
         "failOnDataLoss": "true",
-        "kafka.fetch.min.bytes": str(min_fetch_bytes),
-        "kafka.fetch.max.wait.ms": str(max_fetch_wait_ms),
-        "minOffsetsPerTrigger": "1",
+        "minOffsetsPerTrigger": str(max(1, min_fetch_bytes // message_bytes)),
         "maxTriggerDelay": f"{max_fetch_wait_ms // 1000}s",
     }
     opts.update(extra or {})
