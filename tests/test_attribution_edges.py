@@ -60,7 +60,7 @@ def test_report_counts_credit_rows_and_registrations(spark):
         ("1/1/2020 10:00:00", 2, "A")))  # user 2 never buys
     p = plan.purchases_clean(purchases(spark, (1, "3/1/2020", 1, 90)))
     report = {(r.utm_source, str(r.calendar_date)): r
-              for r in plan.attribution_report(plan.attribution_credits(p, t)).collect()}
+              for r in plan.attribution_report(plan.source_day_credits(p, t)).collect()}
     assert sum(r.number_of_purchases for r in report.values()) == 3
     assert report[("A", "2020-01-01")].number_of_registrations == 1
     assert report[("B", "2020-01-01")].number_of_registrations == 1
@@ -71,7 +71,7 @@ def test_report_counts_credit_rows_and_registrations(spark):
 def test_null_source_is_one_report_row(spark):
     t = plan.touches_with_date(touches(spark, ("1/1/2020 10:00:00", 1, None)))
     p = plan.purchases_clean(purchases(spark, (1, "1/1/2020", 1, 100)))
-    rows = plan.attribution_report(plan.attribution_credits(p, t)).collect()
+    rows = plan.attribution_report(plan.source_day_credits(p, t)).collect()
     assert [(r.utm_source, r.number_of_registrations, r.number_of_purchases, r.total_billing) for r in rows] == [
         (None, 1, 1, 50.0)]
 

@@ -13,6 +13,7 @@ CASES = [
     ("assist_credits", jobs.ASSIST_CREDITS_SQL),
     ("attribution_credits", jobs.ATTRIBUTION_CREDITS_SQL),
     ("earlier_touch_lists", jobs.EARLIER_TOUCH_LISTS_SQL),
+    ("earlier_touch_counts", jobs.EARLIER_TOUCH_COUNTS_SQL),
     ("billing_by_source_day", jobs.BILLING_BY_SOURCE_DAY_SQL),
     ("first_credited_day", jobs.FIRST_CREDITED_DAY_SQL),
     ("registrations_by_source_day", jobs.REGISTRATIONS_BY_SOURCE_DAY_SQL),

@@ -23,6 +23,10 @@ def _credits(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return plan.attribution_credits(_purchases(spark, data_dir), _touches(spark, data_dir), **kw)
 
 
+def _source_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.source_day_credits(_purchases(spark, data_dir), _touches(spark, data_dir))
+
+
 # Loaded touches and purchases, as views for the statements below.
 _INPUTS_CTE = r"""
 WITH t0 AS (SELECT user_id, utm_source AS raw_source, regexp_replace(utm_date, '^\s+|\s+$', '', 'g') AS tt
@@ -117,6 +121,19 @@ def earlier_touch_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.earlier_touch_lists(_purchases(spark, data_dir), _touches(spark, data_dir))
 
 
+EARLIER_TOUCH_COUNTS_SQL = _INPUTS_CTE + """
+SELECT p.purchase_id, p.user_id, p.amount, count(*) AS n_earlier,
+       count(DISTINCT utm_source) + max(CASE WHEN utm_source IS NULL THEN 1 ELSE 0 END) AS n_sources
+FROM pc p JOIN touches t ON t.user_id = p.user_id AND t.calendar_date < p.purchase_date
+GROUP BY ALL
+"""
+
+
+def earlier_touch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase, how many touches and sources the buyer had before the purchase day."""
+    return plan.earlier_touch_counts(_purchases(spark, data_dir), _touches(spark, data_dir))
+
+
 BILLING_BY_SOURCE_DAY_SQL = _INPUTS_CTE + """
 SELECT utm_source, calendar_date, sum(credit) AS total_billing, count(*) AS number_of_purchases
 FROM credits GROUP BY ALL
@@ -125,7 +142,7 @@ FROM credits GROUP BY ALL
 
 def billing_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited billing and credit rows per marketing source and day."""
-    return plan.billing_by_source_day(_credits(spark, data_dir))
+    return plan.billing_by_source_day(_source_days(spark, data_dir))
 
 
 FIRST_CREDITED_DAY_SQL = _INPUTS_CTE + """
@@ -135,7 +152,7 @@ SELECT user_id, min(calendar_date) AS first_date, count(*) AS n_sources FROM fir
 
 def first_credited_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per credited user: the earliest credited day and how many sources share it."""
-    return plan.first_credited_day(_credits(spark, data_dir))
+    return plan.first_credited_day(_source_days(spark, data_dir))
 
 
 REGISTRATIONS_BY_SOURCE_DAY_SQL = _INPUTS_CTE + """
@@ -145,7 +162,7 @@ SELECT utm_source, calendar_date, count(*) AS number_of_registrations FROM first
 
 def registrations_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per source and day whose first credited day it is."""
-    return plan.registrations_by_source_day(_credits(spark, data_dir))
+    return plan.registrations_by_source_day(_source_days(spark, data_dir))
 
 
 ATTRIBUTION_REPORT_SQL = _INPUTS_CTE + """
@@ -164,11 +181,11 @@ def run_attribution(spark: SparkSession, touches_path: str, purchases_path: str,
     """The whole attribution job, with stored intermediate tables.
 
     Loads both inputs with explicit schemas, quarantines rows whose date does not parse,
-    stores the credit table and, from it, the billing, registration and report tables under
-    ``out_dir`` (each replacing its earlier version, so a rerun gives the same tables),
+    stores the credit table, the credits summed per user, source and day and, from these sums,
+    the billing, registration and report tables under ``out_dir`` (each replacing its earlier version, so a rerun gives the same tables),
     exports the report as CSV with a header, and returns the stored report. With
     ``table_prefix`` the stored tables are also registered in the catalog under
-    ``<prefix>credits``, ``<prefix>billing_by_source_day``, ``<prefix>registrations_by_source_day``
+    ``<prefix>credits``, ``<prefix>source_day_credits``, ``<prefix>billing_by_source_day``, ``<prefix>registrations_by_source_day``
     and ``<prefix>attribution_report``.
     """
     def named(table: str) -> str | None:
@@ -179,11 +196,13 @@ def run_attribution(spark: SparkSession, touches_path: str, purchases_path: str,
     write_quarantine(bad_touches, f"{out_dir}/quarantine/users_utm")
     write_quarantine(bad_purchases, f"{out_dir}/quarantine/purchases")
     # Partitioned by day: later reports over a date range read only those days.
-    credits = replace_table(plan.attribution_credits(purchases, touches, share), f"{out_dir}/credits",
-                            partition_by=["calendar_date"], name=named("credits"))
-    billing = replace_table(plan.billing_by_source_day(credits), f"{out_dir}/billing_by_source_day",
+    replace_table(plan.attribution_credits(purchases, touches, share), f"{out_dir}/credits",
+                  partition_by=["calendar_date"], name=named("credits"))
+    source_days = replace_table(plan.source_day_credits(purchases, touches, share), f"{out_dir}/source_day_credits",
+                                name=named("source_day_credits"))
+    billing = replace_table(plan.billing_by_source_day(source_days), f"{out_dir}/billing_by_source_day",
                             name=named("billing_by_source_day"))
-    registrations = replace_table(plan.registrations_by_source_day(credits), f"{out_dir}/registrations_by_source_day",
+    registrations = replace_table(plan.registrations_by_source_day(source_days), f"{out_dir}/registrations_by_source_day",
                                   name=named("registrations_by_source_day"))
     report = replace_table(plan.merge_report(billing, registrations), f"{out_dir}/attribution_report",
                            name=named("attribution_report"))
@@ -209,8 +228,7 @@ FROM paid p LEFT JOIN per USING (purchase_id)
 
 def unassigned_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per purchase: closing and assist credit and the part of the amount left unassigned."""
-    purchases = _purchases(spark, data_dir)
-    return plan.unassigned_billing(purchases, plan.attribution_credits(purchases, _touches(spark, data_dir)))
+    return plan.unassigned_billing(_purchases(spark, data_dir), _touches(spark, data_dir))
 
 
 CREDITED_REVENUE_BY_SOURCE_SQL = _INPUTS_CTE + """
@@ -223,7 +241,7 @@ FROM credits GROUP BY 1
 
 def credited_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing, assist and total credit and credited purchases per source, all days together."""
-    return plan.credited_revenue_by_source(_credits(spark, data_dir))
+    return plan.credited_revenue_by_source(_source_days(spark, data_dir))
 
 
 TOUCHES_BY_SOURCE_DAY_SQL = _INPUTS_CTE + """
@@ -366,4 +384,4 @@ FROM credits GROUP BY 1, 2
 
 def campaign_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited revenue and purchases per source, with campaign tags reported apart."""
-    return plan.campaign_credits(_credits(spark, data_dir))
+    return plan.campaign_credits(_source_days(spark, data_dir))

@@ -10,8 +10,10 @@ which collapses a scripted visitor's millions of rows into at most days x source
 Every join that compares dates runs between such per-user summaries and the distinct
 purchase days of the user, so its size is bounded by the calendar, not by row counts. Only
 the final equi-join on (user, purchase day) meets the purchases themselves, and adaptive
-execution splits a hot (user, day) partition there. Money is summed as exact decimals so a
-report does not depend on partitioning.
+execution splits a hot (user, day) partition there. The reports over credits never build
+single credits: running sums over each user's days give what every source-day earns
+(``source_day_credits``). Money is summed as exact decimals so a report does not depend on
+partitioning.
 """
 
 from __future__ import annotations
@@ -23,15 +25,10 @@ from tidewater.functions.columns import day_first_date, day_first_timestamp, str
 from tidewater.operators.ranking import top_per_group
 
 DEFAULT_SHARE = 0.5
+# Sums of money, rounded at 1e-12, so that a total is independent of row order.
 _SUM_TYPE = "decimal(38,12)"
 
 
-def _exact_sum(c) -> Column:
-    """Sum doubles as decimals (rounded at 1e-12) so the total is independent of row order."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(_SUM_TYPE))
-
-
 # ---------------------------------------------------------------- loading
 
 def split_touches(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,15 +87,14 @@ def purchase_days(purchases: DataFrame) -> DataFrame:
 
 
 def earlier_source_days(purchases: DataFrame, days: DataFrame) -> DataFrame:
-    """For each (user, purchase day): every earlier source-day with its touch count, and
-    ``n_earlier``, the number of earlier touch rows. Bounded by days x source-days per user."""
+    """For each (user, purchase day): every earlier source-day with its touch count.
+    Bounded by days x source-days per user."""
     p = purchase_days(purchases).alias("p")
     d = days.alias("d")
     pairs = p.join(d, (F.col("p.user_id") == F.col("d.user_id"))
                    & (F.col("d.calendar_date") < F.col("p.purchase_date")), "inner")
-    pairs = pairs.select(F.col("p.user_id").alias("user_id"), "p.purchase_date", "d.utm_source",
-                         "d.calendar_date", "d.n_touches")
-    return pairs.withColumn("n_earlier", F.sum("n_touches").over(Window.partitionBy("user_id", "purchase_date")))
+    return pairs.select(F.col("p.user_id").alias("user_id"), "p.purchase_date", "d.utm_source",
+                        "d.calendar_date", "d.n_touches")
 
 
 def _per_touch_row(credits: DataFrame, touches: DataFrame) -> DataFrame:
@@ -182,31 +178,110 @@ def earlier_touch_lists(purchases: DataFrame, touches: DataFrame) -> DataFrame:
                     expanded.alias("touches")))
 
 
+def _user_days(order: str = "asc", upto: int = -1) -> Window:
+    """Each user's days before the current one in ``order``; ``upto=0`` includes the current day."""
+    day = F.unix_date("calendar_date")
+    return (Window.partitionBy("user_id").orderBy(day.desc() if order == "desc" else day.asc())
+            .rangeBetween(Window.unboundedPreceding, upto))
+
+
+def earlier_touch_counts(purchases: DataFrame, touches: DataFrame) -> DataFrame:
+    """Per purchase, the buyer's touch rows before the purchase day and their distinct sources.
+
+    The same counts as :func:`earlier_touch_lists` without the lists: running sums over each
+    user's days, so neither a row nor the work grows with purchases times touches. Purchases
+    without an earlier touch give no row.
+    """
+    per_day = _purchase_day_touches(purchases, touches).where(F.col("n_earlier") > 0)
+    return (purchases.join(per_day, ["user_id", "purchase_date"], "inner")
+            .select("purchase_id", "user_id", "amount", "n_earlier", "n_sources"))
+
+
+def _purchase_day_touches(purchases: DataFrame, touches: DataFrame) -> DataFrame:
+    """Per (user, purchase day): ``n_same_day`` sources visited from that day, and before it
+    ``n_earlier`` touch rows, ``n_source_days`` source-days and ``n_sources`` sources."""
+    first_day = F.min("calendar_date").over(Window.partitionBy("user_id", "utm_source"))
+    visits = (touch_days(touches).withColumn("new", (F.col("calendar_date") == first_day).cast("long"))
+              .groupBy("user_id", "calendar_date")
+              .agg(F.sum("n_touches").alias("n_touches"), F.count(F.lit(1)).alias("sources"), F.sum("new").alias("new"))
+              .withColumn("bought", F.lit(False)))
+    none = F.lit(0).cast("long")
+    buys = purchase_days(purchases).select(
+        "user_id", F.col("purchase_date").alias("calendar_date"), none.alias("n_touches"), none.alias("sources"),
+        none.alias("new"), F.lit(True).alias("bought"))
+    before = _user_days()
+
+    def earlier(c: str) -> Column:
+        return F.coalesce(F.sum(c).over(before), none)
+
+    return (visits.unionByName(buys)
+            .withColumn("n_same_day", F.sum("sources").over(Window.partitionBy("user_id", "calendar_date")))
+            .withColumn("n_earlier", earlier("n_touches")).withColumn("n_source_days", earlier("sources"))
+            .withColumn("n_sources", earlier("new")).where("bought")
+            .select("user_id", F.col("calendar_date").alias("purchase_date"), "n_same_day", "n_earlier",
+                    "n_source_days", "n_sources"))
+
+
 # ---------------------------------------------------------------- reports over credits
 
-def billing_by_source_day(credits: DataFrame) -> DataFrame:
-    """Credited billing and credit rows per source and day (a NULL source is its own group)."""
-    return credits.groupBy("utm_source", "calendar_date").agg(
-        _exact_sum("credit").cast("double").alias("total_billing"),
-        F.count(F.lit(1)).alias("number_of_purchases"))
+def source_day_credits(purchases: DataFrame, touches: DataFrame, share: float = DEFAULT_SHARE) -> DataFrame:
+    """What each source earned from each user's visits of one day, over all purchases.
 
+    The sums of :func:`attribution_credits` per (user, source, day), without building single
+    credits. A running sum over the user's earlier days counts the touches that share a
+    purchase day's assist credit; a running sum over later days adds up what those purchases
+    pay to the day. One shuffle by user, and a user's group holds one row per day and source.
 
-def _first_day_sources(credits: DataFrame) -> DataFrame:
+    Columns: user_id, utm_source, calendar_date, closing_credit, assist_credit (exact
+    decimals), n_closing, n_assist (purchases). Source-days without any credit are left out.
+    """
+    paid = purchases.where(F.col("amount").isNotNull() & F.col("user_id").isNotNull())
+    buys = (paid.groupBy("user_id", F.col("purchase_date").alias("calendar_date"))
+            .agg(F.sum("amount").cast("double").alias("paid"), F.count(F.lit(1)).alias("n_paid")))
+    visits = touch_days(touches.where(F.col("user_id").isNotNull())).withColumn("visit", F.lit(True))
+    same_day = Window.partitionBy("user_id", "calendar_date")
+    later = _user_days("desc")
+    zero, none = F.lit(0).cast(_SUM_TYPE), F.lit(0).cast("long")
+    closing = (F.col("paid") * F.lit(float(share))).cast(_SUM_TYPE)
+    # NULL where the buyer has no earlier touch, so that nobody earns it
+    assist = (F.col("paid") * F.lit(1.0 - float(share)) / F.col("n_earlier")).cast(_SUM_TYPE)
+    return (visits.unionByName(buys, allowMissingColumns=True)
+            .withColumn("n_earlier", F.sum("n_touches").over(_user_days()))
+            .withColumn("closing_credit", F.coalesce(F.sum(closing).over(same_day), zero))
+            .withColumn("n_closing", F.coalesce(F.sum("n_paid").over(same_day), none))
+            .withColumn("assist_credit", F.coalesce(F.sum(assist).over(later), zero))
+            .withColumn("n_assist", F.coalesce(F.sum("n_paid").over(later), none))
+            .where(F.col("visit") & (F.col("n_closing") + F.col("n_assist") > 0))
+            .select("user_id", "utm_source", "calendar_date", "closing_credit", "assist_credit",
+                    "n_closing", "n_assist"))
+
+
+def billing_by_source_day(source_days: DataFrame) -> DataFrame:
+    """Credited billing and credits per source and day (a NULL source is its own group).
+
+    This and the next reports read the table of :func:`source_day_credits`.
+    """
+    return source_days.groupBy("utm_source", "calendar_date").agg(
+        F.sum(F.col("closing_credit") + F.col("assist_credit")).cast("double").alias("total_billing"),
+        F.sum(F.col("n_closing") + F.col("n_assist")).alias("number_of_purchases"))
+
+
+def _first_day_sources(source_days: DataFrame) -> DataFrame:
     """(user_id, utm_source, calendar_date) of each user's earliest credited day."""
-    usd = credits.select("user_id", "utm_source", "calendar_date").distinct()
     first = F.min("calendar_date").over(Window.partitionBy("user_id"))
-    return usd.withColumn("first_date", first).where(F.col("calendar_date") == F.col("first_date"))
+    return (source_days.select("user_id", "utm_source", "calendar_date").withColumn("first_date", first)
+            .where(F.col("calendar_date") == F.col("first_date")))
 
 
-def first_credited_day(credits: DataFrame) -> DataFrame:
+def first_credited_day(source_days: DataFrame) -> DataFrame:
     """Per credited user: the earliest credited day and how many sources share it."""
-    return (_first_day_sources(credits).groupBy("user_id")
+    return (_first_day_sources(source_days).groupBy("user_id")
             .agg(F.min("first_date").alias("first_date"), F.count(F.lit(1)).alias("n_sources")))
 
 
-def registrations_by_source_day(credits: DataFrame) -> DataFrame:
+def registrations_by_source_day(source_days: DataFrame) -> DataFrame:
     """Users per source and day whose first credited day it is (once per source and day)."""
-    return (_first_day_sources(credits).groupBy("utm_source", "calendar_date")
+    return (_first_day_sources(source_days).groupBy("utm_source", "calendar_date")
             .agg(F.count(F.lit(1)).alias("number_of_registrations")))
 
 
@@ -226,37 +301,44 @@ def merge_report(billing: DataFrame, registrations: DataFrame) -> DataFrame:
         F.col("b.total_billing").alias("total_billing"))
 
 
-def attribution_report(credits: DataFrame) -> DataFrame:
+def attribution_report(source_days: DataFrame) -> DataFrame:
     """Registrations, credited purchases and billing per source and day."""
-    return merge_report(billing_by_source_day(credits), registrations_by_source_day(credits))
+    return merge_report(billing_by_source_day(source_days), registrations_by_source_day(source_days))
+
 
+def unassigned_billing(purchases: DataFrame, touches: DataFrame, share: float = DEFAULT_SHARE) -> DataFrame:
+    """Per purchase with an amount: its closing and assist credit and the unassigned rest.
 
-def unassigned_billing(purchases: DataFrame, credits: DataFrame) -> DataFrame:
-    """Per purchase with an amount: its closing and assist credit and the unassigned rest."""
-    per = credits.groupBy("purchase_id").agg(
-        _exact_sum(F.when(F.col("kind") == "closing", F.col("credit"))).alias("closing"),
-        _exact_sum(F.when(F.col("kind") == "assist", F.col("credit"))).alias("assist"))
+    Every source of the purchase day earns ``share`` of the amount; each earlier source-day
+    earns the other share divided by the earlier touch rows.
+    """
     paid = purchases.where(F.col("amount").isNotNull())
-    zero = F.lit(0).cast(_SUM_TYPE)
-    out = paid.join(per, "purchase_id", "left").select(
-        "purchase_id", "user_id", "amount",
-        F.coalesce("closing", zero).alias("closing"), F.coalesce("assist", zero).alias("assist"))
-    return out.select("purchase_id", "user_id", "amount",
-                      F.col("closing").cast("double").alias("closing_credit"),
-                      F.col("assist").cast("double").alias("assist_credit"),
-                      (F.col("amount") - F.col("closing") - F.col("assist")).cast("double").alias("unassigned"))
+    amount = F.col("amount").cast("double")
+    closing = amount * F.lit(float(share)) * F.col("n_same_day")
+    assist = F.when(F.col("n_earlier") > 0,
+                    amount * F.lit(1.0 - float(share)) * F.col("n_source_days") / F.col("n_earlier"))
+    zero = F.lit(0.0)
+    return (paid.join(_purchase_day_touches(paid, touches), ["user_id", "purchase_date"], "left")
+            .select("purchase_id", "user_id", "amount", F.coalesce(closing, zero).alias("closing_credit"),
+                    F.coalesce(assist, zero).alias("assist_credit"))
+            .withColumn("unassigned", amount - F.col("closing_credit") - F.col("assist_credit")))
+
 
+def _credited_users(source_days: DataFrame, *source: Column) -> DataFrame:
+    """Credits per user and source. ``n_purchases`` counts distinct purchases: a source-day earns
+    from every purchase on or after it, so the user's earliest one from the source has them all."""
+    return source_days.groupBy("user_id", *source).agg(
+        F.sum("closing_credit").alias("closing"), F.sum("assist_credit").alias("assist"),
+        F.max(F.col("n_closing") + F.col("n_assist")).alias("n_purchases"))
 
-def credited_revenue_by_source(credits: DataFrame) -> DataFrame:
+
+def credited_revenue_by_source(source_days: DataFrame) -> DataFrame:
     """Closing, assist and total credit and credited purchases per source, all days together."""
-    agg = credits.groupBy("utm_source").agg(
-        _exact_sum(F.when(F.col("kind") == "closing", F.col("credit"))).alias("c"),
-        _exact_sum(F.when(F.col("kind") == "assist", F.col("credit"))).alias("a"),
-        F.countDistinct("purchase_id").alias("n_purchases"))
-    zero = F.lit(0).cast(_SUM_TYPE)
-    c, a = F.coalesce("c", zero), F.coalesce("a", zero)
-    return agg.select("utm_source", c.cast("double").alias("closing_credit"), a.cast("double").alias("assist_credit"),
-                      (c + a).cast("double").alias("total_credit"), "n_purchases")
+    agg = _credited_users(source_days, F.col("utm_source")).groupBy("utm_source").agg(
+        F.sum("closing").alias("c"), F.sum("assist").alias("a"), F.sum("n_purchases").alias("n_purchases"))
+    return agg.select("utm_source", F.col("c").cast("double").alias("closing_credit"),
+                      F.col("a").cast("double").alias("assist_credit"),
+                      (F.col("c") + F.col("a")).cast("double").alias("total_credit"), "n_purchases")
 
 
 # ---------------------------------------------------------------- touch statistics and single-touch models
@@ -300,15 +382,16 @@ def last_touch_attribution(purchases: DataFrame, touches: DataFrame) -> DataFram
     """Each purchase wholly to the buyer's latest touch on or before the purchase day."""
     day_last = top_per_group(touches, ["user_id", "calendar_date"],
                              [F.col("touch_ts").desc_nulls_last(), F.col("utm_source").asc_nulls_first()])
-    day_last = day_last.select("user_id", "calendar_date", "utm_source").alias("d")
-    p = purchase_days(purchases.where(F.col("amount").isNotNull())).alias("p")
-    cand = p.join(day_last, (F.col("p.user_id") == F.col("d.user_id"))
-                  & (F.col("d.calendar_date") <= F.col("p.purchase_date")), "inner").select(
-        F.col("p.user_id").alias("user_id"), "p.purchase_date", "d.calendar_date", "d.utm_source")
-    best = top_per_group(cand, ["user_id", "purchase_date"], [F.col("calendar_date").desc()])
+    visits = day_last.select("user_id", "calendar_date", F.struct("utm_source", "calendar_date").alias("touch"))
     paid = purchases.where(F.col("amount").isNotNull())
+    buys = purchase_days(paid).withColumnRenamed("purchase_date", "calendar_date").withColumn("bought", F.lit(True))
+    # One ordered pass over each user's days carries the latest touch forward to the purchase days.
+    latest = F.last("touch", ignorenulls=True).over(_user_days(upto=0))
+    best = (visits.unionByName(buys, allowMissingColumns=True).withColumn("latest", latest)
+            .where(F.col("bought") & F.col("latest").isNotNull())
+            .select("user_id", F.col("calendar_date").alias("purchase_date"), "latest"))
     return (paid.join(best, ["user_id", "purchase_date"], "inner")
-            .select("purchase_id", "user_id", "utm_source", "calendar_date",
+            .select("purchase_id", "user_id", "latest.utm_source", "latest.calendar_date",
                     F.col("amount").cast("double").alias("credit")))
 
 
@@ -395,18 +478,16 @@ def sessions_by_source_day(touches: DataFrame, gap_minutes: int = 30) -> DataFra
             .agg(F.count(F.lit(1)).alias("n_sessions"), F.countDistinct("user_id").alias("n_users")))
 
 
-def campaign_credits(credits: DataFrame) -> DataFrame:
+def campaign_credits(source_days: DataFrame) -> DataFrame:
     """Credited revenue and purchases per source and campaign.
 
     A source written ``Name?cmp=campaign`` is reported as source ``Name`` with that campaign;
     other sources have a NULL campaign. Case is kept, as everywhere else.
     """
-    source = F.col("utm_source")
-    has_campaign = F.instr(source, "?cmp=") > 0
-    split = credits.select(
-        F.when(has_campaign, F.substring_index(source, "?cmp=", 1)).otherwise(source).alias("source"),
-        F.when(has_campaign, F.expr("substr(utm_source, instr(utm_source, '?cmp=') + 5)")).alias("campaign"),
-        "purchase_id", "credit")
-    return split.groupBy("source", "campaign").agg(
-        _exact_sum("credit").cast("double").alias("total_credit"),
-        F.countDistinct("purchase_id").alias("n_purchases"))
+    text = F.col("utm_source")
+    has_campaign = F.instr(text, "?cmp=") > 0
+    source = F.when(has_campaign, F.substring_index(text, "?cmp=", 1)).otherwise(text).alias("source")
+    campaign = F.when(has_campaign, F.expr("substr(utm_source, instr(utm_source, '?cmp=') + 5)")).alias("campaign")
+    return _credited_users(source_days, source, campaign).groupBy("source", "campaign").agg(
+        F.sum(F.col("closing") + F.col("assist")).cast("double").alias("total_credit"),
+        F.sum("n_purchases").alias("n_purchases"))
