@@ -29,6 +29,9 @@ CASES = [
     ("time_decay_attribution", jobs.TIME_DECAY_ATTRIBUTION_SQL),
     ("sessions_by_source_day", jobs.SESSIONS_BY_SOURCE_DAY_SQL),
     ("campaign_credits", jobs.CAMPAIGN_CREDITS_SQL),
+    ("repeat_buyers_by_first_source", jobs.REPEAT_BUYERS_BY_FIRST_SOURCE_SQL),
+    ("cohort_lifetime_value", jobs.COHORT_LIFETIME_VALUE_SQL),
+    ("purchase_paths", jobs.PURCHASE_PATHS_SQL),
 ]
 
 

@@ -70,7 +70,7 @@ def test_fact_stream_resumes_without_loss_or_repeat(spark, small_dir):
         plan.rejected_user_records(records), ["kafka_partition", "kafka_offset", "reason"])
     assert got.count() + rejects.count() == records.count()
 
-    messages = job.stored_messages(spark, out)
+    messages = job.published_messages(spark, out)
     assert _rows(messages, ["kafka_partition", "kafka_offset", "fact_value"]) == _rows(
         plan.fact_messages(records), ["kafka_partition", "kafka_offset", "fact_value"])
 
@@ -87,6 +87,7 @@ def test_fact_stream_resumes_without_loss_or_repeat(spark, small_dir):
     ("reject_counts", batch_jobs.REJECT_COUNTS_SQL),
     ("message_counts_by_window", batch_jobs.MESSAGE_COUNTS_BY_WINDOW_SQL),
     ("account_message_counts", batch_jobs.ACCOUNT_MESSAGE_COUNTS_SQL),
+    ("account_history", batch_jobs.ACCOUNT_HISTORY_SQL),
 ])
 def test_stream_job_matches_sql(spark, mid_dir, name, sql):
     df = getattr(streams, name)(spark, mid_dir)
@@ -120,7 +121,7 @@ def test_running_counts_continue_after_a_restart(spark, small_dir):
     root = tempfile.mkdtemp(prefix="counts-out-")
     files = _split_dump(src, staging, 4)
     runners = {"rejects": job.run_reject_counts, "windows": job.run_message_counts_by_window,
-               "pairs": job.run_account_visitor_counts}
+               "history": job.run_account_history, "pairs": job.run_account_visitor_counts}
 
     def run_all():
         for name, runner in runners.items():
@@ -139,6 +140,7 @@ def test_running_counts_continue_after_a_restart(spark, small_dir):
     assert_same(spark.read.parquet(os.path.join(root, "rejects", "result")), con, batch_jobs.REJECT_COUNTS_SQL)
     assert_same(spark.read.parquet(os.path.join(root, "windows", "result")), con,
                 batch_jobs.MESSAGE_COUNTS_BY_WINDOW_SQL)
+    assert_same(job.stored_history(spark, os.path.join(root, "history")), con, batch_jobs.ACCOUNT_HISTORY_SQL)
     pairs = job.stored_pairs(spark, os.path.join(root, "pairs"))
     assert_same(job.account_counts_from_pairs(pairs), con, batch_jobs.ACCOUNT_MESSAGE_COUNTS_SQL)
 

@@ -159,3 +159,25 @@ def test_rank_values_inside_one_narrow_band(spark):
     for i, p in enumerate(ps):
         k = max(1, -(-len(ordered) * round(p * 1000) // 1000))
         assert got[i] == ordered[k - 1], p
+
+
+def test_forecast_beats_last_week_and_the_zone_mean(spark, mid_dir):
+    from tests.compare import duck
+    from tidewater.jobs.trips import zone_demand_forecast
+    got = {(r.location_id, str(r.pickup_date), r.hour): (r.actual_rides, r.forecast_rides)
+           for r in zone_demand_forecast(spark, mid_dir).collect()}
+    seen = {(z, str(d), h): n for z, d, h, n in duck(mid_dir).execute("""
+        SELECT pu_location_id, CAST(pickup_ts AS DATE), strftime(pickup_ts, '%H'), count(passenger_count)
+        FROM taxi_trips WHERE pickup_ts >= '2018-01-01' GROUP BY ALL""").fetchall()}
+    means = {}
+    for (z, d, _), n in seen.items():
+        if d < "2018-01-25":
+            means[z] = means.get(z, 0) + n / (24 * 24)
+    assert len(got) == len({z for z, _, _ in got}) * 7 * 24
+    errors = [0.0, 0.0, 0.0]
+    for (z, d, h), (actual, forecast) in got.items():
+        assert actual == seen.get((z, d, h), 0) and 0 <= forecast < float("inf")
+        week_before = seen.get((z, f"2018-01-{int(d[-2:]) - 7:02d}", h), 0)
+        for i, guess in enumerate([forecast, week_before, means.get(z, 0)]):
+            errors[i] += (guess - actual) ** 2
+    assert errors[0] < min(errors[1:]), errors

@@ -121,3 +121,25 @@ def test_status_changes_stitch_blocks(spark):
     got = sorted(((r.old_status, r.new_status, r.n_changes)
                   for r in plan.account_status_changes(_records(spark, docs), block=2).collect()), key=repr)
     assert got == sorted([("active", "past_due", 1), ("past_due", None, 1), (None, "active", 1)], key=repr)
+
+
+def test_payload_must_be_exactly_one_object(spark):
+    good = json.dumps(GOOD)
+    payloads = [good + "] [" + good, good + ",0] " + good, good + "," + good, " " + good + "\n",
+                good[:-1] + ', "rule_key": "r-2"}']
+    reasons = {r.kafka_offset: r.reason for r in plan.rejected_user_records(_records(spark, payloads)).collect()}
+    assert reasons == {0: "malformed_json", 1: "malformed_json", 2: "malformed_json"}
+
+
+def test_late_message_splits_a_period(spark):
+    # Offsets 0 to 3 were produced at seconds 0, 10, 20 and 5; the last one arrives late.
+    plans, seconds = [1, 1, 2, 3], [0, 10, 20, 5]
+    rows = _records(spark, [_variant(billing_plan_id=p, visitor_id=f"v-{i}") for i, p in enumerate(plans)]).collect()
+    start = dt.datetime(2021, 6, 1)
+    rows = [(*r[:5], start + dt.timedelta(seconds=s), r[6]) for r, s in zip(rows, seconds)]
+    recs = spark.createDataFrame(rows, USER_RECORD_SCHEMA)
+    got = sorted((r.valid_from.second, r.valid_to and r.valid_to.second, r.billing_plan_id)
+                 for r in plan.account_periods(plan.first_copy_facts(recs)).collect())
+    assert got == [(0, 5, 1), (5, 10, 3), (10, 20, 1), (20, None, 2)]
+    changes = {(r.old_plan_id, r.new_plan_id): r.n_changes for r in plan.plan_changes_by_day(recs).collect()}
+    assert changes == {(1, 3): 1, (3, 1): 1, (1, 2): 1}

@@ -15,6 +15,7 @@ CASES = [
     ("rejected_user_records", jobs.REJECTED_USER_RECORDS_SQL),
     ("fact_messages", jobs.FACT_MESSAGES_SQL),
     ("dedup_user_facts", jobs.DEDUP_USER_FACTS_SQL),
+    ("plan_changes_by_day", jobs.PLAN_CHANGES_BY_DAY_SQL),
     ("key_mismatches", jobs.KEY_MISMATCHES_SQL),
     ("plan_mix_by_day", jobs.PLAN_MIX_BY_DAY_SQL),
     ("account_status_changes", jobs.ACCOUNT_STATUS_CHANGES_SQL),

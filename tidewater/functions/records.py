@@ -42,20 +42,24 @@ def _t(name: str) -> str:
 
 
 def parse_payload(value_col: str = "record_value") -> tuple[Column, Column]:
-    """(payload text, parsed VARIANT or NULL when the text is not one JSON object).
+    """(payload text, VARIANT of the array ``[payload, hash of the payload]``).
 
-    The variant parser stops after the first value, so ``{..} {..}`` would pass as its first
-    object; wrapped in brackets, only a single complete value makes a valid one-element array.
+    The variant parser stops after the first complete value, so ``{..} {..}`` alone would pass as
+    its first object. Closed by its own hash, a payload of more or less than one value never
+    leaves that hash as the second element (see :func:`is_one_object`).
     """
     payload = F.col(value_col).cast("string")
-    text = strip_ws(payload)
-    one_value = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
-    looks_like_object = text.startswith("{") & text.endswith("}") & F.coalesce(one_value, F.lit(False))
-    return payload, F.when(looks_like_object, F.try_parse_json(payload))
+    return payload, F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), F.xxhash64(payload), F.lit("]")))
+
+
+def is_one_object(payload: str, v: str) -> Column:
+    """Whether the payload text is exactly one JSON object."""
+    closed = F.expr(f"try_variant_get(`{v}`, '$[1]', 'bigint')") == F.xxhash64(payload)
+    return F.coalesce(closed & strip_ws(F.col(payload)).startswith("{"), F.lit(False))
 
 
 def _get(v: str, path: str) -> Column:
-    return F.expr(f"variant_get(`{v}`, '$.{path}')")
+    return F.expr(f"variant_get(`{v}`, '$[0].{path}')")
 
 
 def extracted_fields(v: str) -> list[Column]:
@@ -73,13 +77,13 @@ def extracted_fields(v: str) -> list[Column]:
     pv = _get(v, "variables.plugin_variable")
     cols += [pv.alias(_x("variables.plugin_variable")),
              F.schema_of_variant(pv).alias(_t("variables.plugin_variable")),
-             F.expr(f"try_variant_get(`{v}`, '$.attributes', 'map<string,variant>') IS NOT NULL").alias("__attrs_ok"),
-             F.forall(F.map_values(F.expr(f"try_variant_get(`{v}`, '$.variables', 'map<string,variant>')")),
+             F.expr(f"try_variant_get(`{v}`, '$[0].attributes', 'map<string,variant>') IS NOT NULL").alias("__attrs_ok"),
+             F.forall(F.map_values(F.expr(f"try_variant_get(`{v}`, '$[0].variables', 'map<string,variant>')")),
                       lambda y: F.schema_of_variant(y) == "STRING").alias("__vars_ok")]
     return cols
 
 
-def reject_reason(value_col: str, v: str) -> Column:
+def reject_reason(value_col: str, payload: str, v: str) -> Column:
     """The first failing check of a message, or NULL when it becomes a fact.
 
     Reads the columns of :func:`extracted_fields`.
@@ -99,7 +103,7 @@ def reject_reason(value_col: str, v: str) -> Column:
         wrong = wrong | (F.col(_t(name)) != "STRING")
     wrong = wrong | ~F.col("__attrs_ok") | ~F.coalesce(F.col("__vars_ok"), F.lit(False))
     return (F.when(value.isNull() | (F.octet_length(value) == 0), "null_value")
-            .when(F.col(v).isNull(), "malformed_json")
+            .when(~is_one_object(payload, v), "malformed_json")
             .when(missing, "missing_field")
             .when(wrong, "wrong_type"))
 

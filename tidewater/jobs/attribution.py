@@ -319,10 +319,13 @@ def days_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.days_to_first_purchase(_purchases(spark, data_dir), _touches(spark, data_dir))
 
 
-REGISTRATIONS_BY_FIRST_SOURCE_SQL = _INPUTS_CTE + _FIRST_TOUCH + r"""
+_REGISTERED = r"""
 , u0 AS (SELECT user_id, split_part(regexp_replace(registration_date, '^\s+|\s+$', '', 'g'), ' ', 1) AS dp FROM users),
   reg AS (SELECT user_id, CAST(try_strptime(dp, '%d/%m/%Y') AS DATE) AS registration_date FROM u0
           WHERE regexp_full_match(dp, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND try_strptime(dp, '%d/%m/%Y') IS NOT NULL)
+"""
+
+REGISTRATIONS_BY_FIRST_SOURCE_SQL = _INPUTS_CTE + _FIRST_TOUCH + _REGISTERED + """
 SELECT reg.registration_date, ft.utm_source AS first_source, ft.user_id IS NOT NULL AS touched, count(*) AS n_users
 FROM reg LEFT JOIN ft USING (user_id) GROUP BY 1, 2, 3
 """
@@ -385,3 +388,62 @@ FROM credits GROUP BY 1, 2
 def campaign_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited revenue and purchases per source, with campaign tags reported apart."""
     return plan.campaign_credits(_source_days(spark, data_dir))
+
+
+REPEAT_BUYERS_BY_FIRST_SOURCE_SQL = _INPUTS_CTE + _FIRST_TOUCH + """
+, f AS (SELECT user_id, min(purchase_date) AS first_purchase FROM pc GROUP BY 1),
+  b AS (SELECT user_id, count(*) FILTER (WHERE purchase_date <= first_purchase + 30) AS n
+        FROM pc JOIN f USING (user_id) GROUP BY 1)
+SELECT ft.utm_source AS first_source, ft.user_id IS NOT NULL AS touched, count(*) AS n_buyers,
+       count(*) FILTER (WHERE n > 1) AS n_repeat_buyers, count(*) FILTER (WHERE n > 1) / count(*) AS repeat_share
+FROM b LEFT JOIN ft USING (user_id) GROUP BY 1, 2
+"""
+
+
+def repeat_buyers_by_first_source(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Share of buyers, by source of their first tagged visit, who buy again within 30 days."""
+    return plan.repeat_buyers_by_first_source(_purchases(spark, data_dir), _touches(spark, data_dir), days)
+
+
+COHORT_LIFETIME_VALUE_SQL = _INPUTS_CTE + _REGISTERED + """
+, r AS (SELECT user_id, registration_date AS d, CAST(date_trunc('week', registration_date) AS DATE) AS cohort_week FROM reg),
+  act AS (SELECT user_id, calendar_date AS day, user_id AS visitor, NULL AS buyer, NULL AS amount FROM touches
+          UNION ALL SELECT user_id, purchase_date, NULL, user_id, amount FROM pc),
+  cells AS (SELECT cohort_week, CAST((day - d) // 7 AS INTEGER) AS week_number, visitor, buyer, amount
+            FROM act JOIN r USING (user_id) WHERE day >= d
+            UNION ALL SELECT DISTINCT cohort_week, 0, NULL, NULL, NULL FROM r),
+  agg AS (SELECT cohort_week, week_number, count(DISTINCT visitor) AS n_visitors, count(DISTINCT buyer) AS n_buyers,
+                 coalesce(sum(amount), 0) AS revenue FROM cells GROUP BY 1, 2),
+  n AS (SELECT cohort_week, count(*) AS n_users FROM r GROUP BY 1)
+SELECT cohort_week, week_number, n_users, n_visitors, n_buyers, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY cohort_week ORDER BY week_number) AS DOUBLE) / n_users AS value_per_user
+FROM agg JOIN n USING (cohort_week)
+"""
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors, buyers and value to date of each week's new users, for every week since they registered."""
+    users = read_users(spark, table_path(data_dir, "users"))
+    return plan.cohort_lifetime_value(users, _purchases(spark, data_dir), _touches(spark, data_dir))
+
+
+PURCHASE_PATHS_SQL = _INPUTS_CTE + """
+, days AS (SELECT user_id, purchase_date, lag(purchase_date) OVER (PARTITION BY user_id ORDER BY purchase_date) AS prev
+           FROM (SELECT DISTINCT user_id, purchase_date FROM pc)),
+  firsts_of AS (SELECT d.user_id, d.purchase_date, t.utm_source, t.calendar_date, t.touch_ts
+                FROM days d JOIN touches t ON t.user_id = d.user_id AND t.calendar_date <= d.purchase_date
+                                          AND (d.prev IS NULL OR t.calendar_date > d.prev)
+                QUALIFY row_number() OVER (PARTITION BY d.user_id, d.purchase_date, t.utm_source
+                                           ORDER BY t.calendar_date, t.touch_ts NULLS LAST) = 1),
+  paths AS (SELECT user_id, purchase_date, min(calendar_date) AS started,
+                   list(utm_source ORDER BY calendar_date, touch_ts NULLS LAST, utm_source NULLS FIRST) AS path
+            FROM firsts_of GROUP BY 1, 2)
+SELECT coalesce(path, []) AS path, count(*) AS n_purchases, coalesce(sum(amount), 0) AS revenue,
+       avg(pc.purchase_date - started) AS mean_days
+FROM pc LEFT JOIN paths USING (user_id, purchase_date) GROUP BY 1
+"""
+
+
+def purchase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, revenue and days taken per sequence of sources that led to a purchase."""
+    return plan.purchase_paths(_purchases(spark, data_dir), _touches(spark, data_dir))

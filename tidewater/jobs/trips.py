@@ -493,3 +493,8 @@ def trip_validation(spark: SparkSession, data_dir: str, span_start: str = "2018-
     counts, quarantine = plan.trip_validation(_trips(spark, data_dir), _zones(spark, data_dir), span_start, span_end)
     write_quarantine(quarantine, job_dir(spark, "quarantine/taxi_trips", data_dir))
     return counts
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, start: str = "2018-01-25", days: int = 7) -> DataFrame:
+    """Expected and actual rides per pickup zone, day and hour of the week from ``start``."""
+    return plan.zone_demand_forecast(_trips(spark, data_dir), _zones(spark, data_dir), start, days)

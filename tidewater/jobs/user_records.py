@@ -147,10 +147,14 @@ def fact_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.fact_messages(_records(spark, data_dir))
 
 
-DEDUP_USER_FACTS_SQL = _FACTS_CTE + f"""
+# Messages that are no resend of an earlier one.
+_FIRSTS_CTE = _FACTS_CTE + """
 , firsts AS (SELECT kafka_partition, kafka_offset FROM user_records
              QUALIFY row_number() OVER (PARTITION BY kafka_partition, record_key, record_value
                                         ORDER BY kafka_offset) = 1)
+"""
+
+DEDUP_USER_FACTS_SQL = _FIRSTS_CTE + f"""
 SELECT {_FACT_COLS} FROM facts JOIN firsts USING (kafka_partition, kafka_offset)
 """
 
@@ -258,3 +262,37 @@ GROUP BY 1, 2, 3
 def account_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and (old, new) status: messages that changed an account's status, and accounts."""
     return plan.account_status_changes(_records(spark, data_dir))
+
+
+PLAN_CHANGES_BY_DAY_SQL = _FIRSTS_CTE + """
+, seq AS (SELECT account_id, facts.kafka_ts, billing_plan_id AS plan_id, lag(billing_plan_id) OVER w AS old_plan_id,
+                 row_number() OVER w AS n
+          FROM facts JOIN firsts USING (kafka_partition, kafka_offset)
+          WINDOW w AS (PARTITION BY account_id ORDER BY facts.kafka_ts, kafka_offset, kafka_partition))
+SELECT CAST(kafka_ts AS DATE) AS day, old_plan_id, plan_id AS new_plan_id,
+       count(*) AS n_changes, count(DISTINCT account_id) AS n_accounts
+FROM seq WHERE n > 1 AND old_plan_id IS DISTINCT FROM plan_id
+GROUP BY 1, 2, 3
+"""
+
+
+def plan_changes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and (old, new) billing plan: changes from an account's previous message, and accounts."""
+    return plan.plan_changes_by_day(_records(spark, data_dir))
+
+
+ACCOUNT_HISTORY_SQL = _FIRSTS_CTE + """
+, moments AS (SELECT account_id, kafka_ts AS ts, attributes_account_status, billing_plan_category, billing_plan_id,
+                     billing_plan_renewal_type,
+                     {'a': attributes_account_status, 'b': billing_plan_category, 'c': billing_plan_id,
+                      'd': billing_plan_renewal_type} AS state
+              FROM facts JOIN firsts USING (kafka_partition, kafka_offset)
+              QUALIFY row_number() OVER (PARTITION BY account_id, kafka_ts
+                                         ORDER BY kafka_offset DESC, kafka_partition DESC) = 1),
+  starts AS (SELECT * FROM moments
+             WINDOW w AS (PARTITION BY account_id ORDER BY ts)
+             QUALIFY row_number() OVER w = 1 OR lag(state) OVER w IS DISTINCT FROM state)
+SELECT account_id, ts AS valid_from, lead(ts) OVER (PARTITION BY account_id ORDER BY ts) AS valid_to,
+       attributes_account_status, billing_plan_category, billing_plan_id, billing_plan_renewal_type
+FROM starts
+"""

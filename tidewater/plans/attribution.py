@@ -491,3 +491,78 @@ def campaign_credits(source_days: DataFrame) -> DataFrame:
     return _credited_users(source_days, source, campaign).groupBy("source", "campaign").agg(
         F.sum(F.col("closing") + F.col("assist")).cast("double").alias("total_credit"),
         F.sum("n_purchases").alias("n_purchases"))
+
+
+# ---------------------------------------------------------------- buyers and cohorts
+
+def repeat_buyers_by_first_source(purchases: DataFrame, touches: DataFrame, days: int = 30) -> DataFrame:
+    """Buyers per source of their first tagged visit, and how many buy again within ``days`` days
+    of their first purchase (a second purchase on the same day counts)."""
+    per_day = purchases.groupBy("user_id", "purchase_date").agg(F.count(F.lit(1)).alias("n"))
+    since_first = F.datediff("purchase_date", F.min("purchase_date").over(Window.partitionBy("user_id")))
+    buyers = (per_day.withColumn("soon", F.when(since_first <= days, F.col("n")))
+              .groupBy("user_id").agg((F.sum("soon") > 1).cast("long").alias("repeats")))
+    first = first_touches(touches).select("user_id", F.col("utm_source").alias("first_source"),
+                                          F.lit(True).alias("touched"))
+    return (buyers.join(first, "user_id", "left")
+            .groupBy("first_source", F.coalesce("touched", F.lit(False)).alias("touched"))
+            .agg(F.count(F.lit(1)).alias("n_buyers"), F.sum("repeats").alias("n_repeat_buyers"))
+            .withColumn("repeat_share", F.col("n_repeat_buyers") / F.col("n_buyers")))
+
+
+def cohort_lifetime_value(users: DataFrame, purchases: DataFrame, touches: DataFrame) -> DataFrame:
+    """Visitors, buyers, revenue and revenue to date per user, by week of registration and weeks since.
+
+    Weeks are counted from each user's own registration day. Visits and purchases are summed up
+    per user and day before they meet the users; those before registration are left out.
+    """
+    registered = day_first_date("registration_date")
+    reg = (users.select("user_id", registered.alias("registered")).where(F.col("registered").isNotNull())
+           .withColumn("cohort_week", F.date_sub("registered", F.weekday("registered"))))
+    visits = touches.select("user_id", F.col("calendar_date").alias("day")).distinct().withColumn("visits", F.lit(1))
+    buys = purchases.groupBy("user_id", F.col("purchase_date").alias("day")).agg(
+        F.sum("amount").alias("revenue"), F.lit(1).alias("buys"))
+    week = F.floor(F.datediff("day", "registered") / F.lit(7)).cast("int")
+    weekly = (visits.unionByName(buys, allowMissingColumns=True).join(reg, "user_id")
+              .where(F.col("day") >= F.col("registered"))
+              .groupBy("cohort_week", week.alias("week_number"), "user_id")
+              .agg(F.max("visits").alias("visits"), F.max("buys").alias("buys"), F.sum("revenue").alias("revenue")))
+    cohorts = reg.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("n_users"))
+    # Every cohort has a first week, even without any visit or purchase in it.
+    first_weeks = cohorts.select("cohort_week", F.lit(0).alias("week_number"))
+    money = "decimal(22,2)"
+    cells = (weekly.unionByName(first_weeks, allowMissingColumns=True).groupBy("cohort_week", "week_number")
+             .agg(F.count("visits").alias("n_visitors"), F.count("buys").alias("n_buyers"),
+                  F.coalesce(F.sum("revenue"), F.lit(0)).cast(money).alias("revenue")))
+    to_date = F.sum("revenue").over(Window.partitionBy("cohort_week").orderBy("week_number"))
+    return (cells.join(cohorts, "cohort_week").withColumn("value_per_user", to_date.cast("double") / F.col("n_users"))
+            .select("cohort_week", "week_number", "n_users", "n_visitors", "n_buyers", "revenue", "value_per_user"))
+
+
+def purchase_paths(purchases: DataFrame, touches: DataFrame) -> DataFrame:
+    """Purchases, revenue and mean days per sequence of sources that led to them.
+
+    A path starts after the buyer's previous purchase day and ends on the purchase day; it names
+    each source once, in order of its first visit. Purchases without a visit have the empty path.
+    Visits are reduced to one row per user, day and source before a user's days are ordered.
+    """
+    at = F.struct(F.col("calendar_date").alias("day"), F.col("touch_ts").isNull().alias("untimed"), F.col("touch_ts").alias("ts"))
+    visits = touches.groupBy("user_id", "calendar_date", "utm_source").agg(F.min(at).alias("at"))
+    buys = purchases.groupBy("user_id", F.col("purchase_date").alias("calendar_date")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"))
+    path = F.coalesce(F.count("n").over(_user_days()), F.lit(0))
+    sources = (visits.unionByName(buys, allowMissingColumns=True).withColumn("path", path)
+               .groupBy("user_id", "path", F.col("at").isNotNull().alias("visit"), "utm_source")
+               .agg(F.min("at").alias("at"), F.sum("n").alias("n"), F.sum("revenue").alias("revenue"),
+                    F.max("calendar_date").alias("day")))
+    step = F.when(F.col("visit"), F.struct("at", F.col("utm_source").isNotNull().alias("named"), "utm_source"))
+    paths = (sources.groupBy("user_id", "path")
+             .agg(F.sort_array(F.collect_list(step)).alias("steps"), F.sum("n").alias("n"),
+                  F.sum("revenue").alias("revenue"), F.max(F.when(~F.col("visit"), F.col("day"))).alias("bought"))
+             .where(F.col("n").isNotNull()))
+    days = F.datediff("bought", F.get("steps", F.lit(0))["at"]["day"])
+    return (paths.select(F.transform("steps", lambda x: x["utm_source"]).alias("path"), "n", "revenue", days.alias("days"))
+            .groupBy("path").agg(
+                F.sum("n").alias("n_purchases"),
+                F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+                (F.sum(F.col("days") * F.col("n")) / F.sum(F.when(F.col("days").isNotNull(), F.col("n")))).alias("mean_days")))

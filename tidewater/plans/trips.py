@@ -320,6 +320,46 @@ def taxi_questions(trips: DataFrame, zones: DataFrame, p: float = DEFAULT_P) ->
     return zone.unionByName(hour).unionByName(seg_hour).unionByName(seg_pay).select(*schema_cols)
 
 
+# ---------------------------------------------------------------- forecast
+
+def zone_demand_forecast(trips: DataFrame, zones: DataFrame, start: str = "2018-01-25", days: int = 7,
+                         history_start: str = "2018-01-01", prior_days: float = 14.0) -> DataFrame:
+    """Actual and expected rides per pickup zone, day and hour for ``days`` days from ``start``.
+
+    Expected rides are learned from the trips from ``history_start`` until ``start``: the zone's mean for
+    the hour, drawn towards its overall level times the city's daily profile as if that had been seen
+    for ``prior_days`` days, so quiet zones don't follow single rides; then scaled by how the
+    city's rides in that hour differ between weekdays.
+    """
+    rides = (with_hour(trips).groupBy("pu_location_id", F.to_date("pickup_ts").alias("pickup_date"), "hour")
+             .agg(F.count("passenger_count").alias("rides")).withColumnRenamed("pu_location_id", "location_id"))
+    first, last = F.lit(start).cast("date"), F.date_add(F.lit(start).cast("date"), days - 1)
+    since = F.lit(history_start).cast("date")
+    past = rides.where((F.col("pickup_date") >= since) & (F.col("pickup_date") < first))
+    n_days = F.datediff(first, since)
+    weekday = F.weekday("pickup_date").alias("weekday")
+    calendar = (trips.sparkSession.range(1).select(F.explode(F.sequence(since, F.date_sub(first, 1))).alias("pickup_date"))
+                .groupBy(weekday).agg(F.count(F.lit(1)).alias("n_weekdays")))
+    every = Window.partitionBy(F.lit(1))  # at most 168 rows, one per weekday and hour
+    by_hour = Window.partitionBy("hour")
+    city = (past.groupBy(weekday, "hour").agg(F.sum("rides").alias("rides")).join(calendar, "weekday")
+            .select("weekday", "hour", (F.sum("rides").over(by_hour) / F.sum("rides").over(every)).alias("hour_share"),
+                    (F.col("rides") / F.col("n_weekdays") / (F.sum("rides").over(by_hour) / n_days)).alias("weekday_factor")))
+    zone_days = past.groupBy("location_id").agg((F.sum("rides") / n_days).alias("per_day"))
+    zone_hours = past.groupBy("location_id", "hour").agg(F.sum("rides").alias("seen"))
+
+    ids = zones.select("location_id").union(trips.select("pu_location_id")).where("location_id IS NOT NULL").distinct()
+    hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.lpad(h.cast("string"), 2, "0"))
+    cells = (ids.withColumn("pickup_date", F.explode(F.sequence(first, last))).withColumn("hour", F.explode(hours))
+             .withColumn("weekday", F.weekday("pickup_date")))
+    level = ((F.coalesce("seen", F.lit(0)) + F.lit(prior_days) * F.col("per_day") * F.col("hour_share"))
+             / (n_days + F.lit(prior_days)))
+    return (cells.join(rides, ["location_id", "pickup_date", "hour"], "left").join(city, ["weekday", "hour"], "left")
+            .join(zone_days, "location_id", "left").join(zone_hours, ["location_id", "hour"], "left")
+            .select("location_id", "pickup_date", "hour", F.coalesce("rides", F.lit(0)).alias("actual_rides"),
+                    F.coalesce(level * F.col("weekday_factor"), F.lit(0.0)).alias("forecast_rides")))
+
+
 # ---------------------------------------------------------------- validation
 
 CHECKS = ["repeated_row", "null_passenger_count", "null_trip_distance", "dropoff_before_pickup",
@@ -328,28 +368,23 @@ CHECKS = ["repeated_row", "null_passenger_count", "null_trip_distance", "dropoff
 
 def trip_checks(trips: DataFrame, zones: DataFrame, span_start: str = "2018-01-01",
                 span_end: str = "2018-02-01") -> DataFrame:
-    """Distinct trip rows with ``copies`` (how often each occurs) and one flag per check.
-
-    Identical rows are grouped once (the only shuffle); every other check is a property of
-    the row, so it is evaluated once per distinct row and weighted by ``copies``.
-    """
-    cols = trips.columns
-    grouped = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    """Every trip with ``failed_checks``, the names of the row checks it fails; no trip is shuffled."""
     ids = zones.select("location_id").distinct()
     known_pu = ids.select(F.col("location_id").alias("pu_location_id"), F.lit(True).alias("_pu_known"))
     known_do = ids.select(F.col("location_id").alias("do_location_id"), F.lit(True).alias("_do_known"))
-    g = grouped.join(known_pu, "pu_location_id", "left").join(known_do, "do_location_id", "left")
     start = F.lit(span_start).cast("timestamp_ntz")
     end = F.lit(span_end).cast("timestamp_ntz")
     flags = {
         "null_passenger_count": F.col("passenger_count").isNull(),
         "null_trip_distance": F.col("trip_distance").isNull(),
-        "dropoff_before_pickup": F.coalesce(F.col("dropoff_ts") < F.col("pickup_ts"), F.lit(False)),
-        "pickup_outside_span": F.coalesce((F.col("pickup_ts") < start) | (F.col("pickup_ts") >= end), F.lit(False)),
-        "negative_total": F.coalesce(F.col("total_amount") < 0, F.lit(False)),
+        "dropoff_before_pickup": F.col("dropoff_ts") < F.col("pickup_ts"),
+        "pickup_outside_span": (F.col("pickup_ts") < start) | (F.col("pickup_ts") >= end),
+        "negative_total": F.col("total_amount") < 0,
         "unknown_zone": F.col("_pu_known").isNull() | F.col("_do_known").isNull(),
     }
-    return g.select(*cols, "copies", *[c.alias(f"_f_{name}") for name, c in flags.items()])
+    failed = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in flags.items()]))
+    return (trips.join(known_pu, "pu_location_id", "left").join(known_do, "do_location_id", "left")
+            .select(*trips.columns, failed.alias("failed_checks")))
 
 
 def trip_validation(trips: DataFrame, zones: DataFrame, span_start: str = "2018-01-01",
@@ -357,29 +392,29 @@ def trip_validation(trips: DataFrame, zones: DataFrame, span_start: str = "2018-
     """(rows failing each check, failing rows with the names of the checks they fail).
 
     A row present k times adds k - 1 to ``repeated_row``; ``rows`` counts all rows. Every
-    check appears, with 0 when nothing fails. The quarantine holds each failing row once per
-    set of failed checks, with ``n_rows``, the number of identical rows it stands for.
+    check appears, with 0 when nothing fails. The quarantine holds failing rows with
+    ``n_rows``, the number of identical rows each stands for.
+
+    Repeats are looked for by a hash of the row; only rows whose hash occurs again are compared whole.
     """
-    checked = trip_checks(trips, zones, span_start, span_end)
-    row_checks = [c for c in CHECKS if c != "repeated_row"]
-    sums = [F.sum(F.col("copies") - 1).alias("repeated_row")]
-    sums += [F.sum(F.when(F.col(f"_f_{c}"), F.col("copies")).otherwise(0)).alias(c) for c in row_checks]
-    sums.append(F.sum("copies").alias("rows"))
-    totals = checked.agg(*sums)
-    names = CHECKS + ["rows"]
-    counts = totals.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("check"), F.coalesce(F.col(n), F.lit(0)).cast("long").alias("n_rows"))
-        for n in names])).alias("c")).select("c.*")
+    checked = trip_checks(trips, zones, span_start, span_end).withColumn("_hash", F.xxhash64(*trips.columns))
+    again = checked.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
+    copies = (checked.join(again, "_hash", "left_semi").groupBy(*trips.columns, "failed_checks")
+              .agg(F.count(F.lit(1)).alias("copies")))
+
+    failures = checked.select(F.explode(F.array_append("failed_checks", F.lit("rows"))).alias("check"))
+    found = (failures.groupBy("check").agg(F.count(F.lit(1)).alias("n_rows"))
+             .unionByName(copies.select(F.lit("repeated_row").alias("check"), (F.col("copies") - 1).alias("n_rows")))
+             .unionByName(trips.sparkSession.createDataFrame([(c, 0) for c in [*CHECKS, "rows"]], "check string, n_rows long")))
+    counts = found.groupBy("check").agg(F.sum("n_rows").alias("n_rows"))
 
     # Identical rows are stored once with their count, never expanded: a group of copies
     # can be a large share of the table.
-    failed_names = F.filter(F.array(*[F.when(F.col(f"_f_{c}"), F.lit(c)) for c in row_checks]),
-                            lambda x: x.isNotNull())
-    checked = checked.withColumn("_failed", failed_names)
-    first_copy = checked.where(F.size("_failed") > 0).select(
-        *trips.columns, F.col("_failed").alias("failed_checks"), F.lit(1).cast("long").alias("n_rows"))
-    later_copies = checked.where(F.col("copies") > 1).select(
-        *trips.columns, F.concat(F.array(F.lit("repeated_row")), F.col("_failed")).alias("failed_checks"),
+    one = F.lit(1).cast("long").alias("n_rows")
+    failing = F.size("failed_checks") > 0
+    single = checked.where(failing).join(again, "_hash", "left_anti").select(*trips.columns, "failed_checks", one)
+    first_copy = copies.where(failing).select(*trips.columns, "failed_checks", one)
+    later_copies = copies.where(F.col("copies") > 1).select(
+        *trips.columns, F.array_prepend("failed_checks", F.lit("repeated_row")).alias("failed_checks"),
         (F.col("copies") - 1).alias("n_rows"))
-    quarantine = first_copy.unionByName(later_copies)
-    return counts, quarantine
+    return counts, single.unionByName(first_copy).unionByName(later_copies)

@@ -29,12 +29,14 @@ def decode(records: DataFrame) -> DataFrame:
     field a later filter or projection reads; it cannot push them below a generator, so each
     payload is parsed exactly once. Field extraction stays an ordinary projection above it.
     """
+    # An object with a repeated key is still one JSON object; its last value counts.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload, parsed = parse_payload("record_value")
     base = records.withColumn("payload", payload).withColumn("__v", parsed)
     row = F.struct(*[F.col(c) for c in base.columns])
     parsed_once = base.select(F.inline(F.array(row)))
     return (parsed_once.select("*", *extracted_fields("__v"))
-            .withColumn("reason", reject_reason("record_value", "__v")))
+            .withColumn("reason", reject_reason("record_value", "payload", "__v")))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -61,14 +63,29 @@ def fact_messages(records: DataFrame) -> DataFrame:
             .select(*MESSAGE_ID, F.col("record_key").alias("fact_key"), fact_message("__v").alias("fact_value")))
 
 
-def first_copies(records: DataFrame) -> DataFrame:
-    """Drop producer resends: of messages with byte-identical key and value in one partition,
-    keep the one with the smallest offset. The window groups only identical messages."""
-    return top_per_group(records, ["kafka_partition", "record_key", "record_value"], [F.col("kafka_offset").asc()])
+def copy_digests() -> list[Column]:
+    """SHA-256 of a message's key and value; NULL gets its own text, so two NULLs match."""
+    return [F.coalesce(F.sha2(F.col(f"record_{c}"), 256), F.lit("null")).alias(f"__{c}_digest") for c in ["key", "value"]]
+
+
+def first_copies(digests: DataFrame) -> DataFrame:
+    """Ids of the messages that stay when producer resends are dropped: of messages with
+    byte-identical key and value in one partition, the one with the smallest offset.
+
+    Works on digests (``copy_digests``), so no payload is shuffled or sorted.
+    """
+    return (digests.groupBy("kafka_partition", "__key_digest", "__value_digest")
+            .agg(F.min("kafka_offset").alias("kafka_offset")).select(*MESSAGE_ID))
+
+
+def first_copy_facts(records: DataFrame) -> DataFrame:
+    """Facts with their producer time, without producer resends."""
+    firsts = first_copies(records.select(*MESSAGE_ID, *copy_digests()))
+    return accepted(decode(records)).select(*FACT_COLUMNS, "kafka_ts").join(firsts, MESSAGE_ID, "left_semi")
 
 
 def dedup_user_facts(records: DataFrame) -> DataFrame:
-    return user_facts(first_copies(records))
+    return first_copy_facts(records).select(*FACT_COLUMNS)
 
 
 def key_mismatches(records: DataFrame) -> DataFrame:
@@ -152,31 +169,75 @@ def late_user_records(records: DataFrame, lag_seconds: int = 3600, block: int =
                        F.timestamp_diff("SECOND", "kafka_ts", "max_earlier_ts").cast("long").alias("lag_seconds"))
 
 
+def with_previous(rows: DataFrame, order: list[str], block: Column) -> DataFrame:
+    """Add ``previous``, a struct holding the ``state`` of the account's row before in ``order``
+    (NULL for its first row).
+
+    Rows are ordered inside each account's ``block`` only, a value that rises with ``order``; a
+    block's first row looks back to the last row of the account's block before, one small row per
+    block. An account that sends a large share of all messages is thus never ordered in one task.
+    """
+    rows = rows.withColumn("__blk", block)
+    inside = Window.partitionBy("account_id", "__blk").orderBy(*order)
+    last = F.max(F.struct(*order, "state"))
+    before = F.lag(F.struct(F.col("last.state").alias("state"))).over(Window.partitionBy("account_id").orderBy("__blk"))
+    blocks = (rows.groupBy("account_id", "__blk").agg(last.alias("last"))
+              .select("account_id", "__blk", before.alias("__before")))
+    return (rows.withColumn("__inside", F.lag(F.struct("state")).over(inside)).join(blocks, ["account_id", "__blk"])
+            .withColumn("previous", F.coalesce("__inside", "__before")).drop("__blk", "__inside", "__before"))
+
+
+def _changes_by_day(rows: DataFrame, old: str, new: str) -> DataFrame:
+    changed = rows.where(F.col("previous").isNotNull() & ~F.col("previous.state").eqNullSafe(F.col("state")))
+    return (changed.groupBy(F.to_date("kafka_ts").alias("day"), F.col("previous.state").alias(old),
+                            F.col("state").alias(new))
+            .agg(F.count(F.lit(1)).alias("n_changes"), F.countDistinct("account_id").alias("n_accounts")))
+
+
 def account_status_changes(records: DataFrame, block: int = 100_000) -> DataFrame:
     """Per producer day and (old, new) account status: how many accepted messages changed an
     account's status from its previous message, and for how many accounts.
 
-    Messages are ordered by offset, then partition. They are compared inside blocks of
-    ``block`` offsets per account; a block's first message looks back to the last status of
-    the account's previous block (one small row per block), so an account that sends a large
-    share of all messages is split into blocks instead of being ordered in one task.
+    Messages are ordered by offset, then partition, in blocks of ``block`` offsets.
     """
-    facts = accepted(decode(records)).select(
-        "account_id", *MESSAGE_ID, "kafka_ts", F.col("attributes_account_status").alias("status"),
-        F.floor(F.col("kafka_offset") / F.lit(block)).alias("__blk"))
-    order = [F.col("kafka_offset").asc(), F.col("kafka_partition").asc()]
-    inside = Window.partitionBy("account_id", "__blk").orderBy(*order)
-    facts = (facts.withColumn("__prev_in", F.lag("status").over(inside))
-             .withColumn("__first", F.row_number().over(inside) == 1))
-    last = facts.groupBy("account_id", "__blk").agg(
-        F.max(F.struct("kafka_offset", "kafka_partition", "status")).alias("__last"))
-    last = last.withColumn("__prev_blk", F.lag(F.col("__last.status")).over(
-        Window.partitionBy("account_id").orderBy("__blk"))).withColumn(
-        "__has_prev_blk", F.lag(F.lit(True)).over(Window.partitionBy("account_id").orderBy("__blk")))
-    joined = facts.join(last.select("account_id", "__blk", "__prev_blk", "__has_prev_blk"), ["account_id", "__blk"])
-    previous = F.when(F.col("__first"), F.col("__prev_blk")).otherwise(F.col("__prev_in"))
-    has_previous = ~F.col("__first") | F.coalesce(F.col("__has_prev_blk"), F.lit(False))
-    changes = joined.where(has_previous & ~previous.eqNullSafe(F.col("status")))
-    return (changes.groupBy(F.to_date("kafka_ts").alias("day"), previous.alias("old_status"),
-                            F.col("status").alias("new_status"))
-            .agg(F.count(F.lit(1)).alias("n_changes"), F.countDistinct("account_id").alias("n_accounts")))
+    facts = accepted(decode(records)).select("account_id", *MESSAGE_ID, "kafka_ts",
+                                             F.col("attributes_account_status").alias("state"))
+    rows = with_previous(facts, ["kafka_offset", "kafka_partition"], F.floor(F.col("kafka_offset") / F.lit(block)))
+    return _changes_by_day(rows, "old_status", "new_status")
+
+
+def plan_changes_by_day(records: DataFrame) -> DataFrame:
+    """Per producer day and (old, new) billing plan: messages that changed an account's plan, and
+    the accounts that made them.
+
+    Resends are dropped, and messages are ordered by producer time, so a late one takes its place.
+    """
+    facts = first_copy_facts(records).select("account_id", *MESSAGE_ID, "kafka_ts", F.col("billing_plan_id").alias("state"))
+    rows = with_previous(facts, ["kafka_ts", "kafka_offset", "kafka_partition"], F.date_trunc("HOUR", "kafka_ts"))
+    return _changes_by_day(rows, "old_plan_id", "new_plan_id")
+
+
+HISTORY_STATE = ["attributes_account_status", "billing_plan_category", "billing_plan_id", "billing_plan_renewal_type"]
+
+
+def account_periods(facts: DataFrame) -> DataFrame:
+    """Each account's plan and status history as dated periods without gaps or overlaps.
+
+    ``facts`` hold account_id, the message id, kafka_ts and the ``HISTORY_STATE`` columns. Messages
+    count in order of producer time; of several at one time only that with the greatest offset,
+    then partition. A period lasts from the first message with a state to the first with another;
+    the account's last period stays open (``valid_to`` NULL).
+    """
+    hour = F.date_trunc("HOUR", "kafka_ts")
+    latest = F.max(F.struct("kafka_offset", "kafka_partition", F.struct(*HISTORY_STATE).alias("state")))
+    moments = (facts.groupBy("account_id", "kafka_ts").agg(latest.alias("m"))
+               .select("account_id", "kafka_ts", F.col("m.state").alias("state")))
+    starts = (with_previous(moments, ["kafka_ts"], hour)
+              .where(F.col("previous").isNull() | ~F.col("previous.state").eqNullSafe(F.col("state")))
+              .select("account_id", "kafka_ts", F.struct(F.col("kafka_ts").alias("valid_from"), "state").alias("state")))
+    # Each start closes the period before it; the last start of an account opens its current one.
+    closed = (with_previous(starts, ["kafka_ts"], hour).where(F.col("previous").isNotNull())
+              .select("account_id", F.col("previous.state").alias("p"), F.col("kafka_ts").alias("valid_to")))
+    current = starts.groupBy("account_id").agg(F.max("state").alias("p")).withColumn(
+        "valid_to", F.lit(None).cast("timestamp_ntz"))
+    return closed.unionByName(current).select("account_id", "p.valid_from", "valid_to", "p.state.*")
