@@ -366,8 +366,11 @@ SESSIONS_BY_SOURCE_DAY_SQL = _INPUTS_CTE + """
 , ordered AS (SELECT user_id, utm_source, calendar_date, touch_ts,
                      lag(touch_ts) OVER (PARTITION BY user_id ORDER BY touch_ts, utm_source NULLS FIRST) AS prev_ts
               FROM touches WHERE touch_ts IS NOT NULL)
-SELECT utm_source, calendar_date, count(*) AS n_sessions, count(DISTINCT user_id) AS n_users
-FROM ordered WHERE prev_ts IS NULL OR touch_ts > prev_ts + INTERVAL 30 MINUTE
+SELECT utm_source, calendar_date, count(user_id) AS n_sessions, count(DISTINCT user_id) AS n_users,
+       count(*) - count(user_id) AS n_untimed
+FROM (SELECT utm_source, calendar_date, user_id FROM ordered
+      WHERE prev_ts IS NULL OR touch_ts > prev_ts + INTERVAL 30 MINUTE
+      UNION ALL SELECT utm_source, calendar_date, NULL FROM touches WHERE touch_ts IS NULL)
 GROUP BY ALL
 """
 

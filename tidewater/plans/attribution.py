@@ -473,9 +473,16 @@ def session_starts(touches: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def sessions_by_source_day(touches: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions and distinct users per source and day of the session's first touch."""
-    return (session_starts(touches, gap_minutes).groupBy("utm_source", "calendar_date")
-            .agg(F.count(F.lit(1)).alias("n_sessions"), F.countDistinct("user_id").alias("n_users")))
+    """Sessions and distinct users per source and day of the session's first touch.
+
+    A touch without a time belongs to no session; ``n_untimed`` counts these per source and day.
+    """
+    starts = session_starts(touches, gap_minutes).select("utm_source", "calendar_date", "user_id", F.lit(True).alias("timed"))
+    untimed = touches.where(F.col("touch_ts").isNull()).select(
+        "utm_source", "calendar_date", F.lit(None).cast("long").alias("user_id"), F.lit(False).alias("timed"))
+    return starts.unionByName(untimed).groupBy("utm_source", "calendar_date").agg(
+        F.count_if("timed").alias("n_sessions"), F.countDistinct("user_id").alias("n_users"),
+        F.count_if(~F.col("timed")).alias("n_untimed"))
 
 
 def campaign_credits(source_days: DataFrame) -> DataFrame:

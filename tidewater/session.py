@@ -68,7 +68,9 @@ def job_dir(spark: SparkSession, name: str, source: str) -> str:
     files behind a DataFrame returned earlier, and a rerun over the same input resumes or
     replaces its own outputs.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    # Only a local path depends on the working directory; one like s3://bucket/tables is whole.
+    source = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/{name}-{digest}"
 
 
