@@ -66,6 +66,16 @@ def test_flattening_keeps_text_and_converts_typed_attributes(spark):
     assert row.variables_plugin_variable == "on"
 
 
+def test_numbers_keep_the_text_of_the_payload(spark):
+    # Invented payload; digits inside strings, also after an escaped quote, are no numbers.
+    written = json.dumps(_variant(attributes={"last_name": 'a "1.50", 2', "account_status": "S", "os": "O", "user_id": "U",
+                                              "account_id": 12, "billing_end_date": True}))
+    written = written.replace('"S"', "1.50").replace('"O"', "-1e3").replace('"U"', " 2.0")
+    row = plan.user_facts(_records(spark, [written])).collect()[0]
+    assert (row.attributes_account_status, row.attributes_os, row.attributes_user_id) == ("1.50", "-1e3", "2.0")
+    assert (row.attributes_last_name, row.attributes_account_id, row.attributes_billing_end_date) == ('a "1.50", 2', "12", "true")
+
+
 def test_empty_attributes(spark):
     row = plan.user_facts(_records(spark, [_variant(attributes={}, variables={})])).collect()[0]
     for name in ["account_id", "account_status", "billing_end_date", "last_name", "os", "user_id"]:

@@ -28,6 +28,9 @@ STRING_FIELDS = ["billing_plan_renewal_type", "rule_key", "user_id", "visitor_id
 # Reject reasons, in the order the checks run.
 REASONS = ["null_value", "malformed_json", "missing_field", "wrong_type"]
 
+# The next number outside of strings ($2), after what lies before it ($1).
+BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
@@ -108,12 +111,22 @@ def reject_reason(value_col: str, payload: str, v: str) -> Column:
             .when(wrong, "wrong_type"))
 
 
+def number_text(name: str) -> Column:
+    """A number as the payload writes it, such as 1.50 or 1e3; a variant keeps its value only.
+
+    The payload is parsed again with its numbers in quotes, so this serves the few that need it.
+    """
+    quoted = F.regexp_replace("payload", BARE_NUMBER, '$1"$2"')
+    return F.variant_get(F.try_parse_json(quoted), f"$.{name}", "string")
+
+
 def text_value(name: str) -> Column:
     """Map value as text: absent → '', JSON null → NULL, string → itself, other → its JSON text."""
     x, t = F.col(_x(name)), F.col(_t(name))
     return (F.when(x.isNull(), F.lit(""))
             .when(t == "VOID", F.lit(None).cast("string"))
             .when(t == "STRING", F.variant_get(x, "$", "string"))
+            .when(t.rlike("^(DECIMAL|DOUBLE)"), number_text(name))
             .otherwise(F.to_json(x)))
 
 
