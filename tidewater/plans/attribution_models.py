@@ -50,9 +50,10 @@ def markov_attribution(purchases: DataFrame, touches: DataFrame) -> DataFrame:
     revenue = (purchases.join(won.select("user_id").distinct(), "user_id", "left_semi")
                .agg(F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("revenue")))
     lost = paths.groupBy("state").agg(F.count_if("converted").alias("lost"))
-    every = lost.agg(F.sum("lost").alias("all_lost"))
     share = F.col("lost") / F.col("all_lost")
-    return (lost.join(every).join(conversions).join(revenue).where("conversions > 0").select(
+    return (lost.withColumn("all_lost", lost.agg(F.sum("lost")).scalar())
+            .withColumn("conversions", conversions.scalar()).withColumn("revenue", revenue.scalar())
+            .where("conversions > 0").select(
         _source_of("state").alias("utm_source"), (F.col("lost") / F.col("conversions")).alias("removal_effect"),
         share.alias("share"), (share * F.col("conversions")).alias("attributed_conversions"),
         (share * F.col("revenue")).alias("attributed_revenue")))
