@@ -21,9 +21,9 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, e
     else:
         named = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
         sizes = sizes.withColumn("weight", F.coalesce(F.try_element_at(named, "source"), F.lit(0.0)))
-    total = sizes.agg(F.sum("n").alias("all_n"), F.sum("weight").alias("all_weight"))
-    return sizes.join(total).select("source", F.expr(
-        "if(all_weight > 0, weight / all_weight * all_n / n, 0D)").alias("rate"))
+    total = sizes.agg(F.struct(F.sum("n").alias("n"), F.sum("weight").alias("weight")))
+    return sizes.withColumn("all", total.scalar()).select("source", F.expr(
+        "if(all.weight > 0, weight / all.weight * all.n / n, 0D)").alias("rate"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, exponent: float = 0.5,

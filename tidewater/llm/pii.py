@@ -91,8 +91,7 @@ def disclosing_terms(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     entities = contexts.groupBy("entity").agg(F.count_distinct("row_key").alias("n_entity"))
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"))).alias("w"))
     terms = words.groupBy(F.xxhash64("w").alias("term")).agg(F.count("*").alias("n_term"))
-    total = docs.agg(F.count("*").alias("n"))
-    return (pairs.join(entities, "entity").join(terms, "term").join(total)
+    return (pairs.join(entities, "entity").join(terms, "term").withColumn("n", docs.agg(F.count("*")).scalar())
             .withColumn("disclosure", F.expr("log2(n_both * n / (n_entity * n_term)) / greatest(log2(n / n_entity), 1e-9)"))
             .where(F.col("disclosure") >= GENERALISE).select("entity", "term", "disclosure"))
 
