@@ -153,3 +153,13 @@ def test_late_message_splits_a_period(spark):
     assert got == [(0, 5, 1), (5, 10, 3), (10, 20, 1), (20, None, 2)]
     changes = {(r.old_plan_id, r.new_plan_id): r.n_changes for r in plan.plan_changes_by_day(recs).collect()}
     assert changes == {(1, 3): 1, (3, 1): 1, (1, 2): 1}
+
+
+def test_plans_and_windows_count_messages(spark):
+    records = _records(spark, [GOOD, GOOD, _variant(accountId=43), _variant(billing_plan_id=4), "no object"])
+    records = records.selectExpr("* except (kafka_ts)", "kafka_ts + make_dt_interval(0, 0, 4 * kafka_offset) as kafka_ts")
+    day = dt.date(2021, 6, 1)
+    assert {tuple(r) for r in plan.plan_mix_by_day(records).collect()} == {(day, "monthly", 3, 3, 2), (day, "monthly", 4, 1, 1)}
+    windows = plan.message_counts_by_window(plan.decode(records)).collect()
+    assert {(r.window_start.minute, r.window_end.minute, r.n_messages, r.n_accepted) for r in windows} == {
+        (0, 10, 3, 3), (10, 20, 2, 1)}
