@@ -203,3 +203,12 @@ def test_licences_are_named_and_other_talk_is_unknown(spark):
     texts[5] += "\nthe driver lost a license on w12 street"
     docs = spark.createDataFrame([*enumerate(texts), (60, None), (61, "")], "doc_id long, text string")
     assert {r.doc_id: r.family for r in licenses.scan_licenses(docs).collect()} == {3: "mit", 4: "apache-2.0", 5: "unknown"}
+
+
+def test_notices_without_a_licensing_word_are_named(spark):
+    texts = [" ".join(prose(i, 60)) for i in range(60)]
+    texts[3] += "\nAll rights reserved."
+    texts[4] += "\nPublished under CC BY 4.0"
+    texts[5] += "\nthe rights of w12 and all w7"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.family for r in licenses.scan_licenses(docs).collect()} == {3: "all-rights-reserved", 4: "cc-by"}

@@ -8,10 +8,12 @@ licensing that no family claims with enough certainty is 'unknown'.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.storage import store
@@ -33,7 +35,7 @@ NOTICES = {
     "all-rights-reserved": ["Copyright. All rights reserved."],
 }
 FAMILIES = ["none", *NOTICES]
-# A paragraph without any of these words can't hold enough of a notice to be confirmed.
+# A paragraph with one of these words is about licensing, whether or not a notice is found in it.
 ABOUT = r"(?i)licen[sc]|copyright|permi(ssion|tted)|redistribut"
 FEATURES = 4096
 ORDINARY = 2000    # corpus paragraphs that train the class 'none'; the sample has this size at most
@@ -41,6 +43,27 @@ CONFIRMED = 0.6    # share of a notice's word pairs that must stand in the parag
 FALSE_ALARMS = 0.01  # share of ordinary paragraphs that may pass as a licence when the limit is set
 
 
+def notice_pairs(notice: str) -> list[str]:
+    """The distinct word pairs of a notice, cut as :func:`with_grams` cuts them."""
+    words = [w for w in re.split(r"[^a-z0-9.]+|[.](?![0-9])", notice.lower()) if w]
+    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+
+
+def telling_pairs() -> str:
+    """A pattern that matches every lower-case text that holds CONFIRMED or more of a notice.
+
+    Such a text lacks only so many of the notice's pairs, so it has one of any larger choice of them.
+    The longest are chosen, as these are rare in other texts.
+    """
+    chosen = set()
+    for notice in sum(NOTICES.values(), []):
+        pairs = notice_pairs(notice)
+        need = sum(k / len(pairs) < CONFIRMED for k in range(len(pairs)))
+        chosen.update(sorted(pairs, key=len)[need - 1:])
+    between = r"(?:[^\p{L}\p{N}.]|[.](?!\p{N}))+"
+    return r"(?<![\p{L}\p{N}])(?:" + "|".join(between.join(map(re.escape, p.split())) for p in sorted(chosen)) + ")"
+
+
 def with_grams(rows: DataFrame) -> DataFrame:
     """Add the paragraph's words (w), and these with its word pairs (grams), in lower case."""
     words = F.array_remove(F.split(F.lower("paragraph"), r"[^\p{L}\p{N}.]+|[.](?!\p{N})"), "")
@@ -74,9 +97,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     lines = paragraphs(docs.select("doc_id", "text"))
-    about = store(lines.where(F.col("paragraph").rlike(ABOUT)), "licence-lines")
+    telling = telling_pairs()
+
+    def likely(c: str) -> Column:
+        return F.col(c).rlike(ABOUT) | F.lower(c).rlike(telling)
+
+    about = store(lines.where(likely("paragraph")), "licence-lines")
     ordinary = store(docs.select(F.substring_index("text", "\n", 2).alias("paragraph"), F.xxhash64("text").alias("h"))
-                     .where(~F.col("paragraph").rlike(ABOUT)).orderBy("h").limit(ORDINARY).select("paragraph"), "ordinary")
+                     .where(~likely("paragraph")).orderBy("h").limit(ORDINARY).select("paragraph"), "ordinary")
     tf = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
     train = store(training_rows(spark, ordinary), "training")
     model = LogisticRegression(regParam=0.001, maxIter=20, family="multinomial").fit(tf.transform(train))
@@ -88,14 +116,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     limit = classified(ordinary).agg(F.percentile("best", F.lit(1 - FALSE_ALARMS))).first()[0]
     limit = max(limit or 0.0, 0.5)
-    notices = spark.createDataFrame([(f, t) for f, texts in NOTICES.items() for t in texts], "family string, paragraph string")
     shares = []
-    for notice in with_grams(notices).select("family", "grams").collect():
-        pairs = sorted({g for g in notice["grams"] if " " in g})
+    for family, pairs in ((f, notice_pairs(t)) for f, texts in NOTICES.items() for t in texts):
         found = F.size(F.array_intersect("grams", F.array(*map(F.lit, pairs)))) / len(pairs)
-        shares.append(F.when(F.col("family") == notice["family"], found).otherwise(0.0))
+        shares.append(F.when(F.col("family") == family, found).otherwise(0.0))
     overlap = F.greatest(*shares)
     rows = classified(about).withColumn("overlap", overlap)
     confirmed = (F.col("best") >= limit) & (F.col("overlap") >= CONFIRMED)
+    rows = rows.where(confirmed | F.col("paragraph").rlike(ABOUT))
     return rows.select("doc_id", "line", F.when(confirmed, F.col("family")).otherwise("unknown").alias("family"),
                        F.col("best").alias("probability"), "overlap", confirmed.alias("confirmed"))
