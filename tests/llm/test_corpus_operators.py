@@ -212,3 +212,16 @@ def test_notices_without_a_licensing_word_are_named(spark):
     texts[5] += "\nthe rights of w12 and all w7"
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.family for r in licenses.scan_licenses(docs).collect()} == {3: "all-rights-reserved", 4: "cc-by"}
+
+
+def test_notices_wrapped_over_lines_are_named(spark):
+    header = [" * This program is free software: you can redistribute it and/or modify",
+              " * it under the terms of the GNU General Public License as published by", " * the Free Software Foundation."]
+    texts = [" ".join(prose(i, 60)) for i in range(60)]
+    texts[3] = "\n".join(["/* w1 w2", *header, " */", texts[3]])
+    texts[4] += "\nCopyright w5. All rights reserved.\n\nRedistribution and use in source and\nbinary forms, with or without\nmodification, are permitted"
+    texts[5] += "\nReleased under the MIT License.\nw3 lost a license on w12 street"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.line): r.family for r in licenses.scan_licenses(docs).collect()} == {
+        (3, 1): "gpl", (3, 2): "gpl", (4, 1): "all-rights-reserved", (4, 3): "bsd", (4, 4): "bsd", (4, 5): "bsd",
+        (5, 1): "mit", (5, 2): "unknown"}

@@ -43,10 +43,15 @@ CONFIRMED = 0.6    # share of a notice's word pairs that must stand in the parag
 FALSE_ALARMS = 0.01  # share of ordinary paragraphs that may pass as a licence when the limit is set
 
 
+def notice_words(notice: str) -> list[str]:
+    """The words of a notice, cut as :func:`words` cuts them."""
+    return [w for w in re.split(r"[^a-z0-9.]+|[.](?![0-9])", notice.lower()) if w]
+
+
 def notice_pairs(notice: str) -> list[str]:
-    """The distinct word pairs of a notice, cut as :func:`with_grams` cuts them."""
-    words = [w for w in re.split(r"[^a-z0-9.]+|[.](?![0-9])", notice.lower()) if w]
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    """The distinct word pairs of a notice."""
+    w = notice_words(notice)
+    return sorted({f"{a} {b}" for a, b in zip(w, w[1:])})
 
 
 def telling_pairs() -> str:
@@ -64,16 +69,34 @@ def telling_pairs() -> str:
     return r"(?<![\p{L}\p{N}])(?:" + "|".join(between.join(map(re.escape, p.split())) for p in sorted(chosen)) + ")"
 
 
-def with_grams(rows: DataFrame) -> DataFrame:
-    """Add the paragraph's words (w), and these with its word pairs (grams), in lower case."""
-    words = F.array_remove(F.split(F.lower("paragraph"), r"[^\p{L}\p{N}.]+|[.](?!\p{N})"), "")
-    return rows.withColumn("w", words).withColumn("grams", F.expr(
+REACH = max(len(notice_words(t)) for texts in NOTICES.values() for t in texts) - 1  # words from a notice's first to its last
+
+
+def words(c: str) -> Column:
+    return F.array_remove(F.split(F.lower(c), r"[^\p{L}\p{N}.]+|[.](?!\p{N})"), "")
+
+
+def with_grams(rows: DataFrame, w: Column | None = None) -> DataFrame:
+    """Add the paragraph's words, or those given, (w), and these with their pairs (grams), in lower case."""
+    return rows.withColumn("w", words("paragraph") if w is None else w).withColumn("grams", F.expr(
         "concat(w, transform(slice(w, 1, greatest(size(w) - 1, 0)), (x, i) -> concat(x, ' ', w[i + 1])))"))
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, paragraph) of every line of every whole text; a null text has none."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
+    """(doc_id, line, paragraph, before, after) of every line of every whole text; a null text has none.
+
+    ``before`` and ``after`` are the neighbouring lines that a notice wrapped over several lines can
+    reach from this one. They end at a line without words.
+    """
+    lines = docs.select("doc_id", F.split("text", "\n").alias("lines"))
+    near = f"""transform(lines, (p, i) -> struct(i as line, p as paragraph,
+        concat(array_join(slice(lines, greatest(i - {REACH}, 0) + 1, least(i, {REACH})), '\n'), '\n') as before,
+        concat('\n', array_join(slice(lines, i + 2, {REACH}), '\n')) as after))"""
+    blank = r"[^\p{L}\p{N}\n]*+"
+    return lines.select("doc_id", F.explode(F.expr(near)).alias("x")).select(
+        "doc_id", "x.line", "x.paragraph",
+        F.element_at(F.split("x.before", rf"(?<![^\n]){blank}\n"), -1).alias("before"),
+        F.element_at(F.split("x.after", rf"\n{blank}(?=\n|\z)"), 1).alias("after"))
 
 
 def training_rows(spark: SparkSession, ordinary: DataFrame) -> DataFrame:
@@ -89,40 +112,58 @@ def training_rows(spark: SparkSession, ordinary: DataFrame) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """One row per paragraph about licensing: doc_id, line, family, probability, overlap, confirmed.
+    """One row per line about licensing: doc_id, line, family, probability, overlap, confirmed.
 
     ``family`` is the classifier's, or 'unknown' where no family is certain enough or the notice text
-    doesn't confirm it. ``overlap`` is the share of that family's closest notice found in the
-    paragraph. Null and empty texts give no rows; repeated rows give repeated results.
+    doesn't confirm it. ``overlap`` is the share of that family's closest notice found in the line.
+    A line that holds only part of a notice is judged together with the lines around it if the notice
+    runs on across the line's end or start, so each line of a wrapped notice names its family. Null
+    and empty texts give no rows; repeated rows give repeated results.
     """
     spark = docs.sparkSession
-    lines = paragraphs(docs.select("doc_id", "text"))
     telling = telling_pairs()
 
-    def likely(c: str) -> Column:
-        return F.col(c).rlike(ABOUT) | F.lower(c).rlike(telling)
+    def likely(c: Column) -> Column:
+        return c.rlike(ABOUT) | F.lower(c).rlike(telling)
 
-    about = store(lines.where(likely("paragraph")), "licence-lines")
+    lines = paragraphs(docs.select("doc_id", "text").where(likely(F.col("text"))))
+    next_word = F.regexp_extract("after", r"^[^\p{L}\p{N}]*+[\p{L}\p{N}.]*+", 0)
+    about = store(lines.where(F.col("paragraph").rlike(ABOUT) | F.lower(F.concat("paragraph", next_word)).rlike(telling)),
+                  "licence-lines")
     ordinary = store(docs.select(F.substring_index("text", "\n", 2).alias("paragraph"), F.xxhash64("text").alias("h"))
-                     .where(~likely("paragraph")).orderBy("h").limit(ORDINARY).select("paragraph"), "ordinary")
+                     .where(~likely(F.col("paragraph"))).orderBy("h").limit(ORDINARY).select("paragraph"), "ordinary")
     tf = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
     train = store(training_rows(spark, ordinary), "training")
     model = LogisticRegression(regParam=0.001, maxIter=20, family="multinomial").fit(tf.transform(train))
 
     def classified(rows: DataFrame) -> DataFrame:
-        p = model.transform(tf.transform(with_grams(rows))).withColumn("p", vector_to_array("probability"))
+        p = model.transform(tf.transform(rows)).withColumn("p", vector_to_array("probability"))
         return p.withColumn("best", F.array_max(F.expr("slice(p, 2, size(p) - 1)"))).withColumn(
             "family", F.element_at(F.array(*map(F.lit, FAMILIES)), F.array_position("p", F.col("best")).cast("int")))
 
-    limit = classified(ordinary).agg(F.percentile("best", F.lit(1 - FALSE_ALARMS))).first()[0]
+    limit = classified(with_grams(ordinary)).agg(F.percentile("best", F.lit(1 - FALSE_ALARMS))).first()[0]
     limit = max(limit or 0.0, 0.5)
-    shares = []
-    for family, pairs in ((f, notice_pairs(t)) for f, texts in NOTICES.items() for t in texts):
-        found = F.size(F.array_intersect("grams", F.array(*map(F.lit, pairs)))) / len(pairs)
-        shares.append(F.when(F.col("family") == family, found).otherwise(0.0))
-    overlap = F.greatest(*shares)
-    rows = classified(about).withColumn("overlap", overlap)
-    confirmed = (F.col("best") >= limit) & (F.col("overlap") >= CONFIRMED)
-    rows = rows.where(confirmed | F.col("paragraph").rlike(ABOUT))
-    return rows.select("doc_id", "line", F.when(confirmed, F.col("family")).otherwise("unknown").alias("family"),
-                       F.col("best").alias("probability"), "overlap", confirmed.alias("confirmed"))
+
+    def overlap(grams: str) -> Column:
+        shares = []
+        for family, pairs in ((f, notice_pairs(t)) for f, texts in NOTICES.items() for t in texts):
+            found = F.size(F.array_intersect(grams, F.array(*map(F.lit, pairs)))) / len(pairs)
+            shares.append(F.when(F.col("family") == family, found).otherwise(0.0))
+        return F.greatest(*shares)
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return classified(rows).withColumn("overlap", overlap("grams")).withColumn(
+            "confirmed", (F.col("best") >= limit) & (F.col("overlap") >= CONFIRMED))
+
+    verdict = F.struct("family", "best", "overlap", "confirmed")
+    alone = judged(with_grams(about)).select("doc_id", "line", "paragraph", "before", "after", F.col("w").alias("own"), verdict.alias("alone"))
+    sides = (alone.withColumn("b", words("before")).withColumn("a", words("after"))
+             .withColumn("b", F.expr(f"slice(b, greatest(size(b) - {REACH}, 0) + 1, {REACH})"))
+             .withColumn("a", F.slice("a", 1, REACH))
+             .withColumn("across", F.expr("array(get(b, size(b) - 1) || ' ' || get(own, 0), get(own, size(own) - 1) || ' ' || get(a, 0))")))
+    rows = judged(with_grams(sides, F.concat("b", "own", "a")))
+    wrapped = ~F.col("alone.confirmed") & F.col("confirmed") & (overlap("across") > 0)
+    rows = rows.select("doc_id", "line", "paragraph", F.when(wrapped, verdict).otherwise(F.col("alone")).alias("v"))
+    return (rows.where(F.col("v.confirmed") | F.col("paragraph").rlike(ABOUT))
+            .select("doc_id", "line", F.when(F.col("v.confirmed"), F.col("v.family")).otherwise("unknown").alias("family"),
+                    F.col("v.best").alias("probability"), "v.overlap", "v.confirmed"))
