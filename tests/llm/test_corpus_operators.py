@@ -225,3 +225,13 @@ def test_notices_wrapped_over_lines_are_named(spark):
     assert {(r.doc_id, r.line): r.family for r in licenses.scan_licenses(docs).collect()} == {
         (3, 1): "gpl", (3, 2): "gpl", (4, 1): "all-rights-reserved", (4, 3): "bsd", (4, 4): "bsd", (4, 5): "bsd",
         (5, 1): "mit", (5, 2): "unknown"}
+
+
+def test_disclosing_terms_are_hidden_wherever_they_stand(spark):
+    # Invented names and addresses.
+    texts = [f"Zorblax w{i} met bob@corp.com, w{i * 7}. {'x ' * 60}Then ZORBLAX left, Zorblaxian." for i in range(30)]
+    texts += ["Only zorblax himself, zorblax.", None, *[" ".join(prose(i, 30)) for i in range(300)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hidden = {r.doc_id: r.text for r in pii.hide_personal_data(docs).collect()}
+    assert all(re.findall("(?i)zorblax[a-z]*", hidden[i]) == ["Zorblaxian"] for i in range(30))
+    assert "zorblax" not in hidden[30] and hidden[30].startswith("Only ") and hidden[40] == texts[40]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import store
+from tidewater.llm.storage import sent_if_small, store
 
 # Each pattern starts only where a run of its characters starts or the last match ended, and never
 # gives characters back, so a very long run costs one pass.
@@ -37,14 +37,18 @@ GENERALISE = 0.8   # disclosure from which a term is generalised
 REMOVE = 0.95      # disclosure from which it is removed
 
 
+def _quoted(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _matches(text: str, pattern: str) -> Column:
     """[(start, end, value)] of the leftmost non-overlapping matches, in code points from 0.
 
-    The text between matches and the matches themselves, in turn, add up to each match's place.
+    ``pattern`` is an SQL expression. The text between matches and the matches themselves, in turn,
+    add up to each match's place.
     """
-    pattern = pattern.replace("\\", "\\\\").replace("'", "\\'")
     return F.expr(f"""aggregate(
-        arrays_zip(split({text}, '{pattern}', -1), regexp_extract_all({text}, '{pattern}', 0)),
+        arrays_zip(split({text}, {pattern}, -1), regexp_extract_all({text}, {pattern}, 0)),
         struct(0 as at, cast(array() as array<struct<start int, end int, value string>>) as found),
         (a, x) -> if(x.`1` is null, a, struct(
             a.at + length(x.`0`) + length(x.`1`) as at,
@@ -59,7 +63,7 @@ def with_values(docs: DataFrame) -> DataFrame:
     hints = {"email": "@", "ip": ".", "phone": "+"}
     for kind, pattern in PATTERNS.items():
         likely = F.col("text").contains(hints[kind]) if kind in hints else F.col("text").rlike("[0-9]")
-        d = d.withColumn(kind, F.when(likely, _matches("text", pattern)))
+        d = d.withColumn(kind, F.when(likely, _matches("text", _quoted(pattern))))
     every = ", ".join(f"""transform(filter(coalesce({kind}, array()), x -> {VALID[kind]}),
         x -> struct('{kind}' as kind, x.start as start, x.end as end, x.value as value))""" for kind in PATTERNS)
     # A one-element generator keeps filters on ``base`` from being pushed down and repeating the search.
@@ -75,12 +79,12 @@ def _contexts(values: DataFrame) -> DataFrame:
             .withColumn("context", F.xxhash64("around")))
     near = near.select("row_key", "base", "low", "cut", "context", F.length("around").alias("size"),
                        F.xxhash64("v.kind", F.lower("v.value")).alias("entity"),
-                       F.explode(_matches("around", TERM)).alias("t"))
+                       F.explode(_matches("around", _quoted(TERM))).alias("t"))
     # Words cut by the window's edge and parts of values are no terms.
     return (near.where("(t.start > 0 or low = 0) and (t.end < size or not cut)")
             .select("row_key", "base", "context", "entity", F.xxhash64(F.lower("t.value")).alias("term"),
                     (F.col("low") + F.col("t.start")).alias("start"), (F.col("low") + F.col("t.end")).alias("end"))
-            .where("not exists(base, b -> start < b.end and end > b.start)").drop("base"))
+            .where("not exists(base, b -> start < b.end and end > b.start)").drop("base", "start", "end"))
 
 
 def disclosing_terms(docs: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -96,24 +100,34 @@ def disclosing_terms(docs: DataFrame, contexts: DataFrame) -> DataFrame:
             .where(F.col("disclosure") >= GENERALISE).select("entity", "term", "disclosure"))
 
 
+def _telling_words(docs: DataFrame, telling: DataFrame) -> DataFrame:
+    """(k, words): by row key, the disclosing terms of every whole text as written there, and if each is removed."""
+    terms = sent_if_small(store(telling.groupBy("term").agg((F.max("disclosure") >= REMOVE).alias("removed")), "telling"))
+    words = docs.select(F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("k"),
+                        F.explode(F.array_distinct(F.split("text", r"[^\p{L}\p{M}\p{N}]+"))).alias("word"))
+    return (words.where("word != ''").withColumn("term", F.xxhash64(F.lower("word"))).join(terms, "term")
+            .groupBy("k").agg(F.collect_set(F.struct("word", "removed")).alias("words")))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc, text, base, spans): the input row as a struct, its text, and what to hide in it.
 
     ``base`` has the values and ``spans`` these and the disclosing terms, each as (kind, start, end,
-    value), by kind (e-mail, ip, card, phone, then removed and generalised terms) and start. A null
-    text is empty; repeated rows get equal spans; any column may be null.
+    value), by kind (e-mail, ip, card, phone, then removed and generalised terms) and start. A term
+    that discloses a value anywhere is hidden wherever it stands, in texts without the value too. A
+    null text is empty; repeated rows get equal spans; any column may be null.
     """
     values = with_values(docs)
     contexts = store(_contexts(values), "contexts")
-    telling = store(disclosing_terms(docs, contexts), "terms")
-    found = store(contexts.join(telling, ["entity", "term"]).groupBy("row_key", "start", "end")
-                  .agg(F.max("disclosure").alias("d")).groupBy("row_key")
-                  .agg(F.sort_array(F.collect_list(F.struct(
-                      F.when(F.col("d") >= REMOVE, "removed").otherwise("term").alias("kind"), "start", "end",
-                      F.lit(None).cast("string").alias("value")))).alias("terms")), "found")
-    found = found.withColumnRenamed("row_key", "k")
+    found = store(_telling_words(docs, store(disclosing_terms(docs, contexts), "terms")), "found")
+    pattern = r"concat('(?<![\\p{L}\\p{M}\\p{N}])(?:', array_join(words.word, '|'), ')(?![\\p{L}\\p{M}\\p{N}])')"
+    terms = F.expr("""array_sort(transform(
+        filter(places, t -> not exists(base, b -> t.start < b.end and t.end > b.start)),
+        t -> struct(if(exists(words, w -> w.removed and w.word = t.value), 'removed', 'term') as kind,
+                    t.start as start, t.end as end, cast(null as string) as value)))""")
     return (values.join(found, values["row_key"] == found["k"], "left")
-            .select("doc", "text", "base", F.expr("concat(base, coalesce(terms, array()))").alias("spans")))
+            .withColumn("places", F.when(F.col("words").isNotNull(), _matches("text", pattern)))
+            .select("doc", "text", "base", F.concat("base", F.coalesce(terms, F.array())).alias("spans")))
 
 
 def _listed(spans: str) -> Column:
