@@ -235,3 +235,17 @@ def test_disclosing_terms_are_hidden_wherever_they_stand(spark):
     hidden = {r.doc_id: r.text for r in pii.hide_personal_data(docs).collect()}
     assert all(re.findall("(?i)zorblax[a-z]*", hidden[i]) == ["Zorblaxian"] for i in range(30))
     assert "zorblax" not in hidden[30] and hidden[30].startswith("Only ") and hidden[40] == texts[40]
+
+
+def test_words_beyond_the_exchanged_ones_get_classes(spark, monkeypatch):
+    r = random.Random(3)  # nouns follow articles and verbs follow nouns
+    texts = [" ".join(f"the n{r.randrange(40)} v{r.randrange(40)}" for _ in range(40)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = sum(row.score for row in class_lm.class_model_scores(docs, classes=4).collect() if row.held_out)
+    monkeypatch.setattr(class_lm, "EXCHANGE_WORDS", 30)
+    monkeypatch.setattr(class_lm, "HEAD_WORDS", 50)
+    few = sum(row.score for row in class_lm.class_model_scores(docs, classes=4).collect() if row.held_out)
+    assert few > 1.02 * whole  # scores are negative
+    monkeypatch.setattr(class_lm, "HEAD_WORDS", 3)  # the end of a text is rarer than the words that fit
+    one = spark.createDataFrame([(None, "a a b b c d e f g")], "doc_id long, text string")
+    assert [(row.n_known, row.n_tokens) for row in class_lm.class_model_scores(one, classes=4).collect()] == [(10, 10)]
