@@ -143,7 +143,7 @@ def _compare(percent: int):
         wanted = (np.minimum(n[:, None], n[None, :]) >= need)  # length filter
         if side.any():
             wanted &= side[:, None] != side[None, :]
-        # Prefix and suffix bound: beyond the n-grams shared by both prefixes, no more can be
+        # Positional bound: beyond the n-grams shared by both prefixes, no more can be
         # shared than follow the prefix of one of the two.
         early = overlap(place < np.repeat(prefix, lengths))
         rest = lengths - np.minimum(prefix, lengths)
