@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.sources.tables import USER_RECORD_SCHEMA
 
@@ -50,13 +51,13 @@ def from_kafka_columns(raw: DataFrame) -> DataFrame:
                       F.col("timestampType").alias("ts_type"))
 
 
-def file_user_records(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                      max_bytes_per_trigger: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream Parquet dumps of the topic as they land in ``folder`` (matching ``file_glob``).
+def file_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet",
+                max_bytes_per_trigger: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream Parquet files as they land in ``folder`` (matching ``file_glob``).
 
     Give ``max_bytes_per_trigger`` or ``max_files_per_trigger`` to bound each micro-batch.
     """
-    reader = spark.readStream.schema(USER_RECORD_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     elif max_files_per_trigger:
@@ -64,6 +65,11 @@ def file_user_records(spark: SparkSession, folder: str, file_glob: str = "*.parq
     return reader.parquet(folder)
 
 
+def file_user_records(spark: SparkSession, folder: str, file_glob: str = "*.parquet", **limits) -> DataFrame:
+    """Stream Parquet dumps of the user topic; see :func:`file_stream`."""
+    return file_stream(spark, folder, USER_RECORD_SCHEMA, file_glob, **limits)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the path's own file system (HDFS, S3, local)."""
     jvm = spark.sparkContext._jvm
@@ -72,13 +78,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, **limits) -> DataFrame:
-    """Stream the dump table ``name`` of a folder of tables, whether it is stored as one file
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType = USER_RECORD_SCHEMA,
+                 **limits) -> DataFrame:
+    """Stream the table ``name`` of a folder of tables, whether it is stored as one file
     (``name.parquet``) or as a folder of part files; new files are picked up as they land."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     if is_directory(spark, path):
-        return file_user_records(spark, path, **limits)
-    return file_user_records(spark, data_dir, f"{name}.parquet", **limits)
+        return file_stream(spark, path, schema, **limits)
+    return file_stream(spark, data_dir, schema, f"{name}.parquet", **limits)
 
 
 def publish_kafka(df: DataFrame, bootstrap_servers: str, topic: str = "fact_users") -> None:
