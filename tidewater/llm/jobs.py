@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm import class_lm, decontamination, jaccard_join, licenses, mixing, passages, pii, quality_rules, warc
+from tidewater.llm import (class_lm, decontamination, filter_audit, jaccard_join, licenses, mixing, passages, pii,
+                           quality_rules, token_counts, warc)
 from tidewater.llm.storage import new_path
 from tidewater.session import table_path
+from tidewater.sources.stream import table_stream
+
+AUDIT_BATCHES = 8  # micro-batches that a backlog of documents is taken in at most
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +62,17 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of similar documents that each document belongs to."""
     return jaccard_join.jaccard_groups(_table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Exact token count of every document; the tokenizer defaults to one in the folder TOKENIZER_DIR."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), tokenizer_file)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes in every order of the filters, per source, kept by a stream of documents."""
+    docs = _table(spark, data_dir, "documents")
+    files = -(-len(docs.inputFiles()) // AUDIT_BATCHES)
+    stream = table_stream(spark, data_dir, "documents", docs.schema, max_files_per_trigger=max(1, files))
+    return filter_audit.audit(filter_audit.count_failures(stream, _table(spark, data_dir, "labels"), new_path(spark, "audit")))

@@ -71,10 +71,8 @@ def word_spans(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-def hash_words(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of every text in order, and the bounds of each text's words."""
-    raw, bounds = text_buffers(texts)
-    starts, ends, first = word_spans(raw, bounds)
+def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Hash of the bytes of each span; the spans are in order and do not overlap."""
     out = np.empty(len(starts), dtype=_U)
     table = _byte_table(fold)
     at = 0
@@ -88,7 +86,14 @@ def hash_words(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarr
         out[at:to] = (total[e] - total[s]) * _powers(_INVERSE, hi - lo + 1)[s]
         out[at:to] += (e - s).astype(_U)
         at = to
-    return mix(out), first
+    return mix(out)
+
+
+def hash_words(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of every text in order, and the bounds of each text's words."""
+    raw, bounds = text_buffers(texts)
+    starts, ends, first = word_spans(raw, bounds)
+    return hash_spans(raw, starts, ends, fold), first
 
 
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
