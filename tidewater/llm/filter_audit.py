@@ -3,10 +3,10 @@
 Five filters look at each document: few words, few distinct words, many capitals, listed signs, and a text
 that a document with a smaller id has too. A stream takes the documents in micro-batches, in whatever order
 their files arrive. Each document's failures are one bit mask, and counters per part of the corpus hold how
-many documents have each mask. For every distinct text, the stream's state keeps who has the smallest id so
+many documents have each mask. For every distinct text, a keyed state table keeps who has the smallest id so
 far. When a smaller id arrives, the mask counted for the earlier holder is taken back and counted again as a
-repeated text. So each batch costs as much as its own documents, and the counters are always those of a full
-rebuild. All orders of the filters are worked out from the counters.
+repeated text. So texts are read once, and the counters are always those of a full rebuild. All orders of the
+filters are worked out from the counters.
 
 A null text counts as empty, a null source as the part ''. Documents with equal ids don't make each other a
 repeat; a document without an id is never a repeat and makes none. Without documents there is no row.
@@ -19,13 +19,12 @@ from collections.abc import Iterable, Iterator
 from itertools import permutations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.llm.words import hash_words, text_buffers
+from tidewater.streaming.tables import merge_keyed, read_keyed, write_batch
 
 FILTERS = "ABCDE"
 MIN_WORDS = 200
@@ -35,8 +34,12 @@ SIGNS = "#$%&*|"
 REPEATED = 1 << FILTERS.index("E")
 
 _MEASURED = "doc_id long, part string, mask int, digest binary"
-_CHANGE = "part string, mask int, good boolean, toxic boolean, n long"
-_STATE = "doc_id long, part array<string>, mask int, good boolean, toxic boolean, n array<long>"
+_COUNTER = ["part", "mask", "good", "toxic"]
+
+
+def _preferred() -> list[Column]:
+    """The state keeps the smallest id, in the version that knows most rows with it."""
+    return [F.col("doc_id").asc(), F.size("parts").desc()]
 
 
 def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,40 +62,42 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "mask": pa.array(masks, pa.int32()), "digest": pa.array(digests, pa.binary())})
 
 
-def _combine(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sum up equal rows, once those with a larger id than their text's least one here are marked as repeats."""
-    keys = ["digest", "repeated", "doc_id", "part", "mask", "good", "toxic"]
-    for rows in batches:
-        rows["doc_id"] = rows["doc_id"].astype("Int64")
-        rows["repeated"] = (rows["doc_id"] > rows.groupby("digest")["doc_id"].transform("min")).fillna(False).astype(bool)
-        rows.loc[rows["repeated"], "doc_id"] = pd.NA
-        yield rows.groupby(keys, dropna=False, sort=False).size().rename("n").reset_index()
-
-
-def _update(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counters that one text's new rows bring; its state is the holder of the smallest id."""
-    held = state.get if state.exists else None
-    start, changes = held, []
-    for rows in batches:
-        for doc_id, repeated, part, mask, good, toxic, n in zip(*(rows[c].tolist() for c in (
-                "doc_id", "repeated", "part", "mask", "good", "toxic", "n"))):
-            if repeated or pd.isna(doc_id):
-                changes.append((part, mask | REPEATED * repeated, good, toxic, n))
-            elif held is None or doc_id < held[0]:
-                if held is not None:
-                    for p, m in zip(held[1], held[5]):
-                        changes.append((p, held[2], held[3], held[4], -m))
-                        changes.append((p, held[2] | REPEATED, held[3], held[4], m))
-                held = (int(doc_id), [part], mask, good, toxic, [n])
-                changes.append((part, mask, good, toxic, n))
-            elif doc_id == held[0]:
-                held = (*held[:1], [*held[1], part], *held[2:5], [*held[5], n])
-                changes.append((part, mask, good, toxic, n))
-            else:
-                changes.append((part, mask | REPEATED, good, toxic, n))
-    if held is not start:
-        state.update(held)
-    yield pd.DataFrame(changes, columns=["part", "mask", "good", "toxic", "n"])
+def _held(holder: DataFrame, sign: int) -> DataFrame:
+    """What texts' holders change in counters that have every document as a repeat; -1 takes it back."""
+    repeats = F.array(F.struct(F.col("mask").alias("mask"), F.lit(sign).alias("n")),
+                      F.struct(F.col("mask").bitwiseOR(F.lit(REPEATED)).alias("mask"), F.lit(-sign).alias("n")))
+    return holder.select(F.explode("parts").alias("part"), "good", "toxic", repeats.alias("r")).select(
+        "part", F.inline("r"), "good", "toxic")
+
+
+def _take(batch: DataFrame, batch_id: int, marks: DataFrame, out_dir: str) -> None:
+    """Add one micro-batch to the state and store the changes of the counters under its number."""
+    spark = batch.sparkSession
+    write_batch(batch.mapInArrow(_measure, _MEASURED), f"{out_dir}/measured", batch_id)
+    no = F.lit(False)
+    docs = (spark.read.parquet(f"{out_dir}/measured/batch_id={batch_id}").join(marks, "doc_id", "left")
+            .withColumns({c: F.coalesce(c, no) for c in ("good", "toxic")}))
+
+    # Copies of a text meet only as one candidate per task, however many there are.
+    new = (docs.where("doc_id is not null").groupBy("digest", "doc_id", "mask", "good", "toxic")
+           .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+           .groupBy("digest").agg(F.min(F.struct("doc_id", "parts", "mask", "good", "toxic")).alias("new")))
+    state = read_keyed(spark, f"{out_dir}/state", ["digest"], _preferred(), upto=batch_id - 1)
+    if state is None:
+        state = spark.createDataFrame([], "digest binary, doc_id long, parts array<string>, mask int, good boolean, toxic boolean")
+    old = state.select("digest", F.struct("doc_id", "parts", "mask", "good", "toxic").alias("old"))
+    same_id = F.col("new.doc_id") == F.col("old.doc_id")
+    changed = (new.join(old, "digest", "left").where("old is null or new.doc_id <= old.doc_id")
+               .withColumn("new", F.when(same_id, F.col("new").withField("parts", F.concat("new.parts", "old.parts")))
+                           .otherwise(F.col("new"))))
+    write_batch(changed, f"{out_dir}/holders", batch_id)
+    changed = spark.read.parquet(f"{out_dir}/holders/batch_id={batch_id}")
+    merge_keyed(spark, f"{out_dir}/state", batch_id, changed.select("digest", "new.*"), ["digest"], _preferred())
+
+    mask = F.when(F.col("doc_id").isNull(), F.col("mask")).otherwise(F.col("mask").bitwiseOR(F.lit(REPEATED)))
+    changes = (docs.select("part", mask.alias("mask"), F.lit(1).alias("n"), "good", "toxic")
+               .unionByName(_held(changed.select("new.*"), 1)).unionByName(_held(changed.where("old is not null").select("old.*"), -1)))
+    write_batch(changes.groupBy(*_COUNTER).agg(F.sum("n").alias("n")).where("n != 0"), f"{out_dir}/changes", batch_id)
 
 
 def count_failures(docs: DataFrame, labels: DataFrame, out_dir: str) -> DataFrame:
@@ -103,24 +108,12 @@ def count_failures(docs: DataFrame, labels: DataFrame, out_dir: str) -> DataFram
     """
     marks = labels.where("doc_id is not null").groupBy("doc_id").agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
-    no = F.lit(False)
-    failures = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("source", F.lit("")).alias("part"))
-                .mapInArrow(_measure, _MEASURED).join(marks, "doc_id", "left")
-                .select("digest", "doc_id", "part", "mask", F.coalesce("good", no).alias("good"),
-                        F.coalesce("toxic", no).alias("toxic"))
-                .mapInPandas(_combine, f"digest binary, repeated boolean, doc_id long, {_CHANGE}"))
-    changes = failures.groupBy("digest").applyInPandasWithState(_update, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout)
-    counter = ["part", "mask", "good", "toxic"]
-
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy(*counter).agg(F.sum("n").alias("n")).where("n != 0").coalesce(1)
-         .write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}"))
-
-    query = (changes.writeStream.foreachBatch(keep).outputMode("append").trigger(availableNow=True)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("source", F.lit("")).alias("part"))
+    query = (rows.writeStream.foreachBatch(lambda batch, n: _take(batch, n, marks, out_dir)).trigger(availableNow=True)
              .option("checkpointLocation", f"{out_dir}/checkpoint").start())
     query.awaitTermination()
-    return (docs.sparkSession.read.schema(_CHANGE).parquet(f"{out_dir}/changes")
-            .groupBy(*counter).agg(F.sum("n").alias("n")).where("n > 0"))
+    return (docs.sparkSession.read.schema("part string, mask int, good boolean, toxic boolean, n long")
+            .parquet(f"{out_dir}/changes").groupBy(*_COUNTER).agg(F.sum("n").alias("n")).where("n > 0"))
 
 
 def audit(counters: DataFrame) -> DataFrame:
