@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.plans import attribution as plan
 from tidewater.plans import attribution_models as models
 from tidewater.session import job_dir, table_path
 from tidewater.sources.sinks import export_csv, replace_table, write_quarantine
 from tidewater.sources.tables import read_purchases, read_touches, read_users
+from tidewater.streaming.report_updates import stored_changes, update_report
 
 
 def _touches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,6 +269,13 @@ _FIRST_TOUCH = """
                                     ORDER BY calendar_date, touch_ts NULLS LAST, utm_source NULLS FIRST) = 1)
 """
 
+# Touches with the purchases of the week that follows them.
+TOUCH_OUTCOMES_SQL = _INPUTS_CTE + """
+SELECT t.*, pc.purchase_id, pc.purchase_date, pc.amount
+FROM touches t LEFT JOIN pc ON pc.user_id = t.user_id AND pc.purchase_date BETWEEN t.calendar_date AND t.calendar_date + 7
+"""
+
+
 FIRST_TOUCH_ATTRIBUTION_SQL = _INPUTS_CTE + _FIRST_TOUCH + """
 SELECT p.purchase_id, p.user_id, ft.utm_source, ft.calendar_date, CAST(p.amount AS DOUBLE) AS credit
 FROM paid p JOIN ft ON ft.user_id = p.user_id AND ft.calendar_date <= p.purchase_date
@@ -450,3 +461,28 @@ FROM pc LEFT JOIN paths USING (user_id, purchase_date) GROUP BY 1
 def purchase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, revenue and days taken per sequence of sources that led to a purchase."""
     return plan.purchase_paths(_purchases(spark, data_dir), _touches(spark, data_dir))
+
+
+# ---------------------------------------------------------------- report kept up to date
+
+def attribution_report_changes(spark: SparkSession, data_dir: str, delay: int = 2, days_per_update: int = 31,
+                               out_dir: str | None = None) -> DataFrame:
+    """Deliver purchases on their day and touches ``delay`` days late, and list the report rows that each load changes.
+
+    The rows are staged by update, each with the loads of ``days_per_update`` days, and every update brings the
+    stored report up to date. Pass ``out_dir`` to keep its tables in a folder of your own.
+    """
+    out = out_dir or f"{job_dir(spark, 'report-updates', data_dir)}/run-{uuid.uuid4().hex[:12]}"
+    update = F.floor(F.unix_date("load_date") / days_per_update).alias("update")
+    loads = {"touches": _touches(spark, data_dir).withColumn("load_date", F.date_add("calendar_date", delay)),
+             "purchases": _purchases(spark, data_dir).withColumn("load_date", F.col("purchase_date"))}
+    numbers = set()
+    for name, rows in loads.items():
+        rows = rows.select("*", update)
+        rows.write.partitionBy("update").mode("overwrite").parquet(f"{out}/staged/{name}")
+        loads[name] = spark.read.schema(rows.schema).parquet(f"{out}/staged/{name}")
+        numbers |= {r[0] for r in loads[name].select("update").distinct().collect()}
+    for i, number in enumerate(sorted(numbers)):
+        touches, purchases = (loads[name].where(F.col("update") == number) for name in ("touches", "purchases"))
+        update_report(touches, purchases, out, i)
+    return stored_changes(spark, out)

@@ -238,21 +238,30 @@ def source_day_credits(purchases: DataFrame, touches: DataFrame, share: float =
     paid = purchases.where(F.col("amount").isNotNull() & F.col("user_id").isNotNull())
     buys = (paid.groupBy("user_id", F.col("purchase_date").alias("calendar_date"))
             .agg(F.sum("amount").cast("double").alias("paid"), F.count(F.lit(1)).alias("n_paid")))
-    visits = touch_days(touches.where(F.col("user_id").isNotNull())).withColumn("visit", F.lit(True))
+    return credits_of_days(touch_days(touches.where(F.col("user_id").isNotNull())), buys, {"credit": "paid"}, share)
+
+
+def credits_of_days(visits: DataFrame, buys: DataFrame, money: dict[str, str], share: float = DEFAULT_SHARE) -> DataFrame:
+    """:func:`source_day_credits` from touches and purchases that are already summed up per user and day.
+
+    ``money`` names the columns of ``buys`` to credit: ``{"credit": "paid"}`` gives closing_credit and
+    assist_credit from what was paid.
+    """
     same_day = Window.partitionBy("user_id", "calendar_date")
     later = _user_days("desc")
     zero, none = F.lit(0).cast(_SUM_TYPE), F.lit(0).cast("long")
-    closing = (F.col("paid") * F.lit(float(share))).cast(_SUM_TYPE)
-    # NULL where the buyer has no earlier touch, so that nobody earns it
-    assist = (F.col("paid") * F.lit(1.0 - float(share)) / F.col("n_earlier")).cast(_SUM_TYPE)
-    return (visits.unionByName(buys, allowMissingColumns=True)
+    days = (visits.withColumn("visit", F.lit(True)).unionByName(buys, allowMissingColumns=True)
             .withColumn("n_earlier", F.sum("n_touches").over(_user_days()))
-            .withColumn("closing_credit", F.coalesce(F.sum(closing).over(same_day), zero))
             .withColumn("n_closing", F.coalesce(F.sum("n_paid").over(same_day), none))
-            .withColumn("assist_credit", F.coalesce(F.sum(assist).over(later), zero))
-            .withColumn("n_assist", F.coalesce(F.sum("n_paid").over(later), none))
-            .where(F.col("visit") & (F.col("n_closing") + F.col("n_assist") > 0))
-            .select("user_id", "utm_source", "calendar_date", "closing_credit", "assist_credit",
+            .withColumn("n_assist", F.coalesce(F.sum("n_paid").over(later), none)))
+    for name, paid in money.items():
+        closing = (F.col(paid) * F.lit(float(share))).cast(_SUM_TYPE)
+        # NULL where the buyer has no earlier touch, so that nobody earns it
+        assist = (F.col(paid) * F.lit(1.0 - float(share)) / F.col("n_earlier")).cast(_SUM_TYPE)
+        days = (days.withColumn(f"closing_{name}", F.coalesce(F.sum(closing).over(same_day), zero))
+                .withColumn(f"assist_{name}", F.coalesce(F.sum(assist).over(later), zero)))
+    return (days.where(F.col("visit") & (F.col("n_closing") + F.col("n_assist") > 0))
+            .select("user_id", "utm_source", "calendar_date", *(f"{kind}_{name}" for name in money for kind in ("closing", "assist")),
                     "n_closing", "n_assist"))
 
 
