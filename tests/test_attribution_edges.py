@@ -4,6 +4,7 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import purchases, touches
@@ -186,8 +187,11 @@ def test_paths_end_at_each_purchase_day(spark):
     got = {(r.user_id, r.path, r.state, r.converted) for r in path_touches(p, t).collect()}
     assert got == {(1, 0, "A", True), (1, 0, "B", True), (1, 1, "C", True), (1, 2, "D", False),
                    (2, 0, "A", False), (3, 1, "B", False)}
+    # Journeys start with A 2 times in 5, and half of A's go on to B, of whose half buy; all of C's buy. So the
+    # chance of a purchase is 0.4: 0.1 through A and B, 0.1 through B alone and 0.2 through C.
     credit = {r.utm_source: (r.removal_effect, r.attributed_revenue) for r in markov_attribution(p, t).collect()}
-    assert credit == {"A": (0.5, 10.0), "B": (0.5, 10.0), "C": (0.5, 10.0), "D": (0.0, 0.0)}
+    want = {"A": (0.25, 6.0), "B": (0.5, 12.0), "C": (0.5, 12.0), "D": (0.0, 0.0)}
+    assert credit.keys() == want.keys() and all(credit[s] == pytest.approx(want[s]) for s in want)
 
 
 def test_learned_model_predicts_held_out_buyers(spark):

@@ -32,6 +32,7 @@ CASES = [
     ("repeat_buyers_by_first_source", jobs.REPEAT_BUYERS_BY_FIRST_SOURCE_SQL),
     ("cohort_lifetime_value", jobs.COHORT_LIFETIME_VALUE_SQL),
     ("purchase_paths", jobs.PURCHASE_PATHS_SQL),
+    ("first_purchase_curve", jobs.FIRST_PURCHASE_CURVE_SQL),
 ]
 
 

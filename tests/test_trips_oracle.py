@@ -1,5 +1,6 @@
 """Every trip job equals its DuckDB statement on the same tables."""
 
+import math
 import os
 
 import pytest
@@ -38,6 +39,8 @@ CASES = [
     ("taxi_questions", jobs.TAXI_QUESTIONS_SQL),
     ("trip_validation", jobs.TRIP_VALIDATION_SQL),
     ("distance_two_means", jobs.DISTANCE_TWO_MEANS_SQL),
+    ("unusual_zone_hours", jobs.UNUSUAL_ZONE_HOURS_SQL),
+    ("taxis_on_the_road", jobs.TAXIS_ON_THE_ROAD_SQL),
 ]
 
 
@@ -47,3 +50,22 @@ def test_trip_job_matches_sql(spark, name, sql, scale):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     df = getattr(jobs, name)(spark, data_dir)
     assert_same(df, duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("scale", scale_dirs("sf0.01", "odd"))
+def test_period_thresholds_are_close_to_their_ranks(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    days = {}
+    for day, distance in duck(data_dir).execute("SELECT CAST(pickup_ts AS DATE), trip_distance FROM taxi_trips").fetchall():
+        days.setdefault(day, []).extend([] if distance is None else [distance])
+    rows = jobs.distance_threshold_by_period(spark, data_dir).collect()
+    assert len(rows) == 3 * len(days)
+    for r in rows:
+        values = sorted(v for d, some in days.items() if 0 <= (r.last_date - d).days < r.window_days for v in some)
+        assert r.n_values == len(values)
+        for p, found in ((0.5, r.median_distance), (0.9, r.threshold)):
+            if not values:
+                assert found is None
+                continue
+            at, slack = math.ceil(round(p * len(values), 6)) - 1, len(values) // 100
+            assert values[max(0, at - slack)] <= found <= values[min(len(values) - 1, at + slack)] and found in values

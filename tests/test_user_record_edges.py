@@ -76,6 +76,14 @@ def test_numbers_keep_the_text_of_the_payload(spark):
     assert (row.attributes_last_name, row.attributes_account_id, row.attributes_billing_end_date) == ('a "1.50", 2', "12", "true")
 
 
+def test_zero_keeps_its_sign(spark):
+    # Invented payload with every way to write zero.
+    written = json.dumps(_variant(attributes={"last_name": "L", "account_status": "S", "os": "O", "user_id": 0}))
+    written = written.replace('"S"', "-0").replace('"O"', "-0.0").replace('"L"', "0E3")
+    row = plan.user_facts(_records(spark, [written])).collect()[0]
+    assert (row.attributes_account_status, row.attributes_os, row.attributes_last_name, row.attributes_user_id) == ("-0", "-0.0", "0E3", "0")
+
+
 def test_empty_attributes(spark):
     row = plan.user_facts(_records(spark, [_variant(attributes={}, variables={})])).collect()[0]
     for name in ["account_id", "account_status", "billing_end_date", "last_name", "os", "user_id"]:

@@ -126,7 +126,7 @@ def text_value(name: str) -> Column:
     return (F.when(x.isNull(), F.lit(""))
             .when(t == "VOID", F.lit(None).cast("string"))
             .when(t == "STRING", F.variant_get(x, "$", "string"))
-            .when(t.rlike("^(DECIMAL|DOUBLE)"), number_text(name))
+            .when(t.rlike("^(DECIMAL|DOUBLE)") | (F.to_json(x) == "0"), number_text(name))  # 0 can be written -0
             .otherwise(F.to_json(x)))
 
 

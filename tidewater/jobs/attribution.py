@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import attribution as plan
 from tidewater.plans import attribution_models as models
+from tidewater.plans import journeys
 from tidewater.session import job_dir, table_path
 from tidewater.sources.sinks import export_csv, replace_table, write_quarantine
 from tidewater.sources.tables import read_purchases, read_touches, read_users
@@ -486,3 +487,41 @@ def attribution_report_changes(spark: SparkSession, data_dir: str, delay: int =
         touches, purchases = (loads[name].where(F.col("update") == number) for name in ("touches", "purchases"))
         update_report(touches, purchases, out, i)
     return stored_changes(spark, out)
+
+
+# ---------------------------------------------------------------- journeys
+
+def source_cut_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of purchases that would remain without one source, or without any two."""
+    return journeys.source_cut_effects(_purchases(spark, data_dir), _touches(spark, data_dir))
+
+
+def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue that each source adds to the combinations of sources that users come from."""
+    return journeys.shapley_attribution(_purchases(spark, data_dir), _touches(spark, data_dir))
+
+
+FIRST_PURCHASE_CURVE_SQL = _INPUTS_CTE + _FIRST_TOUCH + """,
+  followed AS (SELECT ft.utm_source AS first_source, b.bought,
+                      coalesce(b.bought, (SELECT greatest((SELECT max(calendar_date) FROM touches), (SELECT max(purchase_date) FROM pc))))
+                        - ft.calendar_date AS days
+               FROM ft LEFT JOIN (SELECT user_id, min(purchase_date) AS bought FROM pc GROUP BY 1) b ON b.user_id = ft.user_id
+               WHERE b.bought IS NULL OR b.bought >= ft.calendar_date),
+  steps AS (SELECT first_source, days, (SELECT count(*) FROM followed g WHERE g.first_source IS NOT DISTINCT FROM f.first_source
+                                        AND g.days >= f.days) AS n_waiting, count(bought) AS n_buyers
+            FROM followed f GROUP BY 1, 2 HAVING count(bought) > 0)
+SELECT first_source, CAST(days AS INT) AS days, n_waiting, n_buyers,
+       product(1 - n_buyers / n_waiting) OVER (PARTITION BY first_source ORDER BY days) AS share_not_bought
+FROM steps
+"""
+
+
+def first_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly the visitors of each first source buy, counting those who haven't bought yet."""
+    return journeys.first_purchase_curve(_purchases(spark, data_dir), _touches(spark, data_dir))
+
+
+def visitor_overlap_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors that any two sources share per week, estimated from stored daily summaries."""
+    stored = replace_table(journeys.visitor_summaries(_touches(spark, data_dir)), f"{job_dir(spark, 'visitor-summaries', data_dir)}")
+    return journeys.visitor_overlap(stored, F.date_sub("calendar_date", F.weekday("calendar_date")), "week")

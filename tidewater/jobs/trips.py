@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import trips as plan
 from tidewater.operators.two_means import two_means
 from tidewater.session import job_dir, table_path
-from tidewater.sources.sinks import write_quarantine
+from tidewater.sources.sinks import replace_table, write_quarantine
 from tidewater.sources.tables import read_trips, read_zones
 
 
@@ -498,3 +498,47 @@ def trip_validation(spark: SparkSession, data_dir: str, span_start: str = "2018-
 def zone_demand_forecast(spark: SparkSession, data_dir: str, start: str = "2018-01-25", days: int = 7) -> DataFrame:
     """Expected and actual rides per pickup zone, day and hour of the week from ``start``."""
     return plan.zone_demand_forecast(_trips(spark, data_dir), _zones(spark, data_dir), start, days)
+
+
+# ------------------------------------------------------------------ monitoring
+
+UNUSUAL_ZONE_HOURS_SQL = """
+WITH z AS (SELECT location_id FROM taxi_zones UNION SELECT pu_location_id FROM taxi_trips),
+     grid AS (SELECT location_id, CAST(d AS DATE) AS pickup_date, lpad(CAST(h AS VARCHAR), 2, '0') AS hour
+              FROM z, range(DATE '2018-01-01', DATE '2018-02-01', INTERVAL 1 DAY) r(d), range(24) q(h)),
+     c AS (SELECT pu_location_id, CAST(pickup_ts AS DATE) AS d, strftime(pickup_ts, '%H') AS h, count(passenger_count) AS n
+           FROM taxi_trips GROUP BY ALL),
+     r AS (SELECT grid.*, coalesce(n, 0) AS rides FROM grid
+           LEFT JOIN c ON pu_location_id = location_id AND d = pickup_date AND h = hour),
+     u AS (SELECT *, median(rides) OVER (PARTITION BY location_id, hour, dayofweek(pickup_date)) AS usual_rides FROM r),
+     s AS (SELECT *, median(abs(rides - usual_rides)) OVER (PARTITION BY location_id, hour) AS spread FROM u)
+SELECT location_id, pickup_date, hour, rides, usual_rides, spread FROM s
+WHERE abs(rides - usual_rides) > 5 * greatest(spread, 1)
+"""
+
+
+def unusual_zone_hours(spark: SparkSession, data_dir: str, start: str = "2018-01-01", end: str = "2018-02-01",
+                       factor: float = 5.0) -> DataFrame:
+    """Pickup zones and hours with far more or far fewer rides than usual for that hour and day of the week."""
+    return plan.unusual_zone_hours(_trips(spark, data_dir), _zones(spark, data_dir), start, end, factor)
+
+
+TAXIS_ON_THE_ROAD_SQL = """
+WITH t AS (SELECT pickup_ts AS a, dropoff_ts AS b FROM taxi_trips WHERE dropoff_ts > pickup_ts),
+     th AS (SELECT a, b, unnest(generate_series(date_trunc('hour', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h FROM t),
+     means AS (SELECT h, sum(epoch_us(least(b, h + INTERVAL 1 HOUR)) - epoch_us(greatest(a, h))) / 3.6e9 AS mean_taxis FROM th GROUP BY h),
+     moments AS (SELECT DISTINCT h, greatest(a, h) AS m FROM th),
+     levels AS (SELECT moments.h, m, count(*) AS taxis FROM moments JOIN th ON th.h = moments.h AND a <= m AND m < b GROUP BY ALL)
+SELECT h AS hour_start, max(taxis) AS peak_taxis, any_value(mean_taxis) AS mean_taxis FROM levels JOIN means USING (h) GROUP BY h
+"""
+
+
+def taxis_on_the_road(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many taxis carry passengers at the same time in each hour, at the peak and on average."""
+    return plan.taxis_on_the_road(_trips(spark, data_dir))
+
+
+def distance_threshold_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of trip distance for the day, week and four weeks up to each date, from stored summaries."""
+    stored = replace_table(plan.distance_summaries(_trips(spark, data_dir)), job_dir(spark, "distance-summaries", data_dir))
+    return plan.distance_threshold_by_period(stored)

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.plans.attribution import touch_days
+from tidewater.plans.journeys import source_cut_effects
 
 NO_SOURCE = "(no source)"
+ALL_SOURCES = 2**31 - 1
 
 
 def path_touches(purchases: DataFrame, touches: DataFrame) -> DataFrame:
@@ -40,23 +42,20 @@ def path_touches(purchases: DataFrame, touches: DataFrame) -> DataFrame:
 def markov_attribution(purchases: DataFrame, touches: DataFrame) -> DataFrame:
     """Per source: removal effect, share, and the conversions and revenue it is credited with.
 
-    Without a source, no path that visits it would convert; its removal effect is the share of
-    converting paths lost that way. Shares are removal effects normalised to sum to one. Revenue is
-    that of all buyers with a converting path.
+    The removal effect is the part of the chance to reach a purchase that is lost when every step into the
+    source ends the journey (see :func:`source_cut_effects`). Shares are removal effects normalised to sum to
+    one. Revenue is that of all buyers with a journey that ends in a purchase.
     """
-    paths = path_touches(purchases, touches)
-    won = paths.where("converted")
+    won = path_touches(purchases, touches).where("converted")
     conversions = won.select("user_id", "path").distinct().agg(F.count(F.lit(1)).alias("conversions"))
     revenue = (purchases.join(won.select("user_id").distinct(), "user_id", "left_semi")
                .agg(F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("revenue")))
-    lost = paths.groupBy("state").agg(F.count_if("converted").alias("lost"))
-    share = F.col("lost") / F.col("all_lost")
-    return (lost.withColumn("all_lost", lost.agg(F.sum("lost")).scalar())
-            .withColumn("conversions", conversions.scalar()).withColumn("revenue", revenue.scalar())
-            .where("conversions > 0").select(
-        _source_of("state").alias("utm_source"), (F.col("lost") / F.col("conversions")).alias("removal_effect"),
-        share.alias("share"), (share * F.col("conversions")).alias("attributed_conversions"),
-        (share * F.col("revenue")).alias("attributed_revenue")))
+    cuts = source_cut_effects(purchases, touches).where("source_a <=> source_b and kept_share is not null")
+    effects = cuts.select(F.col("source_a").alias("utm_source"), (1 - F.col("kept_share")).alias("removal_effect"))
+    share = F.col("removal_effect") / effects.agg(F.sum("removal_effect")).scalar()
+    return effects.withColumn("share", share).select(
+        "*", (F.col("share") * conversions.scalar()).alias("attributed_conversions"),
+        (F.col("share") * revenue.scalar()).alias("attributed_revenue"))
 
 
 def _source_of(state: str):
@@ -72,7 +71,7 @@ def purchase_model_data(purchases: DataFrame, touches: DataFrame) -> tuple[list[
         F.sort_array(F.collect_set("state")).alias("states"), F.log1p(F.sum("n")).alias("path_length"))
     if data.isEmpty():
         return [], None
-    index = CountVectorizer(inputCol="states", outputCol="visited", binary=True).fit(data)
+    index = CountVectorizer(inputCol="states", outputCol="visited", binary=True, vocabSize=ALL_SOURCES).fit(data)
     data = index.transform(data).withColumn("label", F.col("converted").cast("double"))
     assembler = VectorAssembler(inputCols=["visited", "path_length"], outputCol="features")
     return index.vocabulary, assembler.transform(data)

@@ -418,3 +418,84 @@ def trip_validation(trips: DataFrame, zones: DataFrame, span_start: str = "2018-
         *trips.columns, F.array_prepend("failed_checks", F.lit("repeated_row")).alias("failed_checks"),
         (F.col("copies") - 1).alias("n_rows"))
     return counts, single.unionByName(first_copy).unionByName(later_copies)
+
+
+# ---------------------------------------------------------------- monitoring
+
+def unusual_zone_hours(trips: DataFrame, zones: DataFrame, start: str, end: str, factor: float = 5.0) -> DataFrame:
+    """Zones and hours from ``start`` to before ``end`` with far more or fewer rides than usual.
+
+    Usual is the median of the zone's same hours on the same day of the week. A count is unusual if it is off by
+    more than ``factor`` times the median deviation of the zone's hour (1 at least). Hours without rides count
+    as 0, so an outage shows up. Trips are counted first; the rest works on one row per zone, date and hour.
+    """
+    day = F.to_date("pickup_ts")
+    rides = (with_hour(trips.where((day >= start) & (day < end))).groupBy(F.col("pu_location_id").alias("location_id"),
+             day.alias("pickup_date"), "hour").agg(F.count("passenger_count").alias("rides")))
+    dates = F.explode(F.sequence(F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1)))
+    hours = F.explode(F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.lpad(h.cast("string"), 2, "0")))
+    counts = (zones.select("location_id").union(trips.select("pu_location_id")).distinct()
+              .withColumn("pickup_date", dates).withColumn("hour", hours)
+              .join(rides, ["location_id", "pickup_date", "hour"], "left").fillna(0, ["rides"]))
+    usual = F.median("rides").over(Window.partitionBy("location_id", "hour", F.weekday("pickup_date")))
+    counts = counts.withColumn("usual_rides", usual)
+    off = F.abs(F.col("rides") - F.col("usual_rides"))
+    spread = F.median(off).over(Window.partitionBy("location_id", "hour"))
+    return (counts.withColumn("spread", spread).where(off > factor * F.greatest("spread", F.lit(1.0)))
+            .select("location_id", "pickup_date", "hour", "rides", "usual_rides", "spread"))
+
+
+def taxis_on_the_road(trips: DataFrame) -> DataFrame:
+    """Most and mean number of trips under way at the same time, per calendar hour with any.
+
+    Starts and ends are summed up per moment, then per hour. Each hour's own moments are ordered on their own, on
+    top of the number of taxis that the hours before left on the road; only one row per hour is ordered as a whole.
+    """
+    per_hour, epoch = 3_600_000_000, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def at(ts: str, change: int) -> Column:
+        return F.struct(F.timestamp_diff("MICROSECOND", epoch, ts).alias("at"), F.lit(change).alias("change"))
+
+    hour = F.floor(F.col("at") / per_hour)
+    moments = (trips.where("dropoff_ts > pickup_ts").select(F.inline(F.array(at("pickup_ts", 1), at("dropoff_ts", -1))))
+               .groupBy("at").agg(F.sum("change").alias("change")).withColumn("hour", hour))
+    in_order = Window.orderBy("hour")
+    hours = (moments.groupBy("hour").agg(F.sum("change").alias("change"))
+             .withColumn("level", F.sum("change").over(in_order)).withColumn("next", F.lead("hour").over(in_order))
+             .withColumn("before", F.col("level") - F.col("change")))
+    starts = hours.select((F.col("hour") * per_hour).alias("at"), F.col("before").alias("change"), "hour")
+    moments = moments.unionByName(starts).groupBy("hour", "at").agg(F.sum("change").alias("change"))
+    own = Window.partitionBy("hour").orderBy("at")
+    length = F.coalesce(F.lead("at").over(own), (F.col("hour") + 1) * per_hour) - F.col("at")
+    busy = (moments.withColumn("taxis", F.sum("change").over(own)).withColumn("length", length)
+            .groupBy("hour").agg(F.max("taxis").alias("peak_taxis"), (F.sum(F.col("taxis") * F.col("length")) / per_hour).alias("mean_taxis")))
+    # Hours in which no trip starts or ends, but some go on.
+    quiet = (hours.where("level > 0 and next > hour + 1")
+             .select(F.explode(F.sequence(F.col("hour") + 1, F.col("next") - 1)).alias("hour"),
+                     F.col("level").alias("peak_taxis"), F.col("level").cast("double").alias("mean_taxis")))
+    return (busy.unionByName(quiet).where("peak_taxis > 0")
+            .select((epoch + F.make_dt_interval(hours=F.col("hour").cast("int"))).alias("hour_start"), "peak_taxis", "mean_taxis"))
+
+
+def distance_summaries(trips: DataFrame, k: int = 1000) -> DataFrame:
+    """Number of distances and a quantile sketch of them per pickup date: a store to answer any period from.
+
+    A KLL sketch of size ``k`` keeps up to k values exactly and answers ranks to about 0.3% beyond, in bounded memory.
+    """
+    return trips.groupBy(F.to_date("pickup_ts").alias("pickup_date")).agg(
+        F.count("trip_distance").alias("n_values"), F.kll_sketch_agg_double("trip_distance", k).alias("distances"))
+
+
+def distance_threshold_by_period(summaries: DataFrame, windows: tuple[int, ...] = (1, 7, 28), p: float = DEFAULT_P,
+                                 k: int = 1000) -> DataFrame:
+    """Median and ``p``-quantile of trip distance for the days up to each pickup date, from daily summaries."""
+    covered = (summaries.select("*", F.explode(F.lit(list(windows))).alias("window_days"))
+               .select("*", F.explode(F.sequence(F.lit(0), F.col("window_days") - 1)).alias("days"))
+               .select(F.date_add("pickup_date", F.col("days")).alias("last_date"), "window_days", "n_values", "distances"))
+    merged = (covered.join(summaries.select(F.col("pickup_date").alias("last_date")), "last_date", "left_semi")
+              .groupBy("last_date", "window_days").agg(F.sum("n_values").alias("n_values"), F.kll_merge_agg_double("distances", k).alias("all")))
+
+    def quantile(q: float) -> Column:
+        return F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("all", F.lit(q)))
+
+    return merged.select("last_date", "window_days", "n_values", quantile(0.5).alias("median_distance"), quantile(p).alias("threshold"))
