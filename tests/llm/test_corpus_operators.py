@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tidewater.llm import (class_lm, decontamination, jaccard_join, licenses, mixing, passages, pii, quality_rules,
@@ -196,6 +197,36 @@ def test_shared_passages_are_found_and_clean_texts_left_alone(spark):
     assert all((r.start_word, r.end_word, r.edits) == (100, 180, 0) for r in exact)
 
 
+def test_edited_passages_are_found(spark):
+    """Pairs of texts that share a passage, of which a share of the words is changed in one, by place and length."""
+    r, texts, pairs = random.Random(2), [], {}
+    for n in (60, 80):
+        for percent in (0, 4, 10, 20):
+            for k in range(60):
+                passage = [f"p{r.randrange(4000)}" for _ in range(n)]
+                edited = list(passage)
+                for i in r.sample(range(n), n * percent // 100):
+                    edited[i] = f"q{i}"
+                pairs[len(texts)] = (n, percent)
+                texts += [" ".join([*prose(r.random(), 70), *p, *prose(r.random(), 50)]) for p in (passage, edited)]
+    for k in range(60):  # 45 words of an exact passage also stand in a third text
+        passage = [f"p{r.randrange(4000)}" for _ in range(60)]
+        pairs[len(texts)] = (60, "third text")
+        texts += [" ".join([*prose(r.random(), 70), *p, *prose(r.random(), 50)]) for p in (passage, passage, passage[:45])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {frozenset((x.doc_id, x.other_doc_id)) for x in passages.repeated_passages(docs).collect()}
+    hits = Counter(cell for i, cell in pairs.items() if {i, i + 1} in found)
+    assert all(hits[cell] >= 0.9 * 60 for cell in pairs.values()), hits
+    assert found <= {frozenset((i, i + 1)) for i in pairs}
+
+
+def test_alignment_counts_inserted_and_changed_words():
+    words = np.arange(100)
+    other = np.concatenate([[-1] * 7, words[:30], [-2, -3], words[30:60], [-4], words[61:], [-5] * 9])
+    seeds = [(10, 17), (20, 27), (40, 49), (70, 79)]
+    assert passages.align(words, other, 10, 17, passages._runs(seeds)) == (0, 100, 7, 109, 3)
+
+
 def test_licences_are_named_and_other_talk_is_unknown(spark):
     texts = [" ".join(prose(i, 60)) for i in range(60)]
     texts[3] += "\nReleased under the MIT License."
