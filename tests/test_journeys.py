@@ -90,6 +90,25 @@ def test_shapley_credits_match_all_orders(frames, rows):
     assert sum(c for _, c in got.values()) == pytest.approx(sum(r for _, r in users.values()))
 
 
+def test_frequent_sequences_match_enumeration(frames, rows):
+    touches, buys = rows
+    journeys_of = []
+    for u in {t[0] for t in touches}:
+        first = min((b[2] for b in buys if b[1] == u), default=None)
+        path = [t[1] for t in sorted((t for t in touches if t[0] == u), key=_order) if first is None or t[2] <= first]
+        if path:
+            journeys_of.append(([s for i, s in enumerate(path) if i == 0 or s != path[i - 1]], first is not None))
+    want = {}
+    for path, buyer in journeys_of:
+        for s in {tuple(path[i] for i in at) for n in range(1, len(path) + 1) for at in combinations(range(len(path)), n)}:
+            n, m = want.get(s, (0, 0))
+            want[s] = (n + 1, m + buyer)
+    least = 0.15 * len(journeys_of)
+    got = {s: (n, m, share) for s, n, m, share in spark_rows(journeys.frequent_source_sequences(*frames, 0.15))}
+    assert got == {s: (n, m, m / n) for s, (n, m) in want.items() if n >= least}
+    assert max(map(len, got)) > 2
+
+
 def test_visitor_overlap_is_within_its_error(spark, mid_dir):
     exact = duck(mid_dir).execute(jobs.TOUCHES_WITH_DATE_SQL).fetchall()
     visitors = {}
@@ -106,5 +125,6 @@ def test_visitor_overlap_is_within_its_error(spark, mid_dir):
 
 def test_no_touches(spark):
     buys, none = spark.createDataFrame([(1, 1, START, 5.0)], PURCHASE), spark.createDataFrame([], TOUCH)
-    for job in (journeys.source_cut_effects, journeys.shapley_attribution, journeys.first_purchase_curve):
+    for job in (journeys.source_cut_effects, journeys.shapley_attribution, journeys.first_purchase_curve,
+                journeys.frequent_source_sequences):
         assert job(buys, none).isEmpty()

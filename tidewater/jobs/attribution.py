@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import attribution as plan
 from tidewater.plans import attribution_models as models
 from tidewater.plans import journeys
-from tidewater.session import job_dir, table_path
+from tidewater.session import job_dir, table_path, work_dir
 from tidewater.sources.sinks import export_csv, replace_table, write_quarantine
 from tidewater.sources.tables import read_purchases, read_touches, read_users
 from tidewater.streaming.report_updates import stored_changes, update_report
@@ -501,6 +501,12 @@ def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.shapley_attribution(_purchases(spark, data_dir), _touches(spark, data_dir))
 
 
+def frequent_source_sequences(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Orders of sources that many users' visits have in common, and how often users with each order buy."""
+    work_dir(spark)  # names the checkpoint folder where the session has none
+    return journeys.frequent_source_sequences(_purchases(spark, data_dir), _touches(spark, data_dir), min_share)
+
+
 FIRST_PURCHASE_CURVE_SQL = _INPUTS_CTE + _FIRST_TOUCH + """,
   followed AS (SELECT ft.utm_source AS first_source, b.bought,
                       coalesce(b.bought, (SELECT greatest((SELECT max(calendar_date) FROM touches), (SELECT max(purchase_date) FROM pc))))

@@ -6,6 +6,8 @@ scripted visitor with millions of touches is ordered in many small groups.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,6 +137,53 @@ def shapley_attribution(purchases: DataFrame, touches: DataFrame) -> DataFrame:
                                                         F.coalesce("credit", F.lit(0.0)).alias("credit"))
 
 
+# ---------------------------------------------------------------- frequent sequences
+
+def source_journeys(purchases: DataFrame, touches: DataFrame) -> DataFrame:
+    """(buyer, journey, n): the orders of sources that users come from, neighbouring equal ones merged.
+
+    A buyer's journey ends with the day of the first purchase.
+    """
+    bought = purchases.groupBy("user_id").agg(F.min("purchase_date").alias("bought"))
+    in_day = Window.partitionBy("user_id", "calendar_date").orderBy(
+        F.col("touch_ts").asc_nulls_last(), F.col("utm_source").asc_nulls_first())
+    steps = (touches.select("user_id", "calendar_date", F.row_number().over(in_day).alias("at"), _state().alias("source"),
+                            F.lag(_state()).over(in_day).alias("before"))
+             .where("before is null or before != source").join(bought, "user_id", "left")
+             .where("bought is null or calendar_date <= bought"))
+    days = steps.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("calendar_date", "at", "source")))["source"].alias("all"),
+                                        F.max(F.col("bought").isNotNull()).alias("buyer"))
+    merged = F.filter("all", lambda x, i: (i == 0) | (x != F.get("all", i - 1)))
+    return days.groupBy("buyer", merged.alias("journey")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def frequent_source_sequences(purchases: DataFrame, touches: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Orders of sources that at least ``min_share`` of all users with a journey have in common, and who of them buy.
+
+    Sequences grow by one source per round. Each journey keeps what is left of it after the first match of a
+    sequence, so a round looks only at the sources that can follow; sequences that too few users share are not
+    grown further. Equal journeys are counted together.
+    """
+    journeys = source_journeys(purchases, touches).checkpoint()
+    least = min_share * (journeys.agg(F.sum("n")).first()[0] or 0)
+    grown = journeys.select("buyer", "n", F.array().cast("array<string>").alias("sequence"), F.col("journey").alias("left"))
+    found = []
+    while True:
+        after = F.slice("left", (F.array_position("left", F.col("next")) + 1).cast("int"), F.greatest(F.size("left"), F.lit(1)))
+        grown = (grown.select("*", F.explode(F.array_distinct("left")).alias("next"))
+                 .select("buyer", "n", F.concat("sequence", F.array("next")).alias("sequence"), after.alias("left"))
+                 .groupBy("buyer", "sequence", "left").agg(F.sum("n").alias("n")).checkpoint())
+        frequent = (grown.groupBy("sequence").agg(F.sum("n").alias("n_users"), F.sum(F.when(F.col("buyer"), F.col("n")).otherwise(0)).alias("n_buyers"))
+                    .where(F.col("n_users") >= least).checkpoint())
+        found.append(frequent)
+        if frequent.isEmpty():
+            break
+        grown = grown.join(frequent.select("sequence"), "sequence", "left_semi")
+    return reduce(DataFrame.union, found).select(
+        F.transform("sequence", lambda s: F.when(s != "", F.substr(s, F.lit(2)))).alias("sequence"), "n_users", "n_buyers",
+        (F.col("n_buyers") / F.col("n_users")).alias("buyer_share"))
+
+
 # ---------------------------------------------------------------- time to the first purchase
 
 def first_purchase_curve(purchases: DataFrame, touches: DataFrame) -> DataFrame:
