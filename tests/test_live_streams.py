@@ -8,10 +8,10 @@ import pytest
 from tests.compare import assert_same, duck, spark_rows
 from tidewater.jobs import attribution, streams
 from tidewater.plans import user_records as plan
-from tidewater.sources.stream import file_stream, file_user_records
+from tidewater.sources.stream import file_stream, file_user_records, kafka_source_options, mean_message_bytes
 from tidewater.sources.tables import PURCHASE_SCHEMA, TOUCH_SCHEMA, USER_RECORD_SCHEMA
 from tidewater.streaming.touch_outcomes import run_touch_outcomes, stored_outcomes
-from tidewater.streaming.user_stream import run_live_facts
+from tidewater.streaming.user_stream import messages_of_accounts, process_history_batch, run_live_facts, stored_history
 
 
 def _finish(queries):
@@ -57,3 +57,25 @@ def test_live_facts_drop_later_resends_and_old_state(spark, small_dir, tmp_path)
     facts = spark.read.parquet(str(tmp_path / "out/facts")).selectExpr("kafka_offset div 1000 as file")
     assert dict(spark_rows(facts.groupBy("file").count())) == {0: good, 3: good}
     assert kept[1] == good and kept[2] == 0
+
+
+def test_a_history_batch_reads_only_its_accounts_buckets(spark, small_dir, tmp_path):
+    records = spark.read.parquet(os.path.join(small_dir, "user_records.parquet"))
+    account = plan.user_facts(records).orderBy("account_id").first().account_id
+    out = str(tmp_path / "history")
+    process_history_batch(records, 0, out)
+    before = sorted(spark_rows(stored_history(spark, out)), key=repr)
+    ids = plan.user_facts(records).where(f"account_id = {account}").select(*plan.MESSAGE_ID)
+    process_history_batch(records.join(ids.limit(1), plan.MESSAGE_ID, "left_semi"), 1, out)
+    theirs = messages_of_accounts(spark, out, 1)
+    assert {r.account_id for r in theirs.select("account_id").distinct().collect()} == {account}
+    assert theirs.select("bucket").distinct().count() == 1
+    assert "PartitionFilters: [" in (text := theirs._jdf.queryExecution().executedPlan().toString()) and "bucket" in text.split("PartitionFilters: [")[1].split("]")[0]
+    assert sorted(spark_rows(stored_history(spark, out)), key=repr) == before  # the message was known already
+
+
+def test_fetch_size_follows_the_topics_messages(spark):
+    def options(value):
+        records = spark.createDataFrame([(b"k" * 8, value, "t", 0, i, None, 0) for i in range(3)], USER_RECORD_SCHEMA)
+        return kafka_source_options("host:9092", message_bytes=mean_message_bytes(records))["minOffsetsPerTrigger"]
+    assert (options(b"x" * 92), options(b"x" * 9000), options(None)) == ("50", "1", "625")

@@ -21,8 +21,8 @@ def kafka_source_options(bootstrap_servers: str, topic: str = "users", min_fetch
                          extra: dict | None = None) -> dict:
     """Options of a Kafka subscription that starts a batch once enough messages wait.
 
-    A batch starts when about ``min_fetch_bytes`` have arrived, counted in messages of
-    ``message_bytes``, or after ``max_fetch_wait_ms``. The consumer's own fetches are left at
+    Spark counts waiting messages, not bytes. So a batch starts when about ``min_fetch_bytes``
+    have arrived, taken as messages of ``message_bytes`` (see :func:`mean_message_bytes`), or after ``max_fetch_wait_ms``. The consumer's own fetches are left at
     their defaults: a longer fetch wait would run into its request timeout.
     """
     opts = {
@@ -37,6 +37,12 @@ def kafka_source_options(bootstrap_servers: str, topic: str = "users", min_fetch
     return opts
 
 
+def mean_message_bytes(records: DataFrame) -> int:
+    """Mean size of a topic's messages, from a batch read of it, to set ``message_bytes`` by."""
+    size = F.coalesce(F.octet_length("record_key"), F.lit(0)) + F.coalesce(F.octet_length("record_value"), F.lit(0))
+    return max(1, round(records.agg(F.avg(size)).first()[0] or 0))
+
+
 def kafka_user_records(spark: SparkSession, options: dict) -> DataFrame:
     """Subscribe to the user topic, with Kafka's columns renamed to the user-record schema."""
     return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
