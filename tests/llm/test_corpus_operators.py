@@ -107,7 +107,8 @@ def test_benchmark_items_found_within_the_edit_budget(spark):
     texts = [f"before {item} after", "x " + "".join(few), "".join(many), None, "", " ".join(prose(6, 300)), item.upper()]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(1, item), (2, None), (3, "the")], "item_id long, text string")
-    assert {(r.doc_id, r.item_id, r.edits) for r in decontamination.leaks(docs, items).collect()} == {(0, 1, 0), (1, 1, 2), (6, 1, 0)}
+    by_chance = {(i, 3, 0) for i, t in enumerate(texts) if re.search(r"\bthe\b", t or "", re.I)}  # a short item, found as a word
+    assert {(r.doc_id, r.item_id, r.edits) for r in decontamination.leaks(docs, items).collect()} == {(0, 1, 0), (1, 1, 2), (6, 1, 0)} | by_chance
     assert [r.doc_id for r in decontamination.drop_leaks(docs, items).orderBy("doc_id").collect()] == [2, 3, 4, 5]
     assert decontamination.leaks(docs, items.limit(0)).count() == 0
 
@@ -197,6 +198,44 @@ def test_shared_passages_are_found_and_clean_texts_left_alone(spark):
     assert all((r.start_word, r.end_word, r.edits) == (100, 180, 0) for r in exact)
 
 
+def test_benchmark_items_match_brute_force(spark):
+    """Every item within its edit budget is found, with its least distance; short ones word for word."""
+    r = random.Random(6)
+    items = ["".join(r.choice("abcd ") for _ in range(n)).strip() + "x" for n in (40, 60, 90)] + ["who wrote it in 1601?", "東京は何県"]
+    texts = [None, "", "İİİİİ Who wrote\tit in 1601?", "xwho wrote it in 1601?", "これは東京は何県ですか"]
+    for item in items[:3] * 8:
+        edited = list(item)
+        for _ in range(r.randrange(8)):
+            edited[r.randrange(len(edited))] = r.choice(["", "e", "ab"])
+        texts.append("dcba" * r.randrange(9) + "".join(edited) + "abcd " * r.randrange(9))
+
+    def least(item, text):  # distance to any part of the text
+        row = [0] * (len(text) + 1)
+        for i, c in enumerate(item, 1):
+            new = [i]
+            for j, d in enumerate(text, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (c != d)))
+            row = new
+        return min(row)
+
+    want = {(2, 3, 0, 27, 21), (4, 4, 0, 8, 5)}
+    found = {tuple(x) for x in decontamination.leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
+    assert {x for x in found if x[1] > 2} == want
+    distances = {(i, k, least(item, t or "")) for i, t in enumerate(texts) for k, item in enumerate(items[:3])}
+    assert {x[:3] for x in found if x[1] < 3} == {(i, k, d) for i, k, d in distances if d <= len(items[k]) * 6 // 100}
+
+
+def test_operators_take_empty_tables(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, source string")
+    items = spark.createDataFrame([(1, "an item of more than a few characters")], "item_id long, text string")
+    for found in (jaccard_join.jaccard_groups(none), jaccard_join.keep_one_per_group(none), quality_rules.quality_report(none),
+                  quality_rules.keep_good(none), decontamination.leaks(none, items), decontamination.drop_leaks(none, items),
+                  passages.repeated_passages(none), mixing.mix_sources(none), pii.personal_data_report(none)):
+        assert found.isEmpty()
+
+
 def test_edited_passages_are_found(spark):
     """Pairs of texts that share a passage, of which a share of the words is changed in one, by place and length."""
     r, texts, pairs = random.Random(2), [], {}
