@@ -88,6 +88,7 @@ def test_fact_stream_resumes_without_loss_or_repeat(spark, small_dir):
     ("message_counts_by_window", batch_jobs.MESSAGE_COUNTS_BY_WINDOW_SQL),
     ("account_message_counts", batch_jobs.ACCOUNT_MESSAGE_COUNTS_SQL),
     ("account_history", batch_jobs.ACCOUNT_HISTORY_SQL),
+    ("silent_accounts", batch_jobs.SILENT_ACCOUNTS_SQL),
 ])
 def test_stream_job_matches_sql(spark, mid_dir, name, sql):
     df = getattr(streams, name)(spark, mid_dir)
@@ -121,7 +122,8 @@ def test_running_counts_continue_after_a_restart(spark, small_dir):
     root = tempfile.mkdtemp(prefix="counts-out-")
     files = _split_dump(src, staging, 4)
     runners = {"rejects": job.run_reject_counts, "windows": job.run_message_counts_by_window,
-               "history": job.run_account_history, "pairs": job.run_account_visitor_counts}
+               "history": job.run_account_history, "silent": job.run_silent_accounts,
+               "pairs": job.run_account_visitor_counts}
 
     def run_all():
         for name, runner in runners.items():
@@ -141,6 +143,7 @@ def test_running_counts_continue_after_a_restart(spark, small_dir):
     assert_same(spark.read.parquet(os.path.join(root, "windows", "result")), con,
                 batch_jobs.MESSAGE_COUNTS_BY_WINDOW_SQL)
     assert_same(job.stored_history(spark, os.path.join(root, "history")), con, batch_jobs.ACCOUNT_HISTORY_SQL)
+    assert_same(job.stored_silences(spark, os.path.join(root, "silent")), con, batch_jobs.SILENT_ACCOUNTS_SQL)
     pairs = job.stored_pairs(spark, os.path.join(root, "pairs"))
     assert_same(job.account_counts_from_pairs(pairs), con, batch_jobs.ACCOUNT_MESSAGE_COUNTS_SQL)
 

@@ -296,3 +296,13 @@ SELECT account_id, ts AS valid_from, lead(ts) OVER (PARTITION BY account_id ORDE
        attributes_account_status, billing_plan_category, billing_plan_id, billing_plan_renewal_type
 FROM starts
 """
+
+
+# Answer of the streaming job that watches for silent accounts.
+SILENT_ACCOUNTS_SQL = _FIRSTS_CTE + """
+, moments AS (SELECT account_id, kafka_ts AS ts, count(*) AS n FROM facts JOIN firsts USING (kafka_partition, kafka_offset) GROUP BY 1, 2),
+  gaps AS (SELECT account_id, ts AS silent_from, lead(ts) OVER w AS silent_until, CAST(sum(n) OVER w AS BIGINT) AS n_messages
+           FROM moments WINDOW w AS (PARTITION BY account_id ORDER BY ts))
+SELECT * FROM gaps
+WHERE coalesce(silent_until, (SELECT max(kafka_ts) FROM user_records)) >= silent_from + INTERVAL 48 HOUR
+"""

@@ -241,3 +241,22 @@ def account_periods(facts: DataFrame) -> DataFrame:
     current = starts.groupBy("account_id").agg(F.max("state").alias("p")).withColumn(
         "valid_to", F.lit(None).cast("timestamp_ntz"))
     return closed.unionByName(current).select("account_id", "p.valid_from", "valid_to", "p.state.*")
+
+
+def account_gaps(facts: DataFrame, hours: int = 48) -> DataFrame:
+    """Stretches of ``hours`` or more between an account's messages, and the open one after its last message.
+
+    Columns: account_id, silent_from, silent_until (NULL after the last message), n_messages up to silent_from.
+    Such a gap never lies within one hour, so only one row per account and hour is put in order.
+    """
+    blocks = facts.groupBy("account_id", F.date_trunc("HOUR", "kafka_ts").alias("hour")).agg(
+        F.min("kafka_ts").alias("first"), F.max("kafka_ts").alias("silent_from"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("account_id").orderBy("hour")
+    gaps = blocks.select("account_id", "silent_from", F.lead("first").over(in_order).alias("silent_until"),
+                         F.sum("n").over(in_order).alias("n_messages"))
+    return gaps.where(F.col("silent_until").isNull() | lasts("silent_until", hours))
+
+
+def lasts(until: str, hours: int) -> Column:
+    """Whether the silence from ``silent_from`` has lasted ``hours`` at ``until``."""
+    return F.col(until) >= F.col("silent_from") + F.make_dt_interval(hours=F.lit(hours))
