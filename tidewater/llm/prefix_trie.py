@@ -159,7 +159,7 @@ def prefix_nodes(turns: DataFrame, conversations: DataFrame | None = None, few_t
     ended = store(_ended(store(paths, "paths")), "conversations").withColumn("depth", F.size("path"))
     ending = dict(ended.groupBy("depth").count().collect())
     if not ending:
-        return spark.createDataFrame([], f"conv_id long, depth int, parent_conv_id long, {_SUMS[14:]}")
+        return spark.createDataFrame([], f"conv_id long, depth long, parent_conv_id long, {_SUMS[14:]}")
 
     # Find the deepest levels that hold few turns in all.
     depth, surviving, turns_below = max(ending), 0, 0
@@ -188,5 +188,5 @@ def prefix_nodes(turns: DataFrame, conversations: DataFrame | None = None, few_t
     nodes = spark.read.schema(_NODE).parquet(levels)
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     return nodes.join(parents, "parent", "left").select(
-        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
