@@ -300,13 +300,32 @@ def test_notices_wrapped_over_lines_are_named(spark):
 def test_disclosing_terms_are_hidden_wherever_they_stand(spark):
     # Invented names and addresses.
     texts = [f"Zorblax w{i} met bob@corp.com, w{i * 7}. {'x ' * 60}Then ZORBLAX left, Zorblaxian." for i in range(30)]
-    texts += ["Only zorblax himself, zorblax.", None, *[" ".join(prose(i, 30)) for i in range(300)]]
+    texts += ["Only zorblax himself, zorblax.", None, *[" ".join([*prose(i, 30), "Zorblaxian"]) for i in range(300)]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     hidden = {r.doc_id: r.text for r in pii.hide_personal_data(docs).collect()}
     assert all(re.findall("(?i)zorblax[a-z]*", hidden[i]) == ["Zorblaxian"] for i in range(30))
     assert "zorblax" not in hidden[30] and hidden[30].startswith("Only ") and hidden[40] == texts[40]
 
 
+def test_names_in_footers_and_far_from_the_value_are_hidden(spark):
+    # Invented names and addresses.
+    def text(i, tail):
+        return " ".join(prose(i, 60)) + tail
+    footer = [text(i, "\nWritten by Zorblax, bob@corp.com") for i in range(20)]
+    far = [text(i, f" Quimby spoke. {'the of and ' * 20} ann@corp.com") for i in range(20, 40)]
+    family = " ".join([*(f"rare{k}" for k in range(200)), "eve@corp.com"])  # near copies of one text
+    copies = [family.replace(f"rare{k * 7} ", f"new{k} ") for k in range(12)] + [family] * 5
+    plain = [text(i, "") for i in range(40, 400)]
+    docs = spark.createDataFrame(list(enumerate([*footer, *far, *copies, *plain])), "doc_id long, text string")
+    hidden = [r.text for r in pii.hide_personal_data(docs).orderBy("doc_id").collect()]
+    assert not any(name in t for t in hidden for name in ("Zorblax", "Quimby", "@"))
+    assert all(t == p for t, p in zip(hidden[57:], plain))
+    assert hidden[40:57] == [c.replace("eve@corp.com", "[email]") for c in copies]
+    assert all(t.startswith(" ".join(prose(i, 60))) for i, t in enumerate(hidden[:40]))
+    everywhere = spark.range(5).selectExpr("id as doc_id", "concat('far ', id, ' 1.1.1.1 2.2.2.2 3.3.3.3 bob@corp.com', if(id > 2, ' far', '')) as text")
+    assert all("far" in r.text and "bob" not in r.text for r in pii.hide_personal_data(everywhere).collect())
+
+
 def test_words_beyond_the_exchanged_ones_get_classes(spark, monkeypatch):
     r = random.Random(3)  # nouns follow articles and verbs follow nouns
     texts = [" ".join(f"the n{r.randrange(40)} v{r.randrange(40)}" for _ in range(40)) for _ in range(200)]

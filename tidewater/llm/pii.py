@@ -8,6 +8,8 @@ so whoever reads it can name the value; such terms are removed, and weaker ones
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TERM = r"[\p{L}\p{M}\p{N}]++"
 VALID = {
     "email": "true",
     "ip": "forall(split(x.value, '[.]'), p -> coalesce(try_cast(p as int), 256) <= 255)",
@@ -31,8 +32,9 @@ VALID = {
         0, (s, d) -> s + if(d > 9, d - 9, d)) % 10 = 0""",
     "phone": "length(translate(x.value, '+ ().-', '')) between 9 and 15",
 }
-WINDOW = 80        # characters on each side of a value that count as its context
-SUPPORT = 3        # different contexts in which a term must stand by a value
+NEAR = 2           # values before and after a term that it can disclose, however far away
+SUPPORT = 3        # unrelated texts in which a term must stand by a value
+UNRELATED = 0.25   # least share of unrelated texts among those; near copies of one text stay below it
 GENERALISE = 0.8   # disclosure from which a term is generalised
 REMOVE = 0.95      # disclosure from which it is removed
 
@@ -70,34 +72,61 @@ def with_values(docs: DataFrame) -> DataFrame:
     return d.select("doc", "text", "row_key", F.explode(F.array(F.expr(f"concat({every})"))).alias("base"))
 
 
-def _contexts(values: DataFrame) -> DataFrame:
-    """A row for each term that stands within WINDOW characters of a value."""
-    near = (values.where("size(base) > 0").select("text", "row_key", "base", F.explode("base").alias("v"))
-            .withColumn("low", F.greatest(F.col("v.start") - WINDOW, F.lit(0)))
-            .withColumn("around", F.expr(f"substring(text, low + 1, v.end + {WINDOW} - low)"))
-            .withColumn("cut", F.col("low") + F.length("around") < F.length("text"))
-            .withColumn("context", F.xxhash64("around")))
-    near = near.select("row_key", "base", "low", "cut", "context", F.length("around").alias("size"),
-                       F.xxhash64("v.kind", F.lower("v.value")).alias("entity"),
-                       F.explode(_matches("around", _quoted(TERM))).alias("t"))
-    # Words cut by the window's edge and parts of values are no terms.
-    return (near.where("(t.start > 0 or low = 0) and (t.end < size or not cut)")
-            .select("row_key", "base", "context", "entity", F.xxhash64(F.lower("t.value")).alias("term"),
-                    (F.col("low") + F.col("t.start")).alias("start"), (F.col("low") + F.col("t.end")).alias("end"))
-            .where("not exists(base, b -> start < b.end and end > b.start)").drop("base", "start", "end"))
-
-
-def disclosing_terms(docs: DataFrame, contexts: DataFrame) -> DataFrame:
-    """(entity, term, disclosure) of the terms that disclose a value to GENERALISE or more."""
-    pairs = (contexts.groupBy("entity", "term")
-             .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row_key").alias("n_both"))
-             .where(F.col("contexts") >= SUPPORT).select("entity", "term", "n_both"))
-    entities = contexts.groupBy("entity").agg(F.count_distinct("row_key").alias("n_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"))).alias("w"))
-    terms = words.groupBy(F.xxhash64("w").alias("term")).agg(F.count("*").alias("n_term"))
+def _surroundings(values: DataFrame) -> DataFrame:
+    """(text_key, copies, kin, parts): every different text that holds a value, cut at its values.
+
+    Each part has its text and the NEAR values before and after it. ``kin`` is the least hash of three
+    neighbouring words: texts that are nearly equal mostly share it, unrelated ones rarely do.
+    """
+    cut = F.expr("""array_sort(transform(base, b -> struct(
+        b.start as start, b.end as end, xxhash64(b.kind, lower(b.value)) as entity)))""")
+    parts = F.expr(f"""transform(sequence(0, size(cuts)), i -> struct(
+        transform(slice(cuts, greatest(i - {NEAR - 1}, 1), least(i, {NEAR}) + {NEAR}), c -> c.entity) as near,
+        coalesce(greatest(get(cuts, i - 1).end, get(cuts, i - 2).end), 0) as low,
+        coalesce(get(cuts, i).start, length(text)) as high))""")
+    parts = F.transform(parts, lambda x: F.struct(
+        x.near.alias("near"), F.substring(F.col("text"), x.low + 1, F.greatest(x.high - x.low, F.lit(0))).alias("part")))
+    kin = F.expr("array_min(transform(w, (x, i) -> xxhash64(x, get(w, i + 1), get(w, i + 2))))")
+    return (values.where("size(base) > 0").withColumn("cuts", cut).withColumn("w", _terms("text"))
+            .select(F.xxhash64("text").alias("text_key"), kin.alias("kin"), parts.alias("parts"))
+            .groupBy("text_key").agg(F.count("*").alias("copies"), F.any_value("kin").alias("kin"), F.any_value("parts").alias("parts")))
+
+
+def _terms(text: str) -> Column:
+    return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
+
+
+def disclosing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(entity, term, disclosure) of the terms that disclose a value to GENERALISE or more.
+
+    ``texts`` comes from :func:`_surroundings`. A term counts wherever it stands between the value and
+    the next ones, and also if the same lines repeat in many texts, such as a footer. Copies and
+    near copies of one text say nothing new about its words, so SUPPORT unrelated texts are needed.
+    Words that meet a value by chance are left out: the evidence, in bits, bounds the chance of so many
+    meetings, and has to outweigh the number of pairs that could meet.
+    """
+    seen = texts.select("text_key", "copies", F.explode(F.array_distinct(F.flatten("parts.near"))).alias("entity"))
+    entities = store(seen.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("*").alias("texts"))
+                     .where(F.col("texts") >= SUPPORT).select("entity", "n_entity"), "entities")
+    near = (texts.select("text_key", "copies", "kin", F.explode("parts").alias("x"))
+            .select("text_key", "copies", "kin", "x.part", F.explode("x.near").alias("entity"))
+            .join(sent_if_small(entities.select("entity")), "entity"))
+    pairs = (near.select("text_key", "copies", "kin", "entity", F.explode(F.array_distinct(_terms("part"))).alias("w"))
+             .where("w != ''").select("text_key", "copies", "kin", "entity", F.xxhash64("w").alias("term")).distinct()
+             .groupBy("entity", "term")
+             .agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts"), F.count_distinct("kin").alias("unrelated"))
+             .where((F.col("unrelated") >= SUPPORT) & (F.col("unrelated") >= UNRELATED * F.col("texts"))))
+    words = docs.select(F.explode(F.array_distinct(_terms("text"))).alias("w"))
+    terms = store(words.groupBy(F.xxhash64("w").alias("term")).agg(F.count("*").alias("n_term"))
+                  .where(F.col("n_term") >= SUPPORT), "term-counts")
+    tests = math.log2(max(terms.count(), 1)) + math.log2(max(entities.count(), 1))
     return (pairs.join(entities, "entity").join(terms, "term").withColumn("n", docs.agg(F.count("*")).scalar())
-            .withColumn("disclosure", F.expr("log2(n_both * n / (n_entity * n_term)) / greatest(log2(n / n_entity), 1e-9)"))
-            .where(F.col("disclosure") >= GENERALISE).select("entity", "term", "disclosure"))
+            .withColumn("shared", F.expr("log2(n_both * n / (n_entity * n_term))"))
+            .withColumn("apart", F.expr("""if(n_term > n_both, (n_term - n_both) / n_both
+                * log2((1 - n_both / n_term) / greatest(1 - n_entity / n, 1e-9)), 0)"""))
+            .withColumn("evidence", F.expr("unrelated * (shared + apart)"))
+            .withColumn("disclosure", F.expr("shared / greatest(log2(n / n_entity), 1e-9)"))
+            .where((F.col("disclosure") >= GENERALISE) & (F.col("evidence") > tests)).select("entity", "term", "disclosure"))
 
 
 def _telling_words(docs: DataFrame, telling: DataFrame) -> DataFrame:
@@ -113,18 +142,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc, text, base, spans): the input row as a struct, its text, and what to hide in it.
 
     ``base`` has the values and ``spans`` these and the disclosing terms, each as (kind, start, end,
-    value), by kind (e-mail, ip, card, phone, then removed and generalised terms) and start. A term
+    value), by kind (e-mail, ip, card, phone, then terms: name, number, removed, word) and start. A term
     that discloses a value anywhere is hidden wherever it stands, in texts without the value too. A
     null text is empty; repeated rows get equal spans; any column may be null.
     """
     values = with_values(docs)
-    contexts = store(_contexts(values), "contexts")
-    found = store(_telling_words(docs, store(disclosing_terms(docs, contexts), "terms")), "found")
+    texts = store(_surroundings(values), "surroundings")
+    found = store(_telling_words(docs, store(disclosing_terms(docs, texts), "terms")), "found")
     pattern = r"concat('(?<![\\p{L}\\p{M}\\p{N}])(?:', array_join(words.word, '|'), ')(?![\\p{L}\\p{M}\\p{N}])')"
     terms = F.expr("""array_sort(transform(
         filter(places, t -> not exists(base, b -> t.start < b.end and t.end > b.start)),
-        t -> struct(if(exists(words, w -> w.removed and w.word = t.value), 'removed', 'term') as kind,
-                    t.start as start, t.end as end, cast(null as string) as value)))""")
+        t -> struct(case when exists(words, w -> w.removed and w.word = t.value) then 'removed'
+                         when t.value rlike '[0-9]' then 'number' when t.value rlike '^[\\\\p{Lu}]' then 'name'
+                         else 'word' end as kind, t.start as start, t.end as end, cast(null as string) as value)))""")
     return (values.join(found, values["row_key"] == found["k"], "left")
             .withColumn("places", F.when(F.col("words").isNotNull(), _matches("text", pattern)))
             .select("doc", "text", "base", F.concat("base", F.coalesce(terms, F.array())).alias("spans")))
@@ -145,7 +175,8 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
 def hide_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every value replaced by its kind in brackets, as [email], and telling terms too.
 
-    Removed terms leave nothing and generalised ones [term]. Overlapping spans are replaced once,
+    Removed terms leave nothing; generalised ones leave what they are: [name] for capitalised words,
+    [number] for those with a digit, else [word]. Overlapping spans are replaced once,
     by the first. Columns are unchanged, but for an n_chars column, which is counted anew.
     """
     clean = F.expr("""if(size(spans) = 0, doc.text, array_join(aggregate(
