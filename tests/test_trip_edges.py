@@ -86,6 +86,14 @@ def test_trip_validation_counts_and_quarantine(spark):
     assert any(set(r.failed_checks) == {"unknown_zone", "negative_total"} and r.n_rows == 1 for r in q)
 
 
+def test_trips_are_not_shuffled_to_find_repeated_rows(spark, tmp_path):
+    df = trips(spark, {"pu_location_id": 1}, {"pu_location_id": 1}, {"pu_location_id": 2})
+    plan.repeated_hashes(df).write.parquet(str(tmp_path / "repeated"))
+    failing = plan.failing_trips(df, zones(spark, (1, "B", "One"), (2, "B", "Two")), spark.read.parquet(str(tmp_path / "repeated")))
+    assert "hashpartitioning(_hash" not in failing._jdf.queryExecution().executedPlan().toString()
+    assert [(r.pu_location_id, r.n_rows) for r in failing.collect() if "repeated_row" in r.failed_checks] == [(1, 1)]
+
+
 def test_rank_values_match_sorting(spark):
     rng = random.Random(7)
     values = ([rng.choice([0.0, 1.5, 2.25, -3.0, 1e6, 1e-9]) for _ in range(300)]

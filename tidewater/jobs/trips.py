@@ -490,9 +490,12 @@ FROM t UNPIVOT (n_rows FOR "check" IN (repeated_row, null_passenger_count, null_
 def trip_validation(spark: SparkSession, data_dir: str, span_start: str = "2018-01-01",
                     span_end: str = "2018-02-01") -> DataFrame:
     """Rows failing each basic check; the failing rows are quarantined with their check names."""
-    counts, quarantine = plan.trip_validation(_trips(spark, data_dir), _zones(spark, data_dir), span_start, span_end)
-    write_quarantine(quarantine, job_dir(spark, "quarantine/taxi_trips", data_dir))
-    return counts
+    trips, quarantine = _trips(spark, data_dir), job_dir(spark, "quarantine/taxi_trips", data_dir)
+    # Stored, the hashes have a known size, so a few are sent to the trips instead of shuffling every trip.
+    repeated = replace_table(plan.repeated_hashes(trips), job_dir(spark, "repeated-trips", data_dir))
+    write_quarantine(plan.failing_trips(trips, _zones(spark, data_dir), repeated, span_start, span_end), quarantine)
+    # A later run replaces the quarantine, so the counts are kept apart from it.
+    return plan.failure_counts(trips, spark.read.parquet(quarantine)).checkpoint()
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str, start: str = "2018-01-25", days: int = 7) -> DataFrame:

@@ -387,37 +387,48 @@ def trip_checks(trips: DataFrame, zones: DataFrame, span_start: str = "2018-01-0
             .select(*trips.columns, failed.alias("failed_checks")))
 
 
+def repeated_hashes(trips: DataFrame) -> DataFrame:
+    """Hashes (``_hash``) that more than one trip has; trips with others have no identical copy."""
+    return (trips.groupBy(F.xxhash64(*trips.columns).alias("_hash")).agg(F.count(F.lit(1)).alias("n"))
+            .where("n > 1").select("_hash"))
+
+
+def failing_trips(trips: DataFrame, zones: DataFrame, repeated: DataFrame, span_start: str = "2018-01-01",
+                  span_end: str = "2018-02-01") -> DataFrame:
+    """Failing rows with ``failed_checks`` and ``n_rows``, the number of identical rows each stands for.
+
+    ``repeated`` holds the :func:`repeated_hashes` of the trips. If it is stored and small, only failing and
+    repeated rows are shuffled. Identical rows are never expanded: a group of copies can be a large share of
+    the table.
+    """
+    rows = (trip_checks(trips, zones, span_start, span_end).withColumn("_hash", F.xxhash64(*trips.columns))
+            .join(repeated.withColumn("_repeated", F.lit(True)), "_hash", "left")
+            .where((F.size("failed_checks") > 0) | F.col("_repeated"))
+            .groupBy(*trips.columns, "failed_checks").agg(F.count(F.lit(1)).alias("copies")))
+    first = F.struct("failed_checks", F.lit(1).cast("long").alias("n_rows"))
+    later = F.struct(F.array_prepend("failed_checks", F.lit("repeated_row")).alias("failed_checks"),
+                     (F.col("copies") - 1).alias("n_rows"))
+    failing = F.filter(F.array(first, later), lambda r: (F.size(r["failed_checks"]) > 0) & (r["n_rows"] > 0))
+    return rows.select(*trips.columns, F.inline(failing))
+
+
+def failure_counts(trips: DataFrame, failing: DataFrame) -> DataFrame:
+    """Rows that fail each check, from the :func:`failing_trips`, and the number of all rows."""
+    found = (failing.select(F.explode("failed_checks").alias("check"), "n_rows")
+             .unionByName(trips.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("check", F.lit("rows")))
+             .unionByName(trips.sparkSession.createDataFrame([(c, 0) for c in CHECKS], "check string, n_rows long")))
+    return found.groupBy("check").agg(F.sum("n_rows").alias("n_rows"))
+
+
 def trip_validation(trips: DataFrame, zones: DataFrame, span_start: str = "2018-01-01",
                     span_end: str = "2018-02-01") -> tuple[DataFrame, DataFrame]:
     """(rows failing each check, failing rows with the names of the checks they fail).
 
     A row present k times adds k - 1 to ``repeated_row``; ``rows`` counts all rows. Every
-    check appears, with 0 when nothing fails. The quarantine holds failing rows with
-    ``n_rows``, the number of identical rows each stands for.
-
-    Repeats are looked for by a hash of the row; only rows whose hash occurs again are compared whole.
+    check appears, with 0 when nothing fails.
     """
-    checked = trip_checks(trips, zones, span_start, span_end).withColumn("_hash", F.xxhash64(*trips.columns))
-    again = checked.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
-    copies = (checked.join(again, "_hash", "left_semi").groupBy(*trips.columns, "failed_checks")
-              .agg(F.count(F.lit(1)).alias("copies")))
-
-    failures = checked.select(F.explode(F.array_append("failed_checks", F.lit("rows"))).alias("check"))
-    found = (failures.groupBy("check").agg(F.count(F.lit(1)).alias("n_rows"))
-             .unionByName(copies.select(F.lit("repeated_row").alias("check"), (F.col("copies") - 1).alias("n_rows")))
-             .unionByName(trips.sparkSession.createDataFrame([(c, 0) for c in [*CHECKS, "rows"]], "check string, n_rows long")))
-    counts = found.groupBy("check").agg(F.sum("n_rows").alias("n_rows"))
-
-    # Identical rows are stored once with their count, never expanded: a group of copies
-    # can be a large share of the table.
-    one = F.lit(1).cast("long").alias("n_rows")
-    failing = F.size("failed_checks") > 0
-    single = checked.where(failing).join(again, "_hash", "left_anti").select(*trips.columns, "failed_checks", one)
-    first_copy = copies.where(failing).select(*trips.columns, "failed_checks", one)
-    later_copies = copies.where(F.col("copies") > 1).select(
-        *trips.columns, F.array_prepend("failed_checks", F.lit("repeated_row")).alias("failed_checks"),
-        (F.col("copies") - 1).alias("n_rows"))
-    return counts, single.unionByName(first_copy).unionByName(later_copies)
+    failing = failing_trips(trips, zones, repeated_hashes(trips), span_start, span_end)
+    return failure_counts(trips, failing), failing
 
 
 # ---------------------------------------------------------------- monitoring
