@@ -259,6 +259,40 @@ def test_edited_passages_are_found(spark):
     assert found <= {frozenset((i, i + 1)) for i in pairs}
 
 
+def test_passages_are_found_whatever_else_the_texts_share(spark):
+    """Two texts share a passage, of whose words others before, between and after them hold all but a few."""
+    r, texts = random.Random(5), []
+    for k in range(40):
+        passage = [f"p{r.randrange(4000)}" for _ in range(60)]
+        texts += [" ".join([*prose(r.random(), 70), *p, *prose(r.random(), 50)]) for p in (passage, passage, passage[:45], passage[15:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {frozenset((x.doc_id, x.other_doc_id)) for x in passages.repeated_passages(docs).collect()}
+    assert sum({i, i + 1} in found for i in range(0, len(texts), 4)) >= 38
+
+
+def test_copies_and_runs_of_the_same_words_give_few_rows(spark):
+    """A text with many passages counts once, however many copies it has; so does a long run of two words."""
+    shared = [prose(50 + i, 80) for i in range(5)]
+    run = ["ab", "cd"] * 300
+    texts = [" ".join([*prose(60 + i, 100), *p]) for i, p in enumerate(shared)]
+    texts += [" ".join(w for i, p in enumerate(shared) for w in [*p, *prose(70 + i, 100)])] * 50
+    texts += [" ".join([*prose(80 + i, 90), *run]) for i in range(4)]
+    rows = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {x.doc_id for x in rows if x.other_doc_id == 5 and x.edits == 0 and x.start_word == 0} >= set(range(6, 55))
+    assert sum(5 <= x.doc_id < 55 or 5 <= x.other_doc_id < 55 for x in rows) == 49 + 5
+    runs = [x for x in rows if x.doc_id >= 55]
+    assert len({x.doc_id for x in runs} | {x.other_doc_id for x in runs}) == 4 and len(runs) < 4 * 2 * 60
+
+
+def test_part_of_an_alignment_within_the_limit_is_a_passage():
+    """60 equal words, then ones of which every other differs: too many edits in all, but not in the first part."""
+    words = np.arange(140)
+    other = np.where((words >= 60) & (words % 2 == 0), -1, words)
+    other[60:64] = words[60:64]
+    start, end, _, _, edits = passages.align(words, other, 0, 0, [0, 0, 5, 130, 130, 5])
+    assert start < 10 and end - start >= 64 and 100 * edits <= 20 * (end - start)
+
+
 def test_alignment_counts_inserted_and_changed_words():
     words = np.arange(100)
     other = np.concatenate([[-1] * 7, words[:30], [-2, -3], words[30:60], [-4], words[61:], [-5] * 9])
