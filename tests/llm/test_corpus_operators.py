@@ -284,6 +284,12 @@ def test_copies_and_runs_of_the_same_words_give_few_rows(spark):
     assert len({x.doc_id for x in runs} | {x.other_doc_id for x in runs}) == 4 and len(runs) < 4 * 2 * 60
 
 
+def test_runs_of_one_word_are_found_whichever_the_word(spark):
+    texts = [" ".join([*prose(100 + 2 * k + i, 80 + i), *[f"run{k}"] * 62]) for k in range(12) for i in range(2)]
+    rows = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {frozenset((x.doc_id, x.other_doc_id)) for x in rows} == {frozenset((i, i + 1)) for i in range(0, 24, 2)}
+
+
 def test_part_of_an_alignment_within_the_limit_is_a_passage():
     """60 equal words, then ones of which every other differs: too many edits in all, but not in the first part."""
     words = np.arange(140)
