@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import spark_rows
 from tidewater.jobs import attribution as jobs
-from tidewater.streaming.report_updates import stored_changes, stored_report, update_report
+from tidewater.streaming.report_updates import _loads, stored_changes, stored_report, update_report
 
 START, DAYS, DELAY = dt.date(2020, 1, 1), 12, 2
 TOUCH = "user_id long, utm_source string, calendar_date date, touch_ts timestamp_ntz, load_date date"
@@ -25,6 +25,7 @@ def rows():
     touches += [(9, "a", day(0)), (9, "a", day(0)), (9, "b", day(4))]
     buys = [(i, r.randrange(7), day(r.randrange(DAYS)), r.choice([100, 0, -5, None, 7])) for i in range(30)]
     buys += [(90, 9, day(5), 50), (91, 9, day(5), -50)]
+    touches, buys = touches + [(None, "a", day(1))], buys + [(92, None, day(3), 20)]  # nobody's rows credit nobody
     return touches, buys
 
 
@@ -70,3 +71,17 @@ def test_changes_match_rebuilds(spark, tmp_path, rows, days_per_update):
         assert figures == pytest.approx(want[key], abs=1e-9), key
     kept = {row[:2]: row[2:] for row in spark_rows(stored_report(spark, out))}
     assert set(kept) == set(report) and all(kept[k] == pytest.approx(report[k], abs=1e-9) for k in kept)
+
+
+def test_only_loads_that_can_change_credits_are_compared(spark):
+    """A user's history is copied once per compared load, so visits that earn nothing yet must not add any."""
+    before, day = dt.date(1, 1, 1), lambda k: START + dt.timedelta(k)
+    visits = [(1, day(0), day(2)), (1, day(3), day(5)),  # user 1 never buys
+              (2, day(0), before), (2, day(4), day(6)), (2, day(8), day(9)),  # a late visit, and one after the last purchase
+              (3, day(1), day(3)), (3, day(1), day(3)), (3, day(2), day(4)),  # visits that a purchase follows later
+              (4, day(5), day(7)),  # the only purchase is older
+              (None, day(1), day(3))]
+    buys = [(2, day(5), before), (3, day(7), day(7)), (4, day(1), before), (None, day(2), day(2))]
+    frames = (spark.createDataFrame(rows, "user_id long, calendar_date date, load_date date") for rows in (visits, buys))
+    got = {tuple(r) for r in _loads(*frames).where("user_id is not null").collect()}
+    assert got == {(2, before, day(5)), (2, day(6), day(5)), (3, day(7), day(7))}

attribution_report_changes: compare only loads that can change a credit

Symptom: Keeping the attribution report up to date shuffled 149 MB for 0.01 GB of touches and purchases.
Evidence: Each user's history was copied once per load date with any new row and shuffled three times, though most visits have no purchase after them and earn nothing.
Fix: An update now skips loads that bring a user neither a purchase nor a visit up to the last purchase day known by then, and leaves later visits out of the copies.
Effect: at 1 GB of input CPU 1150 -> 812 s, shuffle 1.46 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.36 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 789 -> 291 MB; at 6 GB of input CPU 3161 -> 2123 s, shuffle 9.35 -> 4.73 GB, spill 0.55 -> 0.00 GB, read 1.87 -> 2.12 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 2953 -> 1208 MB; with hot keys, at 1 GB of input CPU 994 -> 884 s, shuffle 1.22 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.33 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 688 -> 264 MB.

@@ -29,23 +29,40 @@ def _latest():
     return [F.col("load_date").desc()]
 
 
-def _snapshots(rows: DataFrame, loads: DataFrame, update_id: int) -> DataFrame:
-    """Each user's stored rows once per snapshot that includes them; ``user_id`` becomes (user, snapshot)."""
-    known = (F.col("batch_id") < update_id) | (F.col("load_date") <= F.col("snapshot"))
-    return (rows.join(loads, "user_id").where(known)
-            .withColumn("user_id", F.struct("user_id", "snapshot")).drop("snapshot", "load_date", "batch_id"))
+def _loads(visits: DataFrame, buys: DataFrame) -> DataFrame:
+    """The loads that can change a user's credits, and the state before them, as snapshots.
+
+    A load does so if it brings a purchase, or a visit no later than ``last_paid``, the user's last purchase day known
+    by then. Later visits earn and share nothing until a purchase follows them.
+    """
+    before = F.lit(_BEFORE).cast("date")
+    rows = (buys.select("user_id", "load_date", "calendar_date", F.col("calendar_date").alias("paid_day"))
+            .unionByName(visits.where(F.col("load_date") > before).select("user_id", "load_date", "calendar_date"), allowMissingColumns=True))
+    user = Window.partitionBy("user_id")
+    return (rows.withColumn("last_paid", F.max("paid_day").over(user.orderBy("load_date")))
+            .where(F.col("calendar_date") <= F.col("last_paid"))
+            .select("user_id", F.col("load_date").alias("snapshot"), "last_paid").distinct()
+            .withColumn("newest", F.max("snapshot").over(user)).where(F.col("newest") > before).drop("newest"))
+
+
+def _snapshots(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each user's rows once per snapshot that includes them; ``user_id`` becomes (user, snapshot)."""
+    return (rows.join(loads, "user_id")
+            .where((F.col("load_date") <= F.col("snapshot")) & (F.col("calendar_date") <= F.col("last_paid")))
+            .withColumn("user_id", F.struct("user_id", "snapshot")).drop("snapshot", "last_paid", "load_date"))
 
 
 def changed_credits(spark: SparkSession, out_dir: str, update_id: int, share: float = DEFAULT_SHARE) -> DataFrame:
     """Changes of credits per user, source, day and load date that the rows of one update bring."""
-    visits, buys = (spark.read.parquet(f"{out_dir}/{name}").where(F.col("batch_id") <= update_id) for name in ("visits", "buys"))
-    new = (visits.select("user_id", "load_date", "batch_id").unionByName(buys.select("user_id", "load_date", "batch_id"))
-           .where(F.col("batch_id") == update_id).select("user_id", F.col("load_date").alias("snapshot")).distinct())
-    loads = new.unionByName(new.select("user_id", F.lit(_BEFORE).cast("date").alias("snapshot")).distinct())
+    # What earlier updates have brought is in every snapshot.
+    load_date = F.when(F.col("batch_id") == update_id, F.col("load_date")).otherwise(F.lit(_BEFORE).cast("date"))
+    visits, buys = (spark.read.parquet(f"{out_dir}/{name}").where(F.col("batch_id") <= update_id)
+                    .withColumn("load_date", load_date).drop("batch_id") for name in ("visits", "buys"))
+    loads = _loads(visits, buys)
 
     # Days of one snapshot can stem from several loads.
-    seen = _snapshots(visits, loads, update_id).groupBy("user_id", "calendar_date", "utm_source").agg(F.sum("n_touches").alias("n_touches"))
-    paid = _snapshots(buys, loads, update_id).groupBy("user_id", "calendar_date").agg(
+    seen = _snapshots(visits, loads).groupBy("user_id", "calendar_date", "utm_source").agg(F.sum("n_touches").alias("n_touches"))
+    paid = _snapshots(buys, loads).groupBy("user_id", "calendar_date").agg(
         *(F.sum(c).alias(c) for c in ("paid", "size", "n_paid")))
     first = F.min("calendar_date").over(Window.partitionBy("user_id"))
     # Purchases and refunds can leave a sum as it was; the sum of their sizes tells that a credit has changed.
