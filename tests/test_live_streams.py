@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, spark_rows
 from tidewater.jobs import attribution, streams
@@ -74,6 +75,24 @@ def test_a_history_batch_reads_only_its_accounts_buckets(spark, small_dir, tmp_p
     assert sorted(spark_rows(stored_history(spark, out)), key=repr) == before  # the message was known already
 
 
+def test_a_first_history_batch_looks_up_no_accounts(spark, small_dir, tmp_path):
+    process_history_batch(spark.read.parquet(os.path.join(small_dir, "user_records.parquet")), 0, str(tmp_path))
+    text = messages_of_accounts(spark, str(tmp_path), 0)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in text and "Join" not in text
+
+
+def test_history_leaves_out_resends_whichever_copy_arrives_first(spark, small_dir, tmp_path):
+    records = spark.read.parquet(os.path.join(small_dir, "user_records.parquet"))
+    # Made-up resends: later offsets and times that would open new periods if they counted.
+    resent = (records.where("kafka_offset % 3 = 0").withColumn("kafka_offset", F.col("kafka_offset") + 1_000_000)
+              .withColumn("kafka_ts", F.expr("kafka_ts + interval 90 days")))
+    for n, batch in enumerate([resent, records, records.unionByName(records)]):  # the last one brings known messages, twice
+        process_history_batch(batch, n, str(tmp_path))
+    want = plan.account_periods(plan.first_copy_facts(records.unionByName(resent)))
+    got = stored_history(spark, str(tmp_path)).select(want.columns)
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
+
+
 def test_fetch_size_follows_the_topics_messages(spark):
     def options(value):
         records = spark.createDataFrame([(b"k" * 8, value, "t", 0, i, None, 0) for i in range(3)], USER_RECORD_SCHEMA)

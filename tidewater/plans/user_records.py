account_history: shuffle each message fewer times

Symptom: Deriving the accounts' periods shuffled 326 MB for 0.02 GB of messages.
Evidence: A batch's messages were joined with their own accounts, every message was shuffled with its digests and again by id to leave out resends, and both steps that put an account's hours in order shuffled all rows anew.
Fix: Only earlier messages are looked up by account, only messages whose hash repeats are compared as possible resends, and rows are dealt by account and hour once per step; the end of a period comes from the next start.
Effect: at 1 GB of input CPU 867 -> 719 s, shuffle 3.36 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 2.29 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 193 -> 117 MB; at 6 GB of input CPU 2922 -> 2234 s, shuffle 20.42 -> 9.46 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 16.64 GB, longest task 50 -> 47 s, peak JVM execution memory of a task 453 -> 352 MB; with hot keys, at 1 GB of input CPU 838 -> 701 s, shuffle 3.36 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 2.29 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 193 -> 117 MB.

@@ -8,7 +8,9 @@ the streaming jobs keep the equivalent state themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import account_key
@@ -177,14 +179,23 @@ def with_previous(rows: DataFrame, order: list[str], block: Column) -> DataFrame
     block's first row looks back to the last row of the account's block before, one small row per
     block. An account that sends a large share of all messages is thus never ordered in one task.
     """
+    return _with_neighbour(rows, order, block, "previous", F.lag, F.max)
+
+
+def with_next(rows: DataFrame, order: list[str], block: Column) -> DataFrame:
+    """Add ``next``, the ``state`` of the account's row after, in the way of :func:`with_previous`."""
+    return _with_neighbour(rows, order, block, "next", F.lead, F.min)
+
+
+def _with_neighbour(rows: DataFrame, order: list[str], block: Column, name: str, step: Callable, edge: Callable) -> DataFrame:
     rows = rows.withColumn("__blk", block)
     inside = Window.partitionBy("account_id", "__blk").orderBy(*order)
-    last = F.max(F.struct(*order, "state"))
-    before = F.lag(F.struct(F.col("last.state").alias("state"))).over(Window.partitionBy("account_id").orderBy("__blk"))
-    blocks = (rows.groupBy("account_id", "__blk").agg(last.alias("last"))
-              .select("account_id", "__blk", before.alias("__before")))
-    return (rows.withColumn("__inside", F.lag(F.struct("state")).over(inside)).join(blocks, ["account_id", "__blk"])
-            .withColumn("previous", F.coalesce("__inside", "__before")).drop("__blk", "__inside", "__before"))
+    nearest = edge(F.struct(*order, "state"))
+    beyond = step(F.struct(F.col("nearest.state").alias("state"))).over(Window.partitionBy("account_id").orderBy("__blk"))
+    blocks = (rows.groupBy("account_id", "__blk").agg(nearest.alias("nearest"))
+              .select("account_id", "__blk", beyond.alias("__beyond")))
+    return (rows.withColumn("__inside", step(F.struct("state")).over(inside)).join(blocks, ["account_id", "__blk"])
+            .withColumn(name, F.coalesce("__inside", "__beyond")).drop("__blk", "__inside", "__beyond"))
 
 
 def _changes_by_day(rows: DataFrame, old: str, new: str) -> DataFrame:
@@ -220,6 +231,11 @@ def plan_changes_by_day(records: DataFrame) -> DataFrame:
 HISTORY_STATE = ["attributes_account_status", "billing_plan_category", "billing_plan_id", "billing_plan_renewal_type"]
 
 
+def _dealt_by_hour(rows: DataFrame) -> DataFrame:
+    """Add ``hour`` and shuffle by account and hour once, for all steps that group or order an account's hour."""
+    return rows.withColumn("hour", F.date_trunc("HOUR", "kafka_ts")).repartition("account_id", "hour")
+
+
 def account_periods(facts: DataFrame) -> DataFrame:
     """Each account's plan and status history as dated periods without gaps or overlaps.
 
@@ -228,19 +244,16 @@ def account_periods(facts: DataFrame) -> DataFrame:
     then partition. A period lasts from the first message with a state to the first with another;
     the account's last period stays open (``valid_to`` NULL).
     """
-    hour = F.date_trunc("HOUR", "kafka_ts")
     latest = F.max(F.struct("kafka_offset", "kafka_partition", F.struct(*HISTORY_STATE).alias("state")))
-    moments = (facts.groupBy("account_id", "kafka_ts").agg(latest.alias("m"))
-               .select("account_id", "kafka_ts", F.col("m.state").alias("state")))
-    starts = (with_previous(moments, ["kafka_ts"], hour)
+    moments = (_dealt_by_hour(facts.select("account_id", "kafka_ts", *MESSAGE_ID, *HISTORY_STATE))
+               .groupBy("account_id", "hour", "kafka_ts").agg(latest.alias("m"))
+               .select("account_id", "hour", "kafka_ts", F.col("m.state").alias("state")))
+    starts = (with_previous(moments, ["kafka_ts"], F.col("hour"))
               .where(F.col("previous").isNull() | ~F.col("previous.state").eqNullSafe(F.col("state")))
               .select("account_id", "kafka_ts", F.struct(F.col("kafka_ts").alias("valid_from"), "state").alias("state")))
     # Each start closes the period before it; the last start of an account opens its current one.
-    closed = (with_previous(starts, ["kafka_ts"], hour).where(F.col("previous").isNotNull())
-              .select("account_id", F.col("previous.state").alias("p"), F.col("kafka_ts").alias("valid_to")))
-    current = starts.groupBy("account_id").agg(F.max("state").alias("p")).withColumn(
-        "valid_to", F.lit(None).cast("timestamp_ntz"))
-    return closed.unionByName(current).select("account_id", "p.valid_from", "valid_to", "p.state.*")
+    return with_next(_dealt_by_hour(starts), ["kafka_ts"], F.col("hour")).select(
+        "account_id", "state.valid_from", F.col("next.state.valid_from").alias("valid_to"), "state.state.*")
 
 
 def account_gaps(facts: DataFrame, hours: int = 48) -> DataFrame:
